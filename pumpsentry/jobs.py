@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,14 @@ from pumpsentry.config import FULL, SCREENED, SCREENED_FLOAT32, DetectorConfig
 from pumpsentry.operators import alerts as A
 from pumpsentry.operators import clean as C
 from pumpsentry.operators import ingest as I
+from pumpsentry.operators import quality as Q
 from pumpsentry.operators import screen as S
+from pumpsentry.operators import training as TR
 from pumpsentry.operators.features import series_features, series_stats_rows
 from pumpsentry.operators.normalize import latest_versions, normalize_candles, within_lookback
 from pumpsentry.operators.scoring import flagged, load_model, score
 from pumpsentry.plans import detect as D
+from pumpsentry.plans import ingest as PI
 from pumpsentry.plans import store as ST
 from pumpsentry.session import ensure_utc, store_dir
 from pumpsentry.sources import tables as TB
@@ -72,7 +76,6 @@ def _namespace(spark: SparkSession, job: str, tables_dir: str) -> str:
 
 
 def _scratch(spark, job, tables_dir, name):
-    import uuid
     return os.path.join(_namespace(spark, job, tables_dir), "scratch", f"{name}-{uuid.uuid4().hex[:10]}")
 
 
@@ -312,3 +315,77 @@ def ingest_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = TB.read_responses(spark, tables_dir)
     outcomes = I.request_outcomes(r)
     return I.ingest_completeness(r, outcomes, I.accepted_elements(r, I.accepted_responses(outcomes)))
+
+
+# ---------------------------------------------------------------- quality and monitoring
+
+def series_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored series: repeats, gaps, nulls, NaN, zero volumes and bad ranges."""
+    return Q.series_quality_report(TB.read_stored_candles(spark, tables_dir))
+
+
+def daily_markets_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exchange and day: rows and approximate distinct markets."""
+    ensure_utc(spark)
+    return Q.daily_markets_approx(TB.read_stored_candles(spark, tables_dir))
+
+
+def return_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate close-return percentiles per exchange (unscreened cleaned returns)."""
+    return Q.return_quantiles_approx(_stages(spark, tables_dir, FULL).clean)
+
+
+# ---------------------------------------------------------------- model quality
+
+def evaluate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion counts, precision and recall of the stored model against hand labels."""
+    labels = TR.series_labels(TB.read_series_labels(spark, tables_dir))
+    return TR.evaluate(score_series(spark, tables_dir), labels)
+
+
+def train_pump_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train boosted trees on labelled series; save the tree table and held-out AUC; return predictions."""
+    labels = TR.series_labels(TB.read_series_labels(spark, tables_dir))
+    result = TR.train_classifier(features_full(spark, tables_dir), labels)
+    root = _namespace(spark, "train_pump_classifier", tables_dir)
+    result.trees.write.mode("overwrite").parquet(os.path.join(root, "trees.parquet"))
+    result.metrics.write.mode("overwrite").parquet(os.path.join(root, "metrics.parquet"))
+    return ST.materialize(spark, result.predictions, os.path.join(root, "predictions"))
+
+
+# ---------------------------------------------------------------- stores and ingest
+
+def ingest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest every landed response: decoded candles appended per run, rejects and missing markets kept."""
+    ensure_utc(spark)
+    root = _namespace(spark, "ingest_responses", tables_dir)
+    return PI.ingest_responses(spark, TB.read_responses(spark, tables_dir), root).decoded
+
+
+def candle_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the stored candles into the partitioned store, append all decoded candles, read it all back."""
+    ensure_utc(spark)
+    root = _namespace(spark, "candle_store", tables_dir)
+    store_path = os.path.join(root, "ingest", "candles")
+    PI.load_into_store(TB.read_stored_candles(spark, tables_dir), store_path, "loaded")
+    PI.ingest_responses(spark, TB.read_responses(spark, tables_dir), os.path.join(root, "ingest"))
+    return ST.read_candle_store(spark, store_path).select("ts", "exchange", "symbol", "open", "high", "low",
+                                                          "close", "volume")
+
+
+def candle_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge decoded candles into the history, one version per candle hour, replacing the table atomically."""
+    ensure_utc(spark)
+    merged = PI.upsert_candles(TB.read_stored_candles(spark, tables_dir), candle_decode(spark, tables_dir))
+    path = os.path.join(_namespace(spark, "candle_upsert", tables_dir), "merged")
+    ST.replace_table(spark, merged, path)
+    return spark.read.schema(merged.schema).parquet(ST.current_version(spark, path))
+
+
+def hourly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole hourly job for the latest hourly fetch run: ingest, append, screened detection, alerts."""
+    ensure_utc(spark)
+    root = _namespace(spark, "hourly_run", tables_dir)
+    store = ST.AlertStore(spark, TB.read_stored_alerts(spark, tables_dir), os.path.join(root, "alerts"))
+    return PI.hourly_run(spark, TB.read_stored_candles(spark, tables_dir), TB.read_responses(spark, tables_dir),
+                         _model(spark, tables_dir), store, os.path.join(root, "ingest"))

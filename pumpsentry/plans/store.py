@@ -38,6 +38,13 @@ def write_partitioned(df: DataFrame, path: str, partition_cols, fmt: str = "parq
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a written table with its declared schema; a table never written reads as empty."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once and read it back, cutting lineage and fixing the rows."""
     df.write.mode("overwrite").parquet(path)
