@@ -35,7 +35,10 @@ from pumpsentry.plans import detect as D
 from pumpsentry.plans import ingest as PI
 from pumpsentry.plans import store as ST
 from pumpsentry.session import ensure_utc, store_dir
+from pumpsentry.sources import schemas
 from pumpsentry.sources import tables as TB
+from pumpsentry.streaming import jobs as SJ
+from pumpsentry.streaming import runner as SJ_runner
 
 AS_OF_CONF = "pumpsentry.as_of"
 LOOKBACK_HOURS = 168
@@ -389,3 +392,50 @@ def hourly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = ST.AlertStore(spark, TB.read_stored_alerts(spark, tables_dir), os.path.join(root, "alerts"))
     return PI.hourly_run(spark, TB.read_stored_candles(spark, tables_dir), TB.read_responses(spark, tables_dir),
                          _model(spark, tables_dir), store, os.path.join(root, "ingest"))
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream(spark, tables_dir, name, schema):
+    return SJ_runner.stream_source(spark, tables_dir, schema, file_glob=f"{name}.parquet")
+
+
+def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode landed responses as a stream into the candle table (restartable from its checkpoint)."""
+    ensure_utc(spark)
+    root = _namespace(spark, "stream_ingest", tables_dir)
+    decoded, _ = SJ.stream_ingest(spark, _stream(spark, tables_dir, "responses", schemas.RESPONSES), root)
+    return decoded
+
+
+def stream_missing_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Markets each fetch run failed to obtain, maintained from the response stream."""
+    root = _namespace(spark, "stream_missing_markets", tables_dir)
+    return SJ.stream_missing_markets(spark, _stream(spark, tables_dir, "responses", schemas.RESPONSES), root)
+
+
+def stream_dedup_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The candle stream with repeated versions of a candle hour dropped (first seen kept)."""
+    root = _namespace(spark, "stream_dedup_candles", tables_dir)
+    return SJ.stream_dedup_candles(spark, _stream(spark, tables_dir, "candles", schemas.STORED_CANDLES), root)
+
+
+def stream_pump_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pump-screen candidates maintained as candles stream in."""
+    root = _namespace(spark, "stream_pump_candidates", tables_dir)
+    return SJ.stream_pump_candidates(spark, _stream(spark, tables_dir, "candles", schemas.STORED_CANDLES), root)
+
+
+def stream_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unscreened feature table kept current as candles stream in."""
+    ensure_utc(spark)
+    root = _namespace(spark, "stream_features", tables_dir)
+    return SJ.stream_features(spark, _stream(spark, tables_dir, "candles", schemas.STORED_CANDLES), root)
+
+
+def stream_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unscreened positives recomputed as candles stream in."""
+    ensure_utc(spark)
+    root = _namespace(spark, "stream_detect", tables_dir)
+    return SJ.stream_detect(spark, _stream(spark, tables_dir, "candles", schemas.STORED_CANDLES), root,
+                            _model(spark, tables_dir))

@@ -26,23 +26,35 @@ def quote_markets(markets: DataFrame, quote_suffix: str = DEFAULT_QUOTE_SUFFIX)
             .groupBy("exchange", "symbol").agg(F.min("base").alias("base")))
 
 
-def _acceptable(responses: DataFrame):
+def acceptable():
+    """An attempt is acceptable without error and, when ``skip`` is set, with at least ``n_candles`` candles."""
     return F.col("error").isNull() & (~F.col("skip") | (F.size("ohlcv") >= F.col("n_candles")))
 
 
-def request_outcomes(responses: DataFrame) -> DataFrame:
-    """One row per request: accepted attempt (if any), attempt count and last error."""
-    narrow = responses.select(*REQUEST_KEY, "request_id", "attempt",
-                              _acceptable(responses).alias("ok"),
-                              F.size("ohlcv").alias("n_rows"), "error")
+def attempt_rows(responses: DataFrame) -> DataFrame:
+    """The narrow per-attempt facts the request outcome needs (no arrays, no error pages beyond one)."""
+    return responses.select(*REQUEST_KEY, "request_id", "attempt", acceptable().alias("ok"),
+                            F.size("ohlcv").cast("int").alias("n_rows"), "error")
+
+
+def outcomes_from_attempts(attempts: DataFrame) -> DataFrame:
+    """One row per request from attempt rows: accepted attempt (if any), attempt count and last error.
+
+    Copies of an attempt (same ``request_id``) do not change any of these.
+    """
     accepted = F.min_by(F.struct("request_id", "attempt", "n_rows"),
                         F.when(F.col("ok"), F.struct("attempt", "request_id")))
-    return (narrow.groupBy(*REQUEST_KEY)
+    return (attempts.groupBy(*REQUEST_KEY)
             .agg(accepted.alias("_acc"),
                  F.count_distinct("request_id").alias("n_attempts"),
                  F.max_by(F.col("error"), F.struct("attempt", "request_id")).alias("last_error")))
 
 
+def request_outcomes(responses: DataFrame) -> DataFrame:
+    """One row per request: accepted attempt (if any), attempt count and last error."""
+    return outcomes_from_attempts(attempt_rows(responses))
+
+
 def accepted_responses(outcomes: DataFrame) -> DataFrame:
     return (outcomes.where(F.col("_acc").isNotNull())
             .select(*REQUEST_KEY, F.col("_acc.request_id").alias("request_id"),
