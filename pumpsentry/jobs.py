@@ -31,6 +31,7 @@ from pumpsentry.operators import training as TR
 from pumpsentry.operators.features import series_features, series_stats_rows
 from pumpsentry.operators.normalize import latest_versions, normalize_candles, within_lookback
 from pumpsentry.operators.scoring import flagged, load_model, score
+from pumpsentry.plans import backtest as BT
 from pumpsentry.plans import detect as D
 from pumpsentry.plans import ingest as PI
 from pumpsentry.plans import store as ST
@@ -42,6 +43,11 @@ from pumpsentry.streaming import runner as SJ_runner
 
 AS_OF_CONF = "pumpsentry.as_of"
 LOOKBACK_HOURS = 168
+# Replay window settings (``yyyy-MM-dd HH:mm:ss``, UTC); by default the last
+# REPLAY_DAYS calendar days of the history, up to its newest candle hour.
+BACKTEST_START_CONF = "pumpsentry.backtest.start"
+BACKTEST_END_CONF = "pumpsentry.backtest.end"
+REPLAY_DAYS = 12
 
 
 # ---------------------------------------------------------------- helpers
@@ -272,6 +278,28 @@ def alert_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.alert_candles(TB.read_stored_alerts(spark, tables_dir), _candles(spark, tables_dir))
 
 
+def replay_window(spark: SparkSession, tables_dir: str) -> tuple[_dt.datetime, _dt.datetime]:
+    """Hours replayed by the backtest: the settings when given, else the last REPLAY_DAYS days of history."""
+    utc = _dt.timezone.utc
+    start_text = spark.conf.get(BACKTEST_START_CONF, None)
+    end_text = spark.conf.get(BACKTEST_END_CONF, None)
+    if end_text:
+        end = _dt.datetime.fromisoformat(end_text).replace(tzinfo=utc)
+    else:
+        end = as_of(spark, tables_dir) - _dt.timedelta(hours=1)
+    if start_text:
+        start = _dt.datetime.fromisoformat(start_text).replace(tzinfo=utc)
+    else:
+        start = end.replace(hour=0, minute=0, second=0, microsecond=0) - _dt.timedelta(days=REPLAY_DAYS - 1)
+    return start, end
+
+
+def backtest_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the unscreened detector every hour of the window: when would each symbol first alert?"""
+    start, end = replay_window(spark, tables_dir)
+    return BT.backtest_alerts(_candles(spark, tables_dir), _model(spark, tables_dir), start, end, FULL)
+
+
 # ---------------------------------------------------------------- ingest
 
 def quote_markets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -187,18 +187,18 @@ def _score_pandas(model: TreeModel, key_cols, out_schema):
     return run
 
 
-def score(features: DataFrame, model: TreeModel, force_pandas: bool = False) -> DataFrame:
-    """``exchange, symbol, margin, pumped`` for every feature row."""
+def score(features: DataFrame, model: TreeModel, force_pandas: bool = False, keep=()) -> DataFrame:
+    """``exchange, symbol, <keep...>, margin, pumped`` for every feature row."""
+    key_cols = [*SERIES_KEY, *keep]
     if model.n_nodes <= MAX_COMPILED_NODES and not force_pandas:
         m = margin_column(model)
-        return features.select(*SERIES_KEY, m.alias("margin")) \
+        return features.select(*key_cols, m.alias("margin")) \
             .withColumn("pumped", F.when(F.col("margin") > 0, F.lit(1)).otherwise(F.lit(0)))
-    out_schema = T.StructType([T.StructField("exchange", T.StringType()),
-                               T.StructField("symbol", T.StringType()),
-                               T.StructField("margin", T.DoubleType()),
-                               T.StructField("pumped", T.IntegerType())])
-    cols = features.select(*SERIES_KEY, *[F.col(c).cast("double") for c in model.feature_columns])
-    return cols.mapInPandas(_score_pandas(model, list(SERIES_KEY), out_schema), out_schema)
+    out_schema = T.StructType([features.schema[c] for c in key_cols]
+                              + [T.StructField("margin", T.DoubleType()),
+                                 T.StructField("pumped", T.IntegerType())])
+    cols = features.select(*key_cols, *[F.col(c).cast("double") for c in model.feature_columns])
+    return cols.mapInPandas(_score_pandas(model, key_cols, out_schema), out_schema)
 
 
 def flagged(scored: DataFrame) -> DataFrame:
