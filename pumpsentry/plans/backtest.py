@@ -40,12 +40,15 @@ from pumpsentry.operators.series import previous_values
 from pumpsentry.sources.schemas import FEATURE_COLUMNS, MEASURES, SERIES_KEY
 
 _FIXED = ("close", "open", "high", "low")
-_HOUR = F.expr("INTERVAL 1 HOUR")
+
+
+def _hour():
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def _ceil_hour(c):
     floor = F.date_trunc("hour", c)
-    return F.when(floor == c, c).otherwise(floor + _HOUR)
+    return F.when(floor == c, c).otherwise(floor + _hour())
 
 
 def _row_parts(candles: DataFrame) -> DataFrame:
@@ -167,7 +170,7 @@ def feature_timeline(candles: DataFrame, start: _dt.datetime, end: _dt.datetime,
     relevant = candles.where(F.col("ts") <= end_l)
     state = _running(_hour_aggregates(_row_parts(relevant)))
     last_seen = F.when(F.col("next_ts").isNull(), end_l).otherwise(
-        F.least(end_l, _ceil_hour(F.col("next_ts")) - _HOUR))
+        F.least(end_l, _ceil_hour(F.col("next_ts")) - _hour()))
     state = (state.withColumn("from_hour", F.greatest(_ceil_hour(F.col("ts")), start_l))
              .withColumn("to_hour", last_seen)
              .where(F.col("from_hour") <= F.col("to_hour")))
