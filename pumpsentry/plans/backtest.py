@@ -69,7 +69,7 @@ def _row_parts(candles: DataFrame) -> DataFrame:
         complete.alias("complete"),
         *[rets[m].alias(f"r_{m}") for m in _FIXED],
         F.when(real_v, r_vol).alias("r_vF"),
-        F.when(both & (fv == 0) & (pv != 0), F.lit(1.0) / pv).alias("x_vA"),
+        F.when(both & (fv == 0) & (pv != 0), _div(F.lit(1.0), pv)).alias("x_vA"),
         F.when(both & (fv != 0) & (pv == 0), fv).alias("y_vB"),
         (both & (fv == 0) & (pv == 0)).alias("is_vC"),
     )
@@ -114,8 +114,13 @@ def _running(hours: DataFrame) -> DataFrame:
     return hours.select(*cols)
 
 
+def _div(a, b):
+    """Division that gives null for a zero divisor (the filters that rule those rows out may run later)."""
+    return F.try_divide(a, b)
+
+
 def _std(n, s, q):
-    var = (q - s * s / n) / (n - F.lit(1.0))
+    var = _div(q - _div(s * s, n), n - F.lit(1.0))
     return F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
 
 
@@ -125,26 +130,26 @@ def _features(state: DataFrame, min_candles: int) -> DataFrame:
     feats = {}
     for m in _FIXED:
         s, q = F.col(f"s_{m}"), F.col(f"q_{m}")
-        feats[f"mean_{m}"] = s / n_c
+        feats[f"mean_{m}"] = _div(s, n_c)
         feats[f"std_{m}"] = _std(n_c, s, q)
         feats[f"min_{m}"] = F.col(f"lo_{m}")
         feats[f"max_{m}"] = F.col(f"hi_{m}")
 
-    mean_nz = F.col("nz_sum") / F.col("nz_n")
+    mean_nz = _div(F.col("nz_sum"), F.col("nz_n").cast("double"))
     n_a, n_b = F.col("n_vA").cast("double"), F.col("n_vB").cast("double")
     s_a, q_a = F.coalesce(F.col("s_vA"), F.lit(0.0)), F.coalesce(F.col("q_vA"), F.lit(0.0))
     s_b, q_b = F.coalesce(F.col("s_vB"), F.lit(0.0)), F.coalesce(F.col("q_vB"), F.lit(0.0))
     s_f, q_f = F.coalesce(F.col("s_vF"), F.lit(0.0)), F.coalesce(F.col("q_vF"), F.lit(0.0))
-    s_vol = s_f + (mean_nz * s_a - n_a) + (s_b / mean_nz - n_b)
+    s_vol = s_f + (mean_nz * s_a - n_a) + (_div(s_b, mean_nz) - n_b)
     q_vol = (q_f + (mean_nz * mean_nz * q_a - F.lit(2.0) * mean_nz * s_a + n_a)
-             + (q_b / (mean_nz * mean_nz) - F.lit(2.0) * s_b / mean_nz + n_b))
+             + (_div(q_b, mean_nz * mean_nz) - F.lit(2.0) * _div(s_b, mean_nz) + n_b))
     pos = mean_nz > 0
     a_lo = F.when(F.col("n_vA") > 0, F.when(pos, mean_nz * F.col("lo_vA")).otherwise(mean_nz * F.col("hi_vA")) - 1)
     a_hi = F.when(F.col("n_vA") > 0, F.when(pos, mean_nz * F.col("hi_vA")).otherwise(mean_nz * F.col("lo_vA")) - 1)
-    b_lo = F.when(F.col("n_vB") > 0, F.when(pos, F.col("lo_vB") / mean_nz).otherwise(F.col("hi_vB") / mean_nz) - 1)
-    b_hi = F.when(F.col("n_vB") > 0, F.when(pos, F.col("hi_vB") / mean_nz).otherwise(F.col("lo_vB") / mean_nz) - 1)
+    b_lo = F.when(F.col("n_vB") > 0, F.when(pos, _div(F.col("lo_vB"), mean_nz)).otherwise(_div(F.col("hi_vB"), mean_nz)) - 1)
+    b_hi = F.when(F.col("n_vB") > 0, F.when(pos, _div(F.col("hi_vB"), mean_nz)).otherwise(_div(F.col("lo_vB"), mean_nz)) - 1)
     c_zero = F.when(F.col("n_vC") > 0, F.lit(0.0))
-    feats["mean_volume"] = s_vol / n_c
+    feats["mean_volume"] = _div(s_vol, n_c)
     feats["std_volume"] = _std(n_c, s_vol, q_vol)
     feats["min_volume"] = F.least(F.col("lo_vF"), a_lo, b_lo, c_zero)
     feats["max_volume"] = F.greatest(F.col("hi_vF"), a_hi, b_hi, c_zero)
