@@ -43,6 +43,11 @@ def previous_values(df: DataFrame, cols, fill: bool = False, keys=SERIES_KEY,
     (a null takes the nearest earlier non-null value; leading nulls stay
     null), ``c`` is replaced by its filled value and ``_p_<c>`` is the
     previous row's filled value.
+
+    The input is shuffled once, by segment.  The segment summary is the last
+    row of each segment (a filter on the in-segment window, no aggregate), so
+    the carry step only moves one narrow row per segment, and the join back
+    lines up with the segment partitioning of the rows.
     """
     keys = list(keys)
     seg_cols = _segment_cols(keys)
@@ -50,24 +55,22 @@ def previous_values(df: DataFrame, cols, fill: bool = False, keys=SERIES_KEY,
     w = Window.partitionBy(*seg_cols).orderBy(order_col)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    position = [F.row_number().over(w).alias("_rn"), F.count(F.lit(1)).over(whole).alias("_n")]
 
     if fill:
         local = base.select(
-            "*",
+            "*", *position,
             *[F.last(c, ignorenulls=True).over(upto).alias(f"_f_{c}") for c in cols],
             *[F.last(c, ignorenulls=True).over(before).alias(f"_lf_{c}") for c in cols],
         )
-        summary_aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_col))).alias(f"_s_{c}")
-                        for c in cols]
+        last_value = {c: F.col(f"_f_{c}") for c in cols}
     else:
-        local = base.select(
-            "*",
-            (F.row_number().over(w) == 1).alias("_first"),
-            *[F.lag(c).over(w).alias(f"_l_{c}") for c in cols],
-        )
-        summary_aggs = [F.max_by(F.col(c), F.col(order_col)).alias(f"_s_{c}") for c in cols]
+        local = base.select("*", *position, *[F.lag(c).over(w).alias(f"_l_{c}") for c in cols])
+        last_value = {c: F.col(c) for c in cols}
 
-    summary = local.groupBy(*seg_cols).agg(*summary_aggs)
+    summary = local.where(F.col("_rn") == F.col("_n")).select(
+        *seg_cols, *[last_value[c].alias(f"_s_{c}") for c in cols])
     ws = Window.partitionBy(*keys).orderBy("ts", "_seg")
     if fill:
         carried = summary.select(*seg_cols, *[
@@ -86,6 +89,6 @@ def previous_values(df: DataFrame, cols, fill: bool = False, keys=SERIES_KEY,
     if fill:
         prev = [F.coalesce(F.col(f"_lf_{c}"), F.col(f"_c_{c}")).alias(f"_p_{c}") for c in cols]
     else:
-        prev = [F.when(F.col("_first"), F.col(f"_c_{c}")).otherwise(F.col(f"_l_{c}")).alias(f"_p_{c}")
+        prev = [F.when(F.col("_rn") == 1, F.col(f"_c_{c}")).otherwise(F.col(f"_l_{c}")).alias(f"_p_{c}")
                 for c in cols]
     return joined.select(*out_cols, *prev)

@@ -46,57 +46,69 @@ def _hour():
     return F.expr("INTERVAL 1 HOUR")
 
 
+def _div(a, b):
+    """Division that gives null for a zero divisor (the filters that rule those rows out may run later)."""
+    return F.try_divide(a, b)
+
+
 def _ceil_hour(c):
     floor = F.date_trunc("hour", c)
     return F.when(floor == c, c).otherwise(floor + _hour())
 
 
 def _row_parts(candles: DataFrame) -> DataFrame:
-    """Per candle: raw volume, fixed returns, and the volume return split by imputation case."""
+    """Per candle: raw volume, fixed returns, and the volume return split by imputation case.
+
+    Two projections: the returns and the completeness test are computed once
+    as columns, then only referenced, so the generated code stays small.
+    """
     base = candles.select("doc_id", "ts", *SERIES_KEY, *MEASURES, F.col("volume").alias("raw_volume"))
     scanned = previous_values(base, list(MEASURES), fill=True)
     fv, pv = F.col("volume"), F.col("_p_volume")
-    rets = {m: relative_change(F.col(m), F.col(f"_p_{m}")) for m in _FIXED}
+    step = scanned.select(
+        *SERIES_KEY, "ts", "raw_volume", fv.alias("fv"), pv.alias("pv"),
+        *[relative_change(F.col(m), F.col(f"_p_{m}")).alias(f"r_{m}") for m in _FIXED],
+        relative_change(fv, pv).alias("r_volume"))
+    fv, pv = F.col("fv"), F.col("pv")
     both = fv.isNotNull() & pv.isNotNull()
     real_v = both & (fv != 0) & (pv != 0)
-    r_vol = relative_change(fv, pv)
-    fixed_ok = None
+    complete = both & (~real_v | F.col("r_volume").isNotNull())
     for m in _FIXED:
-        fixed_ok = rets[m].isNotNull() if fixed_ok is None else fixed_ok & rets[m].isNotNull()
-    complete = fixed_ok & both & (~real_v | r_vol.isNotNull())
-    return scanned.select(
+        complete = complete & F.col(f"r_{m}").isNotNull()
+    step = step.withColumn("complete", complete).withColumn("real_v", real_v)
+    c, raw = F.col("complete"), F.col("raw_volume")
+    return step.select(
         *SERIES_KEY, "ts", "raw_volume",
-        complete.alias("complete"),
-        *[rets[m].alias(f"r_{m}") for m in _FIXED],
-        F.when(real_v, r_vol).alias("r_vF"),
-        F.when(both & (fv == 0) & (pv != 0), _div(F.lit(1.0), pv)).alias("x_vA"),
-        F.when(both & (fv != 0) & (pv == 0), fv).alias("y_vB"),
-        (both & (fv == 0) & (pv == 0)).alias("is_vC"),
+        F.when(raw != 0, raw).alias("nz_volume"),
+        F.when(c, F.lit(1)).alias("is_complete"),
+        *[F.when(c, F.col(f"r_{m}")).alias(f"v_{m}") for m in _FIXED],
+        F.when(c & F.col("real_v"), F.col("r_volume")).alias("v_vF"),
+        F.when(c & (fv == 0) & (pv != 0), _div(F.lit(1.0), pv)).alias("v_vA"),
+        F.when(c & (fv != 0) & (pv == 0), fv).alias("v_vB"),
+        F.when(c & (fv == 0) & (pv == 0), F.lit(1)).alias("is_vC"),
     )
 
 
-def _moments(name: str, value, cond):
-    v = F.when(cond, value)
-    return [F.count(v).alias(f"n_{name}"), F.sum(v).alias(f"s_{name}"), F.sum(v * v).alias(f"q_{name}"),
-            F.min(v).alias(f"lo_{name}"), F.max(v).alias(f"hi_{name}")]
-
-
 _PARTS = (*_FIXED, "vF", "vA", "vB")
+# Parts whose own row count is needed (the others are counted by ``n_c``).
+_COUNTED = ("vA", "vB")
 
 
 def _hour_aggregates(parts: DataFrame) -> DataFrame:
-    """One row per series and candle time: the increments of every prefix statistic."""
-    raw = F.col("raw_volume")
-    c = F.col("complete")
-    aggs = [F.count(F.lit(1)).alias("n_rows"), F.sum(raw).alias("vol_sum"),
-            F.sum(F.when(raw != 0, raw)).alias("nz_sum"), F.count(F.when(raw != 0, raw)).alias("nz_n"),
-            F.count(F.when(c, F.lit(1))).alias("n_c"),
-            F.count(F.when(c & F.col("is_vC"), F.lit(1))).alias("n_vC")]
-    for m in _FIXED:
-        aggs += _moments(m, F.col(f"r_{m}"), c)
-    aggs += _moments("vF", F.col("r_vF"), c & F.col("r_vF").isNotNull())
-    aggs += _moments("vA", F.col("x_vA"), c & F.col("x_vA").isNotNull())
-    aggs += _moments("vB", F.col("y_vB"), c & F.col("y_vB").isNotNull())
+    """One row per series and candle time: the increments of every prefix statistic.
+
+    The row step has already reduced every value to a plain column, so the
+    aggregate is a list of simple sums, counts and extremes.
+    """
+    aggs = [F.count(F.lit(1)).alias("n_rows"), F.sum("raw_volume").alias("vol_sum"),
+            F.sum("nz_volume").alias("nz_sum"), F.count("nz_volume").alias("nz_n"),
+            F.count("is_complete").alias("n_c"), F.count("is_vC").alias("n_vC")]
+    for p in _PARTS:
+        v = F.col(f"v_{p}")
+        if p in _COUNTED:
+            aggs.append(F.count(v).alias(f"n_{p}"))
+        aggs += [F.sum(v).alias(f"s_{p}"), F.sum(v * v).alias(f"q_{p}"),
+                 F.min(v).alias(f"lo_{p}"), F.max(v).alias(f"hi_{p}")]
     return parts.groupBy(*SERIES_KEY, "ts").agg(*aggs)
 
 
@@ -107,18 +119,15 @@ def _running(hours: DataFrame) -> DataFrame:
     cols = [*SERIES_KEY, "ts", F.lead("ts").over(w).alias("next_ts")]
     for c in ("n_rows", "vol_sum", "nz_sum", "nz_n", "n_c", "n_vC"):
         cols.append(F.sum(c).over(upto).alias(c))
+    for p in _COUNTED:
+        cols.append(F.sum(f"n_{p}").over(upto).alias(f"n_{p}"))
     for p in _PARTS:
-        cols += [F.sum(f"n_{p}").over(upto).alias(f"n_{p}"), F.sum(f"s_{p}").over(upto).alias(f"s_{p}"),
+        cols += [F.sum(f"s_{p}").over(upto).alias(f"s_{p}"),
                  F.sum(f"q_{p}").over(upto).alias(f"q_{p}"), F.min(f"lo_{p}").over(upto).alias(f"lo_{p}"),
                  F.max(f"hi_{p}").over(upto).alias(f"hi_{p}")]
     return hours.select(*cols)
 
 
-def _div(a, b):
-    """Division that gives null for a zero divisor (the filters that rule those rows out may run later)."""
-    return F.try_divide(a, b)
-
-
 def _std(n, s, q):
     var = _div(q - _div(s * s, n), n - F.lit(1.0))
     return F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
@@ -191,7 +200,10 @@ def backtest_alerts(candles: DataFrame, model: TreeModel, start: _dt.datetime, e
     priority order flagged at that hour.  Nothing alerted before the replay
     counts; each symbol alerts at most once.
     """
-    scored = score(feature_timeline(candles, start, end, cfg), model, keep=("from_hour",))
+    # The features here are arithmetic over window output; fusing them with a
+    # compiled tree ensemble overflows the generated method, so the states are
+    # scored by the vectorized tree walk instead.
+    scored = score(feature_timeline(candles, start, end, cfg), model, force_pandas=True, keep=("from_hour",))
     first = (scored.where(F.col("pumped") == 1)
              .groupBy(*SERIES_KEY).agg(F.min("from_hour").alias("first_hour")))
     priority = list(cfg.exchanges)
