@@ -5,17 +5,26 @@ A plain window ``partitionBy(exchange, symbol)`` would sort an entire series
 inside a single task, which fails when one market holds a large share of all
 rows (a pair polled many times an hour during a pump).
 
-Instead the series is cut into *segments*: rows sharing ``(exchange, symbol,
-ts, doc_id prefix)``.  Because the prefix is a leading part of ``doc_id``,
-every segment is a contiguous run of the series order.  The scan then runs in
-three steps:
-
-1. a window within each segment (small: one candle hour, one insertion second);
-2. a per-segment summary (last value, last non-null value) and a window over
-   the summaries of the series, which has one row per segment only;
-3. an equi-join of the carried-in values back to the rows, on the segment key.
-
-Only step 2 orders a series as a whole, and it sees one narrow row per segment.
+Instead the scan is split over three levels of contiguous runs of the series
+order, each level a window over a group whose size is bounded by time, not by
+how many rows a market has:
+
+1. *segment*: rows sharing ``(exchange, symbol, ts, doc_id prefix)``.  The
+   prefix is the insertion second (the leading 8 hex digits of a document
+   id), so a segment is what one insertion second wrote for one candle hour.
+   The scan runs inside each segment, and each segment is summarised by its
+   last (or last non-null) value.
+2. *hour*: the segment summaries of one ``(exchange, symbol, ts)``, ordered
+   by prefix: at most one row per insertion second that touched the hour.
+   This gives each segment the value carried in from earlier segments of the
+   same hour, and each hour its own summary.
+3. *series*: the hour summaries of one ``(exchange, symbol)``, ordered by
+   ``ts``: one row per candle hour.  This gives each hour the value carried
+   in from earlier hours.
+
+The carried-in value of a segment is joined back to its rows on the segment
+key.  Only the first level moves whole rows; the other two move one narrow
+row per segment or per hour.
 """
 
 from __future__ import annotations
@@ -30,9 +39,50 @@ from pumpsentry.sources.schemas import SERIES_KEY
 # second of one candle hour.
 SEGMENT_CHARS = 8
 
+_BEFORE = (Window.unboundedPreceding, -1)
+_UPTO = (Window.unboundedPreceding, Window.currentRow)
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
-def _segment_cols(keys):
-    return [*keys, "ts", "_seg"]
+def _key_columns(df: DataFrame, cols):
+    """Never-null stand-ins for nullable key columns: ``_k<i>`` (value or a default) and ``_n<i>`` (is null).
+
+    Partitioning, windows and joins on never-null columns keep null keys
+    apart exactly as the original columns would, but no ``IS NOT NULL``
+    filter can be inferred into one branch of the scan only.  Every branch
+    then has the same plan below its shuffle, so the rows are read and
+    shuffled once, and the join back lines up with that shuffle.
+    Returns the key expressions and the expressions that restore the
+    original columns.
+    """
+    types = dict(df.dtypes)
+    keys, restore = [], []
+    for i, c in enumerate(cols):
+        default = F.lit("") if types[c] == "string" else F.lit(0).cast(types[c])
+        keys += [F.coalesce(F.col(c), default).alias(f"_k{i}"), F.isnull(F.col(c)).alias(f"_n{i}")]
+        restore.append(F.when(~F.col(f"_n{i}"), F.col(f"_k{i}")).alias(c))
+    return keys, restore
+
+
+def _carry(values: DataFrame, part, order, cols, fill: bool, src: str, dst: str, is_first: str) -> DataFrame:
+    """Add ``<dst>_<c>``: the value carried into each row from earlier rows of its group.
+
+    Without ``fill`` it is the previous row's ``<src>_<c>`` (null on the first
+    row); with ``fill`` it is the last non-null ``<src>_<c>`` before the row.
+    Also adds ``<is_first>`` (first row of the group) and ``<src>_<c>_end``
+    (the group's own summary: its last, or last non-null, value).
+    """
+    w = Window.partitionBy(*part).orderBy(*order)
+    extra = [(F.row_number().over(w) == 1).alias(is_first)]
+    for c in cols:
+        s = F.col(f"{src}_{c}")
+        if fill:
+            extra += [F.last(s, ignorenulls=True).over(w.rowsBetween(*_BEFORE)).alias(f"{dst}_{c}"),
+                      F.last(s, ignorenulls=True).over(w.rowsBetween(*_WHOLE)).alias(f"{src}_{c}_end")]
+        else:
+            extra += [F.lag(s).over(w).alias(f"{dst}_{c}"),
+                      F.last(s).over(w.rowsBetween(*_WHOLE)).alias(f"{src}_{c}_end")]
+    return values.select("*", *extra)
 
 
 def previous_values(df: DataFrame, cols, fill: bool = False, keys=SERIES_KEY,
@@ -44,45 +94,59 @@ def previous_values(df: DataFrame, cols, fill: bool = False, keys=SERIES_KEY,
     null), ``c`` is replaced by its filled value and ``_p_<c>`` is the
     previous row's filled value.
 
-    The input is shuffled once, by segment.  The segment summary is the last
-    row of each segment (a filter on the in-segment window, no aggregate), so
-    the carry step only moves one narrow row per segment, and the join back
-    lines up with the segment partitioning of the rows.
+    The input rows are shuffled once, by segment; the join back lines up with
+    that partitioning, so only the narrow carry table moves again.
     """
     keys = list(keys)
-    seg_cols = _segment_cols(keys)
-    base = df.withColumn("_seg", F.substring(F.col(order_col), 1, segment_chars))
+    key_exprs, restore = _key_columns(df, [*keys, "ts"])
+    n = len(keys)
+    series_cols = [f"_{p}{i}" for i in range(n) for p in ("k", "n")]
+    hour_cols = [*series_cols, f"_k{n}", f"_n{n}"]
+    seg_cols = [*hour_cols, "_seg"]
+    others = [c for c in df.columns if c not in (*keys, "ts")]
+    base = df.select(*key_exprs, F.coalesce(F.substring(F.col(order_col), 1, segment_chars), F.lit("")).alias("_seg"),
+                     *others)
     w = Window.partitionBy(*seg_cols).orderBy(order_col)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    position = [F.row_number().over(w).alias("_rn"), F.count(F.lit(1)).over(whole).alias("_n")]
+    position = [F.row_number().over(w).alias("_rn"),
+                F.count(F.lit(1)).over(w.rowsBetween(*_WHOLE)).alias("_n")]
 
+    # Level 1: within the segment.
     if fill:
         local = base.select(
             "*", *position,
-            *[F.last(c, ignorenulls=True).over(upto).alias(f"_f_{c}") for c in cols],
-            *[F.last(c, ignorenulls=True).over(before).alias(f"_lf_{c}") for c in cols],
+            *[F.last(c, ignorenulls=True).over(w.rowsBetween(*_UPTO)).alias(f"_f_{c}") for c in cols],
+            *[F.last(c, ignorenulls=True).over(w.rowsBetween(*_BEFORE)).alias(f"_lf_{c}") for c in cols],
         )
         last_value = {c: F.col(f"_f_{c}") for c in cols}
     else:
         local = base.select("*", *position, *[F.lag(c).over(w).alias(f"_l_{c}") for c in cols])
         last_value = {c: F.col(c) for c in cols}
-
-    summary = local.where(F.col("_rn") == F.col("_n")).select(
+    segments = local.where(F.col("_rn") == F.col("_n")).select(
         *seg_cols, *[last_value[c].alias(f"_s_{c}") for c in cols])
-    ws = Window.partitionBy(*keys).orderBy("ts", "_seg")
-    if fill:
-        carried = summary.select(*seg_cols, *[
-            F.last(f"_s_{c}", ignorenulls=True).over(ws.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_c_{c}")
-            for c in cols])
-    else:
-        carried = summary.select(*seg_cols, *[F.lag(f"_s_{c}").over(ws).alias(f"_c_{c}") for c in cols])
+
+    # Level 2: segments of one candle hour; level 3: hours of one series, in time order (null first).
+    in_hour = _carry(segments, hour_cols, ["_seg"], cols, fill, "_s", "_h", "_seg_first")
+    hours = in_hour.where("_seg_first").select(*hour_cols, *[F.col(f"_s_{c}_end").alias(f"_e_{c}") for c in cols])
+    by_time = [F.col(f"_n{n}").desc(), F.col(f"_k{n}")]
+    in_series = _carry(hours, series_cols, by_time, cols, fill, "_e", "_x", "_hour_first").select(
+        *hour_cols, *[F.col(f"_x_{c}") for c in cols])
+
+    seg_carry = []
+    for c in cols:
+        if fill:
+            seg_carry.append(F.coalesce(F.col(f"_h_{c}"), F.col(f"_x_{c}")).alias(f"_c_{c}"))
+        else:
+            seg_carry.append(F.when(F.col("_seg_first"), F.col(f"_x_{c}")).otherwise(F.col(f"_h_{c}"))
+                             .alias(f"_c_{c}"))
+    carried = in_hour.join(in_series, hour_cols, "inner").select(*seg_cols, *seg_carry)
 
     joined = local.join(carried, seg_cols, "inner")
+    restored = dict(zip([*keys, "ts"], restore))
     out_cols = []
     for c in df.columns:
-        if fill and c in cols:
+        if c in restored:
+            out_cols.append(restored[c])
+        elif fill and c in cols:
             out_cols.append(F.coalesce(F.col(f"_f_{c}"), F.col(f"_c_{c}")).alias(c))
         else:
             out_cols.append(F.col(c))

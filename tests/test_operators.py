@@ -115,6 +115,35 @@ def test_previous_values_match_plain_window_across_segments(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+@pytest.mark.parametrize("fill", [False, True])
+def test_previous_values_match_plain_window_random(spark, fill):
+    # Two series; hours with many insertion seconds, whole segments and hours of nulls,
+    # and one hour with no rows at all.
+    import random
+    rnd = random.Random(7)
+    rows = []
+    for sym in ("HOT/USDT", "COLD/USDT"):
+        for h in (0, 1, 2, 4, 5):
+            for k in range(rnd.randint(1, 12)):
+                sec = rnd.randint(0, 6)
+                doc = f"{1000 + h * 10 + sec:08x}{k:04x}{rnd.randint(0, 99):04d}"
+                null_hour = sym == "HOT/USDT" and h == 2
+                val = None if null_hour or rnd.random() < 0.3 else float(rnd.randint(1, 9))
+                rows.append((doc, _h(h), "mexc", sym, val, 1.0, 1.0, val, 1.0))
+    df = _candles(spark, rows)
+    got = previous_values(df, ["open", "close"], fill=fill).select("doc_id", "open", "close", "_p_open", "_p_close")
+    w = Window.partitionBy("exchange", "symbol").orderBy("ts", "doc_id")
+    base = df
+    if fill:
+        upto = w.rowsBetween(Window.unboundedPreceding, 0)
+        base = df.select("doc_id", "ts", "exchange", "symbol",
+                         *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in ("open", "close")])
+    want = base.select("doc_id", "open", "close", F.lag("open").over(w).alias("_p_open"),
+                       F.lag("close").over(w).alias("_p_close"))
+    key = lambda r: tuple((v is None, v) for v in r)
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+
+
 def test_eligibility_and_imputation(spark):
     alive = _series(spark, [0.0, 2.0, 4.0], symbol="LIVE/USDT")
     dead = _series(spark, [0.0, None, 0.0], symbol="DEAD/USDT")
