@@ -19,20 +19,43 @@ FROM candles
 WHERE exchange IN ('mexc', 'kucoin') AND suffix(coinName, '/USDT')
 """
 
-PEAK_CANDLE = f"""
-WITH n AS ({NORMALIZED_CANDLES})
+def _peak(src: str) -> str:
+    return f"""
 SELECT symbol, exchange, ts, doc_id, open, high, low, close, volume
 FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY volume DESC, ts, doc_id) AS rn
-      FROM n WHERE volume IS NOT NULL)
+      FROM ({src}) WHERE volume IS NOT NULL)
 WHERE rn = 1
 """
 
-PUMP_CANDIDATES = f"""
-WITH p AS ({PEAK_CANDLE})
-SELECT exchange, symbol FROM p
-WHERE high >= 2 * low AND volume * ((high + low) / 2) > 10000
+
+def _peak_metrics(src: str) -> str:
+    return f"""
+SELECT symbol, exchange, ts, high, low, volume, (high + low) / 2 AS mid, volume * ((high + low) / 2) AS notional,
+       high >= 2 * low AS wide
+FROM ({_peak(src)})
+"""
+
+
+def _candidates(src: str) -> str:
+    return f"SELECT exchange, symbol FROM ({_peak_metrics(src)}) WHERE wide AND notional > 10000"
+
+
+PEAK_CANDLE = _peak(NORMALIZED_CANDLES)
+PEAK_METRICS = _peak_metrics(NORMALIZED_CANDLES)
+PUMP_CANDIDATES = _candidates(NORMALIZED_CANDLES)
+
+CANDIDATE_HISTORY = f"""
+SELECT n.* FROM ({NORMALIZED_CANDLES}) n JOIN ({PUMP_CANDIDATES}) c USING (exchange, symbol)
 """
 
+# The past week before the detection clock 2026-12-13 00:17 UTC: from its hour minus 168 hours up to the clock.
+LOOKBACK_CANDLES = f"""
+SELECT * FROM ({NORMALIZED_CANDLES})
+WHERE ts >= TIMESTAMPTZ '2026-12-06 00:00:00+00' AND ts <= TIMESTAMPTZ '2026-12-13 00:17:00+00'
+"""
+
+LOOKBACK_CANDIDATES = _candidates(LOOKBACK_CANDLES)
+
 # Per-series health: row count, total volume with nulls as 0, mean non-zero volume.
 SERIES_HEALTH = f"""
 SELECT exchange, symbol, count(*) AS n_rows, coalesce(sum(volume), 0) AS total_volume,
@@ -40,6 +63,26 @@ SELECT exchange, symbol, count(*) AS n_rows, coalesce(sum(volume), 0) AS total_v
 FROM ({NORMALIZED_CANDLES}) GROUP BY exchange, symbol
 """
 
+DEAD_SERIES = f"SELECT exchange, symbol, n_rows FROM ({SERIES_HEALTH}) WHERE total_volume = 0"
+SHORT_SERIES = f"SELECT exchange, symbol, n_rows FROM ({SERIES_HEALTH}) WHERE n_rows < 160"
+
+ELIGIBLE_CANDLES = f"""
+SELECT n.* FROM ({NORMALIZED_CANDLES}) n JOIN ({SERIES_HEALTH}) h USING (exchange, symbol)
+WHERE h.total_volume <> 0 AND h.n_rows >= 160
+"""
+
+MASK_ZERO_VOLUME = f"""
+SELECT doc_id, ts, exchange, symbol, open, high, low, close, CASE WHEN volume = 0 THEN NULL ELSE volume END AS volume
+FROM ({ELIGIBLE_CANDLES})
+"""
+
+IMPUTE_VOLUME_MEAN = f"""
+SELECT doc_id, ts, exchange, symbol, open, high, low, close,
+       CASE WHEN volume = 0 THEN avg(CASE WHEN volume <> 0 THEN volume END) OVER (PARTITION BY exchange, symbol)
+            ELSE volume END AS volume
+FROM ({ELIGIBLE_CANDLES})
+"""
+
 EXCLUDED_SERIES = f"""
 SELECT exchange, symbol, total_volume = 0 AS dead, n_rows < 160 AS short
 FROM ({SERIES_HEALTH}) WHERE total_volume = 0 OR n_rows < 160
@@ -80,10 +123,12 @@ r AS ({_returns("SELECT * FROM e")})
 SELECT * FROM r WHERE {_COMPLETE}
 """
 
-# Unscreened profile: eligible series, zero volume imputed, forward fill, returns, complete rows.
-CLEAN_RETURNS_FULL = f"""
-WITH n AS ({NORMALIZED_CANDLES}),
-h AS ({SERIES_HEALTH}),
+def _clean_full(src: str) -> str:
+    """Unscreened profile: eligible series, zero volume imputed, forward fill, returns, complete rows."""
+    return f"""
+WITH n AS ({src}),
+h AS (SELECT exchange, symbol, count(*) AS n_rows, coalesce(sum(volume), 0) AS total_volume,
+             avg(CASE WHEN volume <> 0 THEN volume END) AS mean_nonzero_volume FROM n GROUP BY exchange, symbol),
 e AS (SELECT doc_id, ts, exchange, symbol, open, high, low, close,
              CASE WHEN volume = 0 THEN mean_nonzero_volume ELSE volume END AS volume
       FROM n JOIN h USING (exchange, symbol) WHERE total_volume <> 0 AND n_rows >= 160),
@@ -92,6 +137,9 @@ SELECT * FROM r WHERE {_COMPLETE}
 """
 
 
+CLEAN_RETURNS_FULL = _clean_full(NORMALIZED_CANDLES)
+
+
 def _features(src: str) -> str:
     stats = []
     for m in ("close", "open", "high", "low", "volume"):
@@ -103,6 +151,41 @@ def _features(src: str) -> str:
 
 FEATURES_FULL = _features(CLEAN_RETURNS_FULL)
 FEATURES_SCREENED = _features(CLEAN_RETURNS)
+FEATURES_LOOKBACK = _features(_clean_full(LOOKBACK_CANDLES))
+
+_FEATURE_NAMES = [f"{s}_{m}" for m in ("close", "open", "high", "low", "volume") for s in ("mean", "std", "min", "max")]
+
+SERIES_STATS_ROWS = f"""
+SELECT doc_id, exchange, symbol,
+       {", ".join(f"{fn}(r_{n.split('_')[1]}) OVER s AS {n}" for n in _FEATURE_NAMES
+                  for fn in [{"mean": "avg", "std": "stddev_samp", "min": "min", "max": "max"}[n.split("_")[0]]])}
+FROM ({CLEAN_RETURNS_FULL}) WINDOW s AS (PARTITION BY exchange, symbol)
+"""
+
+# Tree walk: every series starts at node 0 of every tree and follows missing/left/right until a leaf.
+SCORE_SERIES = f"""
+WITH RECURSIVE f AS ({FEATURES_FULL}),
+t AS (SELECT DISTINCT tree_id, node_id, feature, threshold, left_id, right_id, missing_id, leaf FROM trees),
+v AS (SELECT exchange, symbol, feature, val
+      FROM f UNPIVOT INCLUDE NULLS (val FOR feature IN ({", ".join(_FEATURE_NAMES)}))),
+walk AS (
+  SELECT f.exchange, f.symbol, r.tree_id, 0 AS node_id
+  FROM f CROSS JOIN (SELECT DISTINCT tree_id FROM t) r
+  UNION ALL
+  SELECT w.exchange, w.symbol, w.tree_id,
+         CASE WHEN v.val IS NULL THEN n.missing_id WHEN v.val < n.threshold THEN n.left_id ELSE n.right_id END
+  FROM walk w
+  JOIN t n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
+  JOIN v ON v.exchange = w.exchange AND v.symbol = w.symbol AND v.feature = n.feature
+  WHERE n.leaf IS NULL
+)
+SELECT w.exchange, w.symbol, sum(n.leaf) AS margin, CAST(sum(n.leaf) > 0 AS INTEGER) AS pumped
+FROM walk w JOIN t n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
+WHERE n.leaf IS NOT NULL
+GROUP BY w.exchange, w.symbol
+"""
+
+FLAGGED_SERIES = f"SELECT exchange, symbol, margin FROM ({SCORE_SERIES}) WHERE pumped = 1"
 
 LATEST_CANDLE_VERSIONS = f"""
 SELECT doc_id, ts, exchange, symbol, open, high, low, close, volume
@@ -181,4 +264,16 @@ BY_JOB = {
     "candle_decode": CANDLE_DECODE,
     "alert_dedupe": ALERT_DEDUPE,
     "candle_row_count": CANDLE_ROW_COUNT,
+    "peak_metrics": PEAK_METRICS,
+    "candidate_history": CANDIDATE_HISTORY,
+    "lookback_candidates": LOOKBACK_CANDIDATES,
+    "dead_series": DEAD_SERIES,
+    "short_series": SHORT_SERIES,
+    "eligible_candles": ELIGIBLE_CANDLES,
+    "mask_zero_volume": MASK_ZERO_VOLUME,
+    "impute_volume_mean": IMPUTE_VOLUME_MEAN,
+    "series_stats_rows": SERIES_STATS_ROWS,
+    "features_lookback": FEATURES_LOOKBACK,
+    "score_series": SCORE_SERIES,
+    "flagged_series": FLAGGED_SERIES,
 }

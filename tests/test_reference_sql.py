@@ -9,6 +9,7 @@ import pytest
 
 from pumpsentry import jobs
 from pumpsentry import reference_sql as R
+from pumpsentry.operators.scoring import ModelError
 from tests.helpers import assert_same_rows
 
 TABLES = ("candles", "markets", "responses", "alerts", "series_labels", "trees")
@@ -30,7 +31,23 @@ SQL_BY_JOB = {
     "missing_markets": R.MISSING_MARKETS,
     "candle_decode": R.CANDLE_DECODE,
     "alert_dedupe": R.ALERT_DEDUPE,
+    "peak_metrics": R.PEAK_METRICS,
+    "candidate_history": R.CANDIDATE_HISTORY,
+    "lookback_candidates": R.LOOKBACK_CANDIDATES,
+    "dead_series": R.DEAD_SERIES,
+    "short_series": R.SHORT_SERIES,
+    "eligible_candles": R.ELIGIBLE_CANDLES,
+    "mask_zero_volume": R.MASK_ZERO_VOLUME,
+    "impute_volume_mean": R.IMPUTE_VOLUME_MEAN,
+    "series_stats_rows": R.SERIES_STATS_ROWS,
+    "features_lookback": R.FEATURES_LOOKBACK,
+    "score_series": R.SCORE_SERIES,
+    "flagged_series": R.FLAGGED_SERIES,
 }
+# Jobs whose function name differs from the query name.
+JOB_FUNCTIONS = {"series_stats_rows": "series_stats_rows_full"}
+# The odd tables hold a tree table with missing child ids, which scoring must reject.
+REJECTS_ODD_MODEL = {"score_series", "flagged_series"}
 
 
 def _folders(root):
@@ -50,7 +67,12 @@ def _duck(folder):
 
 @pytest.mark.parametrize("name", sorted(SQL_BY_JOB))
 def test_job_matches_reference_sql(spark, data_root, name):
+    job = getattr(jobs, JOB_FUNCTIONS.get(name, name))
     for folder in _folders(data_root):
-        actual = getattr(jobs, name)(spark, folder).toPandas()
+        if name in REJECTS_ODD_MODEL and os.path.basename(folder) == "odd":
+            with pytest.raises(ModelError):
+                job(spark, folder)
+            continue
+        actual = job(spark, folder).toPandas()
         expected = _duck(folder).execute(SQL_BY_JOB[name]).df()
         assert_same_rows(actual, expected)
