@@ -88,13 +88,20 @@ def feed_json_lines(feed: DataFrame) -> DataFrame:
 def alert_candles(alerts: DataFrame, candles: DataFrame, before_hours: int = 168, after_hours: int = 24) -> DataFrame:
     """Candles of each alerted symbol from ``before_hours`` before to ``after_hours`` after the alert.
 
-    An equi-join on the symbol with a time-range condition; the output per
-    alert is bounded by the candles of one symbol in the window.
+    A range join made an equi-join on ``(symbol, UTC day)``: each alert is
+    repeated once per day its window touches (at most a handful), so a join
+    key holds one symbol-day of candles, not a whole symbol, and a market
+    with a huge history is split across many keys.  The exact time range is
+    checked on the joined pairs.
     """
+    day = F.expr("INTERVAL 1 DAY")
     a = alerts.select(F.col("_id").alias("alert_id"), F.col("timestamp").alias("alert_at"),
                       F.col("coinName").alias("_sym"))
     lo = F.col("alert_at") - F.expr(f"INTERVAL {int(before_hours)} HOURS")
     hi = F.col("alert_at") + F.expr(f"INTERVAL {int(after_hours)} HOURS")
-    j = candles.join(a, (candles["symbol"] == a["_sym"]) & (candles["ts"] >= lo) & (candles["ts"] < hi), "inner")
-    return j.select("alert_id", "alert_at", "symbol", "exchange", "ts", "doc_id",
-                    "open", "high", "low", "close", "volume")
+    a = a.withColumn("_day", F.explode(F.sequence(F.date_trunc("day", lo), F.date_trunc("day", hi), day)))
+    c = candles.withColumn("_cday", F.date_trunc("day", F.col("ts")))
+    cond = ((c["symbol"] == a["_sym"]) & (c["_cday"] == a["_day"])
+            & (c["ts"] >= lo) & (c["ts"] < hi))
+    return c.join(a, cond, "inner").select("alert_id", "alert_at", "symbol", "exchange", "ts", "doc_id",
+                                           "open", "high", "low", "close", "volume")

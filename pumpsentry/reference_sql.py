@@ -245,6 +245,91 @@ FROM alerts GROUP BY coinName
 
 CANDLE_ROW_COUNT = "SELECT count(*) AS n_rows FROM candles"
 
+ALERT_FEED = """
+SELECT _id AS alert_id, CAST(rank() OVER (ORDER BY "timestamp" DESC) AS INTEGER) AS rank,
+       replace(coinName, '/', '') AS pair, upper(exchange) AS exchange,
+       strftime("timestamp", '%B %d, %Y at %I:%M %p') AS detected,
+       replace(coinName, '/', '') || ' - ' || upper(exchange) || ' - ' || strftime("timestamp", '%B %d, %Y at %I:%M %p')
+           AS title,
+       upper(exchange) || ':' || replace(coinName, '/', '') AS ticker
+FROM alerts
+"""
+
+CANDLE_REJECTS = f"""
+WITH acc AS ({ACCEPTED_RESPONSES}),
+r AS (SELECT DISTINCT ON (request_id) request_id, ohlcv FROM responses),
+e AS (SELECT acc.request_id, unnest(generate_series(0, len(r.ohlcv) - 1)) AS pos, r.ohlcv
+      FROM acc JOIN r USING (request_id) WHERE len(r.ohlcv) > 0),
+x AS (SELECT request_id, pos, ohlcv[pos + 1] AS el FROM e)
+SELECT request_id, CAST(pos AS INTEGER) AS pos, CAST(len(el) AS INTEGER) AS n_elements,
+       CASE WHEN len(el) <> 6 THEN 'length' ELSE 'no_time' END AS reason
+FROM x WHERE len(el) <> 6 OR el[1] IS NULL
+"""
+
+BACKFILL_TARGETS = f"""
+WITH q AS ({QUOTE_MARKETS}),
+l AS (SELECT exchange, date_trunc('hour', max(loaded_at)) AS h FROM markets GROUP BY exchange)
+SELECT q.exchange, q.symbol, epoch_ms(l.h) - 480 * 3600 * 1000 AS since_ms, 480 AS n_candles
+FROM q JOIN l USING (exchange)
+WHERE NOT EXISTS (SELECT 1 FROM candles c WHERE c.exchange = q.exchange AND c.coinName = q.symbol)
+"""
+
+ALERT_CANDLES = f"""
+SELECT a._id AS alert_id, a."timestamp" AS alert_at, n.symbol, n.exchange, n.ts, n.doc_id,
+       n.open, n.high, n.low, n.close, n.volume
+FROM alerts a JOIN ({NORMALIZED_CANDLES}) n
+  ON n.symbol = a.coinName AND n.ts >= a."timestamp" - INTERVAL 168 HOURS AND n.ts < a."timestamp" + INTERVAL 24 HOURS
+"""
+
+FETCH_PLAN = """
+SELECT run_id, to_timestamp(run_id) AS run_start, date_trunc('hour', to_timestamp(run_id)) AS run_hour,
+       epoch_ms(date_trunc('hour', to_timestamp(run_id))) AS since_ms,
+       strftime(date_trunc('hour', to_timestamp(run_id)), '%Y-%m-%d %H:00:00') AS hour_text,
+       strftime(to_timestamp(run_id), '%Y-%m-%d %H:%M:%S') AS stamp_text
+FROM (SELECT DISTINCT run_id FROM responses)
+"""
+
+INGEST_COMPLETENESS = f"""
+WITH base AS (SELECT run_id, exchange, count(DISTINCT symbol) AS n_requests, count(DISTINCT request_id) AS n_attempts,
+                     count(*) - count(DISTINCT request_id) AS n_landed_twice
+              FROM responses GROUP BY run_id, exchange),
+acc AS (SELECT run_id, exchange, count(*) AS n FROM ({ACCEPTED_RESPONSES}) GROUP BY ALL),
+mis AS (SELECT run_id, exchange, count(*) AS n FROM ({MISSING_MARKETS}) GROUP BY ALL),
+dec AS (SELECT run_id, exchange, count(*) AS n FROM ({CANDLE_DECODE}) GROUP BY ALL),
+rej AS (SELECT r.run_id, r.exchange, count(*) AS n
+        FROM ({CANDLE_REJECTS}) j JOIN (SELECT DISTINCT request_id, run_id, exchange FROM responses) r USING (request_id)
+        GROUP BY ALL)
+SELECT b.run_id, b.exchange, b.n_requests, coalesce(acc.n, 0) AS n_accepted, coalesce(mis.n, 0) AS n_missing,
+       b.n_attempts, b.n_landed_twice, coalesce(dec.n, 0) AS n_candles, coalesce(rej.n, 0) AS n_rejects
+FROM base b
+LEFT JOIN acc USING (run_id, exchange) LEFT JOIN mis USING (run_id, exchange)
+LEFT JOIN dec USING (run_id, exchange) LEFT JOIN rej USING (run_id, exchange)
+"""
+
+# Gaps: hour starts between the first and last timestamp (inclusive) that no row's hour equals.
+SERIES_QUALITY_REPORT = """
+WITH c AS (SELECT *, min("timestamp") OVER (PARTITION BY exchange, coinName) AS f,
+                  max("timestamp") OVER (PARTITION BY exchange, coinName) AS l FROM candles),
+g AS (SELECT exchange, coinName, count(*) AS n_rows, count(DISTINCT "timestamp") AS n_hours,
+             min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+             count(DISTINCT date_trunc('hour', "timestamp")) FILTER (WHERE date_trunc('hour', "timestamp") >= f)
+                 AS present,
+             count(*) FILTER (WHERE open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR volume IS NULL)
+                 AS n_null,
+             count(*) FILTER (WHERE isnan(open) OR isnan(high) OR isnan(low) OR isnan(close) OR isnan(volume))
+                 AS n_nan,
+             count(*) FILTER (WHERE volume = 0) AS n_zero_volume,
+             count(*) FILTER (WHERE high < low AND NOT isnan(high) AND NOT isnan(low)) AS n_bad_range
+      FROM c GROUP BY exchange, coinName)
+SELECT exchange, coinName, n_rows, n_hours, n_rows - n_hours AS n_repeats, first_ts, last_ts,
+       (epoch(date_trunc('hour', last_ts)) - epoch(CASE WHEN date_trunc('hour', first_ts) = first_ts THEN first_ts
+                                                       ELSE date_trunc('hour', first_ts) + INTERVAL 1 HOUR END))
+           // 3600 + 1 - present AS n_gaps,
+       n_null, n_nan, n_zero_volume, n_bad_range
+FROM g
+"""
+
+
 # Job name -> reference SQL.
 BY_JOB = {
     "candle_normalize": NORMALIZED_CANDLES,
@@ -276,4 +361,11 @@ BY_JOB = {
     "features_lookback": FEATURES_LOOKBACK,
     "score_series": SCORE_SERIES,
     "flagged_series": FLAGGED_SERIES,
+    "alert_feed": ALERT_FEED,
+    "candle_rejects": CANDLE_REJECTS,
+    "backfill_targets": BACKFILL_TARGETS,
+    "alert_candles": ALERT_CANDLES,
+    "fetch_plan": FETCH_PLAN,
+    "ingest_completeness": INGEST_COMPLETENESS,
+    "series_quality_report": SERIES_QUALITY_REPORT,
 }

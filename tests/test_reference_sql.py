@@ -43,6 +43,13 @@ SQL_BY_JOB = {
     "features_lookback": R.FEATURES_LOOKBACK,
     "score_series": R.SCORE_SERIES,
     "flagged_series": R.FLAGGED_SERIES,
+    "alert_feed": R.ALERT_FEED,
+    "candle_rejects": R.CANDLE_REJECTS,
+    "backfill_targets": R.BACKFILL_TARGETS,
+    "alert_candles": R.ALERT_CANDLES,
+    "fetch_plan": R.FETCH_PLAN,
+    "ingest_completeness": R.INGEST_COMPLETENESS,
+    "series_quality_report": R.SERIES_QUALITY_REPORT,
 }
 # Jobs whose function name differs from the query name.
 JOB_FUNCTIONS = {"series_stats_rows": "series_stats_rows_full"}
