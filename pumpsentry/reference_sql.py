@@ -153,6 +153,32 @@ FEATURES_FULL = _features(CLEAN_RETURNS_FULL)
 FEATURES_SCREENED = _features(CLEAN_RETURNS)
 FEATURES_LOOKBACK = _features(_clean_full(LOOKBACK_CANDLES))
 
+
+def _returns_float32(src: str) -> str:
+    """Single-precision returns: the float quotient minus 1 in float; non-finite results are NULL."""
+    def one(m):
+        q = f"({m} / nullif(lag({m}) OVER w, 0)) - CAST(1 AS FLOAT)"
+        return f"CASE WHEN isinf({q}) OR isnan({q}) THEN NULL ELSE CAST({q} AS DOUBLE) END AS r_{m}"
+    cols = ", ".join(one(m) for m in ("open", "high", "low", "close", "volume"))
+    return (f"SELECT doc_id, ts, exchange, symbol, {cols} FROM ({src}) "
+            "WINDOW w AS (PARTITION BY exchange, symbol ORDER BY ts, doc_id)")
+
+
+# Screened profile with the measures narrowed to single precision after the screen.
+FEATURES_SCREENED_FLOAT32 = _features(f"""
+WITH n AS ({NORMALIZED_CANDLES}),
+c AS ({PUMP_CANDIDATES}),
+hist AS (SELECT doc_id, ts, exchange, symbol, CAST(open AS FLOAT) AS open, CAST(high AS FLOAT) AS high,
+                CAST(low AS FLOAT) AS low, CAST(close AS FLOAT) AS close, CAST(volume AS FLOAT) AS volume
+         FROM n JOIN c USING (exchange, symbol)),
+h AS (SELECT exchange, symbol, count(*) AS n_rows, coalesce(sum(volume), 0) AS tv FROM hist GROUP BY ALL),
+e AS (SELECT doc_id, ts, exchange, symbol, open, high, low, close,
+             CASE WHEN volume = 0 THEN NULL ELSE volume END AS volume
+      FROM hist JOIN h USING (exchange, symbol) WHERE tv <> 0 AND n_rows >= 160),
+r AS ({_returns_float32("SELECT * FROM e")})
+SELECT * FROM r WHERE {_COMPLETE}
+""")
+
 _FEATURE_NAMES = [f"{s}_{m}" for m in ("close", "open", "high", "low", "volume") for s in ("mean", "std", "min", "max")]
 
 SERIES_STATS_ROWS = f"""
@@ -162,9 +188,10 @@ SELECT doc_id, exchange, symbol,
 FROM ({CLEAN_RETURNS_FULL}) WINDOW s AS (PARTITION BY exchange, symbol)
 """
 
-# Tree walk: every series starts at node 0 of every tree and follows missing/left/right until a leaf.
-SCORE_SERIES = f"""
-WITH RECURSIVE f AS ({FEATURES_FULL}),
+def _score(features: str) -> str:
+    """Tree walk: every series starts at node 0 of every tree and follows missing/left/right until a leaf."""
+    return f"""
+WITH RECURSIVE f AS ({features}),
 t AS (SELECT DISTINCT tree_id, node_id, feature, threshold, left_id, right_id, missing_id, leaf FROM trees),
 v AS (SELECT exchange, symbol, feature, val
       FROM f UNPIVOT INCLUDE NULLS (val FOR feature IN ({", ".join(_FEATURE_NAMES)}))),
@@ -185,7 +212,41 @@ WHERE n.leaf IS NOT NULL
 GROUP BY w.exchange, w.symbol
 """
 
+
+def _new_alerts(flagged: str) -> str:
+    """Flagged symbols never alerted, mexc preferred, stamped with the run hour 2026-12-13 00:00 UTC."""
+    return f"""
+SELECT TIMESTAMPTZ '2026-12-13 00:00:00+00' AS detected_at,
+       CASE WHEN bool_or(exchange = 'mexc') THEN 'mexc' ELSE 'kucoin' END AS exchange, symbol
+FROM ({flagged}) f
+WHERE NOT EXISTS (SELECT 1 FROM alerts a WHERE a.coinName = f.symbol)
+GROUP BY symbol
+"""
+
+
+SCORE_SERIES = _score(FEATURES_FULL)
 FLAGGED_SERIES = f"SELECT exchange, symbol, margin FROM ({SCORE_SERIES}) WHERE pumped = 1"
+NEW_ALERTS = _new_alerts(FLAGGED_SERIES)
+DETECT_FULL = NEW_ALERTS
+DETECT_SCREENED = _new_alerts(f"SELECT exchange, symbol FROM ({_score(FEATURES_SCREENED)}) WHERE pumped = 1")
+DETECT_LOOKBACK = _new_alerts(f"SELECT exchange, symbol FROM ({_score(FEATURES_LOOKBACK)}) WHERE pumped = 1")
+
+# Majority hand label per series (ties unlabelled) against the score of the unscreened features.
+EVALUATE_MODEL = f"""
+WITH s AS ({SCORE_SERIES}),
+l AS (SELECT exchange, coinName,
+             CASE WHEN sum(CAST(pumped = 1 AS INTEGER)) > sum(CAST(pumped = 0 AS INTEGER)) THEN 1
+                  WHEN sum(CAST(pumped = 1 AS INTEGER)) < sum(CAST(pumped = 0 AS INTEGER)) THEN 0 END AS label
+      FROM series_labels WHERE pumped IS NOT NULL GROUP BY exchange, coinName),
+j AS (SELECT l.label, s.pumped FROM l LEFT JOIN s ON s.exchange = l.exchange AND s.symbol = l.coinName
+      WHERE l.label IS NOT NULL),
+c AS (SELECT count(*) AS n_labelled, count(pumped) AS n_scored, count(*) - count(pumped) AS n_unscored,
+             count(*) FILTER (WHERE pumped = 1 AND label = 1) AS tp, count(*) FILTER (WHERE pumped = 1 AND label = 0) AS fp,
+             count(*) FILTER (WHERE pumped = 0 AND label = 0) AS tn, count(*) FILTER (WHERE pumped = 0 AND label = 1) AS fn
+      FROM j)
+SELECT *, CAST(tp AS DOUBLE) / nullif(tp + fp, 0) AS precision, CAST(tp AS DOUBLE) / nullif(tp + fn, 0) AS recall FROM c
+"""
+
 
 LATEST_CANDLE_VERSIONS = f"""
 SELECT doc_id, ts, exchange, symbol, open, high, low, close, volume
@@ -243,6 +304,21 @@ SELECT coinName AS symbol, arg_min(_id, ("timestamp", _id)) AS alert_id,
 FROM alerts GROUP BY coinName
 """
 
+# Fetched candles win (latest run, then latest position); otherwise the stored row with the greatest _id.
+CANDLE_UPSERT = f"""
+WITH f AS (SELECT exchange, symbol, ts, open, high, low, close, volume
+           FROM (SELECT *, row_number() OVER (PARTITION BY exchange, symbol, ts ORDER BY run_id DESC, pos DESC) AS rn
+                 FROM ({CANDLE_DECODE})) WHERE rn = 1),
+s AS (SELECT exchange, coinName AS symbol, "timestamp" AS ts,
+             {", ".join(_nan_to_null(m, m) for m in ("open", "high", "low", "close", "volume"))}
+      FROM (SELECT *, row_number() OVER (PARTITION BY exchange, coinName, "timestamp" ORDER BY _id DESC) AS rn
+            FROM candles) WHERE rn = 1)
+SELECT *, 'fetched' AS source FROM f
+UNION ALL
+SELECT *, 'stored' AS source FROM s
+WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.exchange = s.exchange AND f.symbol = s.symbol AND f.ts = s.ts)
+"""
+
 CANDLE_ROW_COUNT = "SELECT count(*) AS n_rows FROM candles"
 
 ALERT_FEED = """
@@ -368,4 +444,11 @@ BY_JOB = {
     "fetch_plan": FETCH_PLAN,
     "ingest_completeness": INGEST_COMPLETENESS,
     "series_quality_report": SERIES_QUALITY_REPORT,
+    "features_screened_float32": FEATURES_SCREENED_FLOAT32,
+    "new_alerts": NEW_ALERTS,
+    "detect_full": DETECT_FULL,
+    "detect_screened": DETECT_SCREENED,
+    "detect_lookback": DETECT_LOOKBACK,
+    "evaluate_model": EVALUATE_MODEL,
+    "candle_upsert": CANDLE_UPSERT,
 }

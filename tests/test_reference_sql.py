@@ -50,11 +50,19 @@ SQL_BY_JOB = {
     "fetch_plan": R.FETCH_PLAN,
     "ingest_completeness": R.INGEST_COMPLETENESS,
     "series_quality_report": R.SERIES_QUALITY_REPORT,
+    "features_screened_float32": R.FEATURES_SCREENED_FLOAT32,
+    "new_alerts": R.NEW_ALERTS,
+    "detect_full": R.DETECT_FULL,
+    "detect_screened": R.DETECT_SCREENED,
+    "detect_lookback": R.DETECT_LOOKBACK,
+    "evaluate_model": R.EVALUATE_MODEL,
+    "candle_upsert": R.CANDLE_UPSERT,
 }
 # Jobs whose function name differs from the query name.
 JOB_FUNCTIONS = {"series_stats_rows": "series_stats_rows_full"}
 # The odd tables hold a tree table with missing child ids, which scoring must reject.
-REJECTS_ODD_MODEL = {"score_series", "flagged_series"}
+REJECTS_ODD_MODEL = {"score_series", "flagged_series", "new_alerts", "detect_full", "detect_screened",
+                     "detect_lookback", "evaluate_model"}
 
 
 def _folders(root):
