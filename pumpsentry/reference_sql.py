@@ -231,6 +231,36 @@ DETECT_FULL = NEW_ALERTS
 DETECT_SCREENED = _new_alerts(f"SELECT exchange, symbol FROM ({_score(FEATURES_SCREENED)}) WHERE pumped = 1")
 DETECT_LOOKBACK = _new_alerts(f"SELECT exchange, symbol FROM ({_score(FEATURES_LOOKBACK)}) WHERE pumped = 1")
 
+
+_SCREENED_POSITIVES = f"SELECT exchange, symbol FROM ({_score(FEATURES_SCREENED)}) WHERE pumped = 1"
+_FUNNEL_PARTS = [
+    ("screened", "candles", NORMALIZED_CANDLES),
+    ("screened", "peaks", PEAK_CANDLE),
+    ("screened", "wide_peaks", f"SELECT * FROM ({PEAK_METRICS}) WHERE wide"),
+    ("screened", "candidates", PUMP_CANDIDATES),
+    ("screened", "candidate_rows", CANDIDATE_HISTORY),
+    ("screened", "eligible_rows", f"""
+        WITH hist AS ({CANDIDATE_HISTORY}),
+        h AS (SELECT exchange, symbol, count(*) AS n_rows, coalesce(sum(volume), 0) AS tv FROM hist GROUP BY ALL)
+        SELECT hist.* FROM hist JOIN h USING (exchange, symbol) WHERE tv <> 0 AND n_rows >= 160"""),
+    ("screened", "clean_rows", CLEAN_RETURNS),
+    ("screened", "features", FEATURES_SCREENED),
+    ("screened", "positives", _SCREENED_POSITIVES),
+    ("screened", "new_alerts", f"""
+        SELECT DISTINCT symbol FROM ({_SCREENED_POSITIVES}) p
+        WHERE NOT EXISTS (SELECT 1 FROM alerts a WHERE a.coinName = p.symbol)"""),
+    ("full", "candles", NORMALIZED_CANDLES),
+    ("full", "eligible_rows", ELIGIBLE_CANDLES),
+    ("full", "clean_rows", CLEAN_RETURNS_FULL),
+    ("full", "features", FEATURES_FULL),
+    ("full", "positives", FLAGGED_SERIES),
+    ("full", "new_alerts", NEW_ALERTS),
+]
+# Row counts of every stage of both profiles.
+DETECTION_FUNNEL = "\nUNION ALL\n".join(
+    f"SELECT '{profile}' AS profile, '{stage}' AS stage, (SELECT count(*) FROM ({sql})) AS n"
+    for profile, stage, sql in _FUNNEL_PARTS)
+
 # Majority hand label per series (ties unlabelled) against the score of the unscreened features.
 EVALUATE_MODEL = f"""
 WITH s AS ({SCORE_SERIES}),
@@ -451,4 +481,5 @@ BY_JOB = {
     "detect_lookback": DETECT_LOOKBACK,
     "evaluate_model": EVALUATE_MODEL,
     "candle_upsert": CANDLE_UPSERT,
+    "detection_funnel": DETECTION_FUNNEL,
 }

@@ -57,12 +57,13 @@ SQL_BY_JOB = {
     "detect_lookback": R.DETECT_LOOKBACK,
     "evaluate_model": R.EVALUATE_MODEL,
     "candle_upsert": R.CANDLE_UPSERT,
+    "detection_funnel": R.DETECTION_FUNNEL,
 }
 # Jobs whose function name differs from the query name.
 JOB_FUNCTIONS = {"series_stats_rows": "series_stats_rows_full"}
 # The odd tables hold a tree table with missing child ids, which scoring must reject.
 REJECTS_ODD_MODEL = {"score_series", "flagged_series", "new_alerts", "detect_full", "detect_screened",
-                     "detect_lookback", "evaluate_model"}
+                     "detect_lookback", "evaluate_model", "detection_funnel"}
 
 
 def _folders(root):
