@@ -229,6 +229,8 @@ FLAGGED_SERIES = f"SELECT exchange, symbol, margin FROM ({SCORE_SERIES}) WHERE p
 NEW_ALERTS = _new_alerts(FLAGGED_SERIES)
 DETECT_FULL = NEW_ALERTS
 DETECT_SCREENED = _new_alerts(f"SELECT exchange, symbol FROM ({_score(FEATURES_SCREENED)}) WHERE pumped = 1")
+DETECT_SCREENED_FLOAT32 = _new_alerts(
+    f"SELECT exchange, symbol FROM ({_score(FEATURES_SCREENED_FLOAT32)}) WHERE pumped = 1")
 DETECT_LOOKBACK = _new_alerts(f"SELECT exchange, symbol FROM ({_score(FEATURES_LOOKBACK)}) WHERE pumped = 1")
 
 
@@ -349,6 +351,15 @@ SELECT *, 'stored' AS source FROM s
 WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.exchange = s.exchange AND f.symbol = s.symbol AND f.ts = s.ts)
 """
 
+# The stored table after one append: every stored row plus every decoded candle, nothing removed.
+CANDLE_STORE = f"""
+SELECT "timestamp" AS ts, exchange, coinName AS symbol,
+       {", ".join(_nan_to_null(m, m) for m in ("open", "high", "low", "close", "volume"))}
+FROM candles
+UNION ALL
+SELECT ts, exchange, symbol, open, high, low, close, volume FROM ({CANDLE_DECODE})
+"""
+
 CANDLE_ROW_COUNT = "SELECT count(*) AS n_rows FROM candles"
 
 ALERT_FEED = """
@@ -482,4 +493,12 @@ BY_JOB = {
     "evaluate_model": EVALUATE_MODEL,
     "candle_upsert": CANDLE_UPSERT,
     "detection_funnel": DETECTION_FUNNEL,
+    "detect_screened_float32": DETECT_SCREENED_FLOAT32,
+    "candle_store": CANDLE_STORE,
+    "ingest_responses": CANDLE_DECODE,
+    "stream_ingest": CANDLE_DECODE,
+    "stream_missing_markets": MISSING_MARKETS,
+    "stream_pump_candidates": PUMP_CANDIDATES,
+    "stream_features": FEATURES_FULL,
+    "stream_detect": FLAGGED_SERIES,
 }

@@ -58,12 +58,21 @@ SQL_BY_JOB = {
     "evaluate_model": R.EVALUATE_MODEL,
     "candle_upsert": R.CANDLE_UPSERT,
     "detection_funnel": R.DETECTION_FUNNEL,
+    "detect_screened_float32": R.DETECT_SCREENED_FLOAT32,
+    "candle_store": R.CANDLE_STORE,
+    "ingest_responses": R.CANDLE_DECODE,
+    "stream_ingest": R.CANDLE_DECODE,
+    "stream_missing_markets": R.MISSING_MARKETS,
+    "stream_pump_candidates": R.PUMP_CANDIDATES,
+    "stream_features": R.FEATURES_FULL,
+    "stream_detect": R.FLAGGED_SERIES,
 }
 # Jobs whose function name differs from the query name.
 JOB_FUNCTIONS = {"series_stats_rows": "series_stats_rows_full"}
 # The odd tables hold a tree table with missing child ids, which scoring must reject.
 REJECTS_ODD_MODEL = {"score_series", "flagged_series", "new_alerts", "detect_full", "detect_screened",
-                     "detect_lookback", "evaluate_model", "detection_funnel"}
+                     "detect_lookback", "evaluate_model", "detection_funnel",
+                     "detect_screened_float32", "stream_detect"}
 
 
 def _folders(root):
