@@ -251,3 +251,26 @@ def test_relative_change_is_null_for_non_finite(spark):
     df = spark.createDataFrame([(1.0, 0.0), (float("inf"), 1.0), (3.0, 2.0)], "x double, p double")
     got = [r[0] for r in df.select(relative_change(F.col("x"), F.col("p"))).collect()]
     assert got[0] is None and got[1] is None and math.isclose(got[2], 0.5)
+
+
+def test_feed_json_lines_match_html_safe_json(spark):
+    import json
+
+    # Made-up feed rows: accents, a character outside the basic plane, quotes, backslashes, HTML-significant text.
+    rows = [(1, "ABCUSDT", "MEXC", "August 05, 2024 at 12:00 AM"),
+            (2, "CAFÉUSDT", "KUCOIN", "December 01, 2026 at 03:00 PM"),
+            (2, "🚀MOONUSDT", "MEXC", "x"),
+            (3, 'Q"UOTE\\USDT', "MEXC", "<b>&'tag'</b>"),
+            (4, "日本USDT", "KUCOIN", "")]
+    feed = spark.createDataFrame(rows, "rank int, pair string, exchange string, detected string")
+    got = sorted((r.rank, r.line) for r in A.feed_json_lines(feed).collect())
+
+    def html_safe(triple):
+        text = json.dumps(list(triple), ensure_ascii=True, separators=(",", ":"))
+        for ch, esc in (("<", "\\u003c"), (">", "\\u003e"), ("&", "\\u0026"), ("'", "\\u0027")):
+            text = text.replace(ch, esc)
+        return text
+
+    want = sorted((r[0], html_safe(r[1:])) for r in rows)
+    assert got == want
+    assert all(json.loads(line) == list(r[1:]) for (_, line), r in zip(got, sorted(rows)))
