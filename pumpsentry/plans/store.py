@@ -146,10 +146,16 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
     out.write(bytearray(version.encode()))
     out.close()
     cur = Path(os.path.join(path, "_CURRENT"))
-    if not fs.rename(tmp, cur):
-        # Some file systems refuse to rename over an existing file.
-        fs.delete(cur, False)
-        fs.rename(tmp, cur)
+    try:
+        # One rename that replaces the old pointer (atomic on HDFS and local file systems).
+        overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(cur.toUri(), conf).rename(tmp, cur, overwrite)
+    except Exception:
+        # File systems without FileContext support: plain rename, replacing the pointer if it is refused.
+        if not fs.rename(tmp, cur):
+            fs.delete(cur, False)
+            fs.rename(tmp, cur)
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
