@@ -36,7 +36,8 @@ def _as_matrix(df):
 def replay(spark, medium):
     candles = jobs._candles(spark, medium).cache()
     start, end = jobs.replay_window(spark, medium)
-    return candles, start, end
+    yield candles, start, end
+    candles.unpersist()
 
 
 def test_window_defaults_to_last_twelve_days(replay):
@@ -48,12 +49,15 @@ def test_window_defaults_to_last_twelve_days(replay):
 def test_timeline_equals_detector_on_cut_history(replay):
     candles, start, end = replay
     timeline = BT.feature_timeline(candles, start, end, FULL).cache()
-    for offset in (0, 159, 160, 171, 230, 287):
-        hour = start + dt.timedelta(hours=offset)
-        keys_a, a = _as_matrix(_timeline_at(timeline, hour))
-        keys_b, b = _as_matrix(_features_at(candles, hour))
-        assert keys_a == keys_b, hour
-        assert np.allclose(a, b, rtol=1e-9, atol=1e-12), hour
+    try:
+        for offset in (0, 159, 160, 171, 230, 287):
+            hour = start + dt.timedelta(hours=offset)
+            keys_a, a = _as_matrix(_timeline_at(timeline, hour))
+            keys_b, b = _as_matrix(_features_at(candles, hour))
+            assert keys_a == keys_b, hour
+            assert np.allclose(a, b, rtol=1e-9, atol=1e-12), hour
+    finally:
+        timeline.unpersist()
 
 
 def _median_model(spark, candles, hour):
