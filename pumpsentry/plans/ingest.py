@@ -25,10 +25,6 @@ from pumpsentry.plans import store as ST
 from pumpsentry.sources import schemas
 from pumpsentry.sources.schemas import MEASURES
 
-# Spread of one (exchange, day) store partition over write tasks, so a busy
-# day of one market is written by several tasks.
-WRITE_SPREAD = 8
-
 
 # Written layouts (the partition column ``run_id`` comes last when read back).
 ELEMENTS = T.StructType([
@@ -58,12 +54,6 @@ class IngestOutput:
     missing: DataFrame
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Cluster rows by store partition while spreading each partition over a few tasks."""
-    salt = F.pmod(F.xxhash64("symbol", F.date_trunc("hour", "ts")), F.lit(WRITE_SPREAD))
-    return df.repartition("exchange", F.to_date("ts"), salt)
-
-
 def ingest_responses(spark: SparkSession, responses: DataFrame, root: str) -> IngestOutput:
     """Accept, decode, quarantine and append; returns the written tables, read back.
 
@@ -88,8 +78,7 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, root: str) -> In
     decoded_back = ST.read_table(spark, os.path.join(root, "decoded"), DECODED)
     if not decoded_back.isEmpty():
         batch = F.concat(F.lit("run-"), F.col("run_id").cast("string")).alias("batch")
-        frame = _spread(decoded_back).select("ts", "exchange", "symbol", *MEASURES,
-                                             F.to_date("ts").alias("date"), batch)
+        frame = decoded_back.select("ts", "exchange", "symbol", *MEASURES, F.to_date("ts").alias("date"), batch)
         ST.write_partitioned(frame, os.path.join(root, "candles"), ["exchange", "date", "batch"])
     cols = ["request_id", "pos", "run_id", "exchange", "symbol", "ts", *MEASURES]
     return IngestOutput(decoded=decoded_back.select(*cols),
@@ -106,8 +95,8 @@ def stored_for_store(stored: DataFrame) -> DataFrame:
 def load_into_store(stored: DataFrame, path: str, batch: str) -> None:
     """Load existing candle documents into the store as one named batch (idempotent)."""
     frame = stored_for_store(stored)
-    ST.write_partitioned(_spread(frame).select("ts", "exchange", "symbol", *MEASURES,
-                                               F.to_date("ts").alias("date"), F.lit(batch).alias("batch")),
+    ST.write_partitioned(frame.select("ts", "exchange", "symbol", *MEASURES,
+                                      F.to_date("ts").alias("date"), F.lit(batch).alias("batch")),
                          path, ["exchange", "date", "batch"])
 
 

@@ -33,8 +33,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols, fmt: str = "parquet") -> None:
-    """Replace exactly the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace exactly the partitions present in ``df`` (dynamic partition overwrite).
+
+    A ``rebalance`` on the partition columns first clusters the rows by
+    store partition, so each task writes few files; adaptive execution splits
+    a partition that holds very many rows (a hot market's day) over several
+    tasks and merges small ones, keeping file sizes even.
+    """
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 
