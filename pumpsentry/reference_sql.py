@@ -110,10 +110,11 @@ _COMPLETE = ("r_open IS NOT NULL AND r_high IS NOT NULL AND r_low IS NOT NULL "
 RETURNS_STRICT = _returns(NORMALIZED_CANDLES)
 RETURNS_FFILL = _returns(_ffill(NORMALIZED_CANDLES))
 
-# Screened profile: candidate series, eligible, zero volume masked, strict returns, complete rows.
-CLEAN_RETURNS = f"""
-WITH n AS ({NORMALIZED_CANDLES}),
-c AS ({PUMP_CANDIDATES}),
+def _clean_screened(src: str) -> str:
+    """Screened profile: candidate series, eligible, zero volume masked, strict returns, complete rows."""
+    return f"""
+WITH n AS ({src}),
+c AS ({_candidates("SELECT * FROM n")}),
 hist AS (SELECT n.* FROM n JOIN c USING (exchange, symbol)),
 h AS (SELECT exchange, symbol, count(*) AS n_rows, coalesce(sum(volume), 0) AS tv FROM hist GROUP BY ALL),
 e AS (SELECT doc_id, ts, exchange, symbol, open, high, low, close,
@@ -123,6 +124,10 @@ r AS ({_returns("SELECT * FROM e")})
 SELECT * FROM r WHERE {_COMPLETE}
 """
 
+
+CLEAN_RETURNS = _clean_screened(NORMALIZED_CANDLES)
+
+
 def _clean_full(src: str) -> str:
     """Unscreened profile: eligible series, zero volume imputed, forward fill, returns, complete rows."""
     return f"""
@@ -213,10 +218,10 @@ GROUP BY w.exchange, w.symbol
 """
 
 
-def _new_alerts(flagged: str) -> str:
-    """Flagged symbols never alerted, mexc preferred, stamped with the run hour 2026-12-13 00:00 UTC."""
+def _new_alerts(flagged: str, detected_at: str = "TIMESTAMPTZ '2026-12-13 00:00:00+00'") -> str:
+    """Flagged symbols never alerted, mexc preferred, stamped with the run hour (2026-12-13 00:00 UTC by default)."""
     return f"""
-SELECT TIMESTAMPTZ '2026-12-13 00:00:00+00' AS detected_at,
+SELECT {detected_at} AS detected_at,
        CASE WHEN bool_or(exchange = 'mexc') THEN 'mexc' ELSE 'kucoin' END AS exchange, symbol
 FROM ({flagged}) f
 WHERE NOT EXISTS (SELECT 1 FROM alerts a WHERE a.coinName = f.symbol)
@@ -360,6 +365,21 @@ UNION ALL
 SELECT ts, exchange, symbol, open, high, low, close, volume FROM ({CANDLE_DECODE})
 """
 
+# The latest hourly run's decoded candles join the history after every stored row of their hour, then the
+# screened detector runs on everything; alerts carry the run's hour.
+_LATEST_HOURLY_RUN = "(SELECT max(run_id) FROM responses WHERE n_candles = 1)"
+_HOURLY_HISTORY = f"""
+{NORMALIZED_CANDLES}
+UNION ALL
+SELECT '~' || lpad(CAST(request_id AS VARCHAR), 20, '0') || '-' || lpad(CAST(pos AS VARCHAR), 10, '0') AS doc_id,
+       ts, exchange, symbol, open, high, low, close, volume
+FROM ({CANDLE_DECODE})
+WHERE run_id = {_LATEST_HOURLY_RUN} AND exchange IN ('mexc', 'kucoin') AND suffix(symbol, '/USDT')
+"""
+HOURLY_RUN = _new_alerts(
+    f"SELECT exchange, symbol FROM ({_score(_features(_clean_screened(_HOURLY_HISTORY)))}) WHERE pumped = 1",
+    f"date_trunc('hour', to_timestamp({_LATEST_HOURLY_RUN}))")
+
 CANDLE_ROW_COUNT = "SELECT count(*) AS n_rows FROM candles"
 
 ALERT_FEED = """
@@ -493,6 +513,7 @@ BY_JOB = {
     "evaluate_model": EVALUATE_MODEL,
     "candle_upsert": CANDLE_UPSERT,
     "detection_funnel": DETECTION_FUNNEL,
+    "hourly_run": HOURLY_RUN,
     "detect_screened_float32": DETECT_SCREENED_FLOAT32,
     "candle_store": CANDLE_STORE,
     "ingest_responses": CANDLE_DECODE,

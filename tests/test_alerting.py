@@ -58,3 +58,24 @@ def test_new_alerts_with_positives_match_reference_sql(spark, medium, profile, s
         known = set(_duck(medium, nodes).execute("SELECT coinName FROM alerts").df().coinName)
         assert (both > 1).any() or set(positives.symbol) & known
         assert not set(got.symbol) & known
+
+
+def test_hourly_run_with_positives_matches_reference_sql(spark, medium, tmp_path):
+    from pumpsentry.plans import ingest as PI
+    from pumpsentry.plans import store as ST
+
+    stages = D.detection_stages(jobs._candles(spark, medium), SCREENED.with_(as_of=jobs.as_of(spark, medium)))
+    nodes = _split_model(stages.features, "max_volume")
+    model = build_model(nodes)
+    stored, responses = TB.read_stored_candles(spark, medium), TB.read_responses(spark, medium)
+    store = ST.AlertStore(spark, TB.read_stored_alerts(spark, medium), str(tmp_path / "alerts"))
+    got = PI.hourly_run(spark, stored, responses, model, store, str(tmp_path / "run")).toPandas()
+    con = _duck(medium, nodes)
+    con.execute(f"CREATE VIEW responses AS SELECT * FROM read_parquet('{medium}/responses.parquet')")
+    want = con.execute(R.HOURLY_RUN).df()
+    assert len(want) > 0
+    assert_same_rows(got, want)
+    # A rerun of the same run finds the same alerts and leaves one copy of them in the store.
+    again = PI.hourly_run(spark, stored, responses, model, store, str(tmp_path / "run")).toPandas()
+    assert_same_rows(again, want)
+    assert store.appended().count() == len(want)

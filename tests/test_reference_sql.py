@@ -58,6 +58,7 @@ SQL_BY_JOB = {
     "evaluate_model": R.EVALUATE_MODEL,
     "candle_upsert": R.CANDLE_UPSERT,
     "detection_funnel": R.DETECTION_FUNNEL,
+    "hourly_run": R.HOURLY_RUN,
     "detect_screened_float32": R.DETECT_SCREENED_FLOAT32,
     "candle_store": R.CANDLE_STORE,
     "ingest_responses": R.CANDLE_DECODE,
@@ -72,7 +73,7 @@ JOB_FUNCTIONS = {"series_stats_rows": "series_stats_rows_full"}
 # The odd tables hold a tree table with missing child ids, which scoring must reject.
 REJECTS_ODD_MODEL = {"score_series", "flagged_series", "new_alerts", "detect_full", "detect_screened",
                      "detect_lookback", "evaluate_model", "detection_funnel",
-                     "detect_screened_float32", "stream_detect"}
+                     "detect_screened_float32", "stream_detect", "hourly_run"}
 
 
 def _folders(root):
