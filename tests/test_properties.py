@@ -41,3 +41,14 @@ def test_features_do_not_depend_on_partitioning_or_order(spark, data_root):
     assert list(zip(a.exchange, a.symbol)) == list(zip(b.exchange, b.symbol))
     assert np.allclose(a[list(FEATURE_COLUMNS)].to_numpy(float), b[list(FEATURE_COLUMNS)].to_numpy(float),
                        rtol=1e-9, atol=1e-12, equal_nan=True)
+
+
+def test_feature_statistics_are_ordered(spark, data_root):
+    path = os.path.join(data_root, "sf0.01")
+    feats = _features(jobs._candles(spark, path), jobs.as_of(spark, path))
+    assert len(feats) > 0
+    for m in ("close", "open", "high", "low", "volume"):
+        lo, mean, hi, std = (feats[f"{s}_{m}"].to_numpy(float) for s in ("min", "mean", "max", "std"))
+        slack = 1e-12 * np.maximum(1.0, np.abs(mean))
+        assert (lo <= mean + slack).all() and (mean <= hi + slack).all(), m
+        assert (std >= 0).all(), m
