@@ -49,4 +49,5 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pipeline stage: the documents with their shard and slot."""
-    return shard_by_size(docs, SHARDS, record_size(F.col("text")), [F.col("doc_id"), F.col("text")])
+    # Range bounds are drawn from a sample of the keys, which comes to the driver: a hash stands in for the text.
+    return shard_by_size(docs, SHARDS, record_size(F.col("text")), [F.col("doc_id"), F.xxhash64("text")])
