@@ -98,7 +98,7 @@ def compress(ids: np.ndarray, min_count: int = MIN_COUNT, rounds: int = ROUNDS)
         kinds, kind, count = np.unique(pair[maybe], return_inverse=True, return_counts=True)
         rank = np.where(count >= min_count, count * len(kinds) + np.arange(len(kinds)), 0)
         weight = np.zeros(len(pair) + 2, np.int64)
-        weight[maybe + 1] = rank[kind]
+        weight[maybe + 1] = np.where(rank[kind] > 0, rank[kind] * 2 + maybe % 2, 0)  # in a run of one id, every second pair
         chosen = (weight[1:-1] > weight[:-2]) & (weight[1:-1] >= weight[2:])
         hit = chosen[maybe]
         at, kind = maybe[hit], kind[hit]

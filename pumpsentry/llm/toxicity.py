@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,12 @@ TRAINING_DOCUMENTS = 20_000
 # Words taken from the labelled sentences as examples, at most, per class.
 TOXIC_WORDS, CLEAN_WORDS = 2_000, 20_000
 LANDMARKS = 160
-# An insult turns up at least once for so many times that the most frequent one does.
-REPEATED = 50
+CLEAN_WEIGHT = 20
+# Rounds of adding the clean words that the model so far takes for toxic, and how many each adds.
+HARD_ROUNDS, HARD_WORDS = 2, 3_000
+# An insult turns up at least so often, which chance hardly does in toxic sentences only, and at least once for so many
+# times that the most frequent one does.
+LEAST, REPEATED = 5, 50
 
 # --- the kernel ------------------------------------------------------------------------------------------------------
 # A word's feature for four letters u is the sum of DECAY ** (span of u in the word) over all places where u occurs as
@@ -119,10 +124,11 @@ def fit(toxic: list[str], clean: list[str], counts: np.ndarray, landmarks: int =
         return ToxicityModel(np.zeros(LETTERS ** ORDER, np.float32), -1.0)
     project = (vectors[:, good] / np.sqrt(values[good])).astype(np.float32)
     x = np.c_[kernel(words, marks) @ project, np.ones(len(words), np.float32)]
+    # A clean word costs as much as a toxic one, up to a total of CLEAN_WEIGHT times the toxic words'.
     weight = np.log1p(counts).astype(np.float32)
-    for side in (y > 0, y < 0):
-        weight[side] /= weight[side].sum() or 1
-    scale, penalty = float((x * x).sum(1).max()), 1e-5
+    weight[y > 0] /= weight[y > 0].sum() or 1
+    weight[y < 0] *= min(CLEAN_WEIGHT, len(clean) / len(toxic)) / (weight[y < 0].sum() or 1)
+    scale, penalty = float(np.linalg.eigvalsh(x.T @ (x * weight[:, None]))[-1]), 1e-6
     w = v = np.zeros(x.shape[1], np.float32)
     for k in range(600):
         slack = np.maximum(0, 1 - y * (x @ v)) * weight
@@ -158,20 +164,40 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
     words = written(words, "labelled-words")
     toxic = words.where(F.col("toxic") >= 20 * F.col("clean"))
     most = toxic.agg(F.max("toxic")).first()[0] or 0
-    toxic = toxic.where(F.col("toxic") >= max(3, most / REPEATED))
+    toxic = toxic.where(F.col("toxic") >= max(LEAST, most / REPEATED))
     toxic = toxic.orderBy(F.desc("toxic"), "word").limit(TOXIC_WORDS).toPandas()
     # The most frequent clean words and, by a hash, a sample of the rare ones.
     rest = words.where(F.col("clean") > 0).withColumn("place", F.xxhash64("word"))
     often = rest.orderBy(F.desc("clean"), "word").limit(CLEAN_WORDS // 4)
-    clean = often.union(rest.orderBy("place").limit(CLEAN_WORDS * 3 // 4)).distinct().toPandas()
-    clean = clean[~clean.word.isin(toxic.word)].sort_values(["clean", "word"], ascending=[False, True])
-    return fit(toxic.word.tolist(), clean.word.tolist(), np.r_[toxic.toxic, clean.clean])
+    clean = often.union(rest.orderBy("place").limit(CLEAN_WORDS * 3 // 4)).select("word", "clean").distinct().toPandas()
+    insults, model = toxic.word.tolist(), None
+    for last in (False,) * HARD_ROUNDS + (True,):
+        clean = clean[~clean.word.isin(insults)].drop_duplicates("word")
+        model = fit(insults, clean.word.tolist(), np.r_[toxic.toxic, clean.clean])
+        if not last and insults:
+            # Of all clean words, those that look most toxic become examples, the first of them landmarks.
+            hard = _word_margins(rest, model).orderBy(F.desc("margin"), "word").limit(HARD_WORDS).select("word", "clean")
+            clean = pd.concat([hard.toPandas(), clean])
+    return model
+
+
+def _word_margins(words: DataFrame, model: ToxicityModel) -> DataFrame:
+    sent = words.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches):
+        for b in batches:
+            if b.num_rows:
+                margin = pa.array(sent.value.margins(b.column("word").to_pylist()), pa.float64())
+                yield pa.RecordBatch.from_arrays([*b.columns, margin], names=["word", "clean", "margin"])
+
+    return words.select("word", "clean").mapInArrow(run, "word string, clean long, margin double")
 
 
 # --- scoring ---------------------------------------------------------------------------------------------------------
 
-# Letters that stand alone, one after the other, are read as one word.
-_SPELLED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
+# Letters that stand alone, with a space or a sign between any two, are read as one word.
+_SPELLED = re.compile(r"(?<!\S)\w(?:[ .*_-]\w){2,}(?!\w)")
+_BETWEEN = str.maketrans("", "", " .*_-")
 _CACHED_WORDS = 300_000
 
 
@@ -186,7 +212,7 @@ def text_margins(texts: list[str | None], model: ToxicityModel, known: dict[str,
     for t in texts:
         t = (t or "").lower()
         bag = set(t.split())
-        bag.update(m[0].replace(" ", "") for m in _SPELLED.finditer(t))
+        bag.update(m[0].translate(_BETWEEN) for m in _SPELLED.finditer(t))
         bags.append(bag)
     if len(known) > _CACHED_WORDS:
         known.clear()
