@@ -6,9 +6,10 @@
 folder (see ``pumpsentry.session.store_dir``), in a namespace per job and
 input folder, and return what they wrote, read back.
 
-The detection clock ``as_of`` is read from the ``pumpsentry.as_of`` setting
-(``yyyy-MM-dd HH:mm:ss``, UTC) when present; otherwise it is the hour after
-the newest stored candle, i.e. the hourly run that follows the history.
+Jobs that depend on the time of the run take it as the argument ``now``, in
+UTC.  Without it, the clock is the ``pumpsentry.as_of`` setting
+(``yyyy-MM-dd HH:mm:ss``, UTC) when present, else the hour after the newest
+stored candle, i.e. the hourly run that follows the history.
 """
 
 from __future__ import annotations
@@ -63,16 +64,14 @@ def as_of(spark: SparkSession, tables_dir: str) -> _dt.datetime:
     text = spark.conf.get(AS_OF_CONF, None)
     if text:
         return _dt.datetime.fromisoformat(text).replace(tzinfo=_dt.timezone.utc)
-    newest = TB.read_stored_candles(spark, tables_dir).agg(F.max("timestamp")).first()[0]
+    newest = TB.read_stored_candles(spark, tables_dir).agg(F.unix_seconds(F.max("timestamp"))).first()[0]
     if newest is None:
         return _dt.datetime.now(_dt.timezone.utc)
-    if newest.tzinfo is None:
-        newest = newest.replace(tzinfo=_dt.timezone.utc)
-    return newest.replace(minute=0, second=0, microsecond=0) + _dt.timedelta(hours=1)
+    return _dt.datetime.fromtimestamp(newest // 3600 * 3600 + 3600, _dt.timezone.utc)
 
 
-def _cfg(spark, tables_dir, base: DetectorConfig, **kw) -> DetectorConfig:
-    return base.with_(as_of=as_of(spark, tables_dir), **kw)
+def _cfg(spark, tables_dir, base: DetectorConfig, now: _dt.datetime | None, **kw) -> DetectorConfig:
+    return base.with_(as_of=now or as_of(spark, tables_dir), **kw)
 
 
 def _model(spark, tables_dir):
@@ -88,8 +87,8 @@ def _scratch(spark, job, tables_dir, name):
     return os.path.join(_namespace(spark, job, tables_dir), "scratch", f"{name}-{uuid.uuid4().hex[:10]}")
 
 
-def _stages(spark, tables_dir, base: DetectorConfig, **kw) -> D.Stages:
-    return D.detection_stages(_candles(spark, tables_dir), _cfg(spark, tables_dir, base, **kw))
+def _stages(spark, tables_dir, cfg: DetectorConfig) -> D.Stages:
+    return D.detection_stages(_candles(spark, tables_dir), cfg)
 
 
 # ---------------------------------------------------------------- candles
@@ -128,9 +127,9 @@ def candidate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.candidate_history(c, S.screen(c))
 
 
-def lookback_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lookback_candidates(spark: SparkSession, tables_dir: str, now: _dt.datetime | None = None) -> DataFrame:
     """The pump screen over the past week only."""
-    c = within_lookback(_candles(spark, tables_dir), as_of(spark, tables_dir), LOOKBACK_HOURS)
+    c = within_lookback(_candles(spark, tables_dir), now or as_of(spark, tables_dir), LOOKBACK_HOURS)
     return S.screen(c)
 
 
@@ -195,8 +194,8 @@ def features_screened_float32(spark: SparkSession, tables_dir: str) -> DataFrame
     return _stages(spark, tables_dir, SCREENED_FLOAT32).features
 
 
-def features_lookback(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stages(spark, tables_dir, FULL, lookback_hours=LOOKBACK_HOURS).features
+def features_lookback(spark: SparkSession, tables_dir: str, now: _dt.datetime | None = None) -> DataFrame:
+    return _stages(spark, tables_dir, _cfg(spark, tables_dir, FULL, now, lookback_hours=LOOKBACK_HOURS)).features
 
 
 # ---------------------------------------------------------------- scoring and alerts
@@ -210,9 +209,9 @@ def flagged_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flagged(score_series(spark, tables_dir))
 
 
-def new_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def new_alerts(spark: SparkSession, tables_dir: str, now: _dt.datetime | None = None) -> DataFrame:
     """Flagged symbols never alerted before (no write)."""
-    cfg = _cfg(spark, tables_dir, FULL)
+    cfg = _cfg(spark, tables_dir, FULL, now)
     prior = TB.read_stored_alerts(spark, tables_dir)
     return A.new_alerts(flagged_series(spark, tables_dir), prior, cfg.as_of, cfg.exchanges)
 
@@ -224,33 +223,33 @@ def _detect_and_publish(spark, tables_dir, job: str, cfg: DetectorConfig) -> Dat
     return store.publish(fresh, cfg.as_of, _scratch(spark, job, tables_dir, "new-alerts"))
 
 
-def detect_screened(spark: SparkSession, tables_dir: str) -> DataFrame:
+def detect_screened(spark: SparkSession, tables_dir: str, now: _dt.datetime | None = None) -> DataFrame:
     """Hourly detector: screen, clean, featurize, score, append new alerts."""
-    return _detect_and_publish(spark, tables_dir, "detect_screened", _cfg(spark, tables_dir, SCREENED))
+    return _detect_and_publish(spark, tables_dir, "detect_screened", _cfg(spark, tables_dir, SCREENED, now))
 
 
-def detect_screened_float32(spark: SparkSession, tables_dir: str) -> DataFrame:
+def detect_screened_float32(spark: SparkSession, tables_dir: str, now: _dt.datetime | None = None) -> DataFrame:
     return _detect_and_publish(spark, tables_dir, "detect_screened_float32",
-                               _cfg(spark, tables_dir, SCREENED_FLOAT32))
+                               _cfg(spark, tables_dir, SCREENED_FLOAT32, now))
 
 
-def detect_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+def detect_full(spark: SparkSession, tables_dir: str, now: _dt.datetime | None = None) -> DataFrame:
     """Unscreened detector on both exchanges, mexc preferred, appending new alerts."""
-    return _detect_and_publish(spark, tables_dir, "detect_full", _cfg(spark, tables_dir, FULL))
+    return _detect_and_publish(spark, tables_dir, "detect_full", _cfg(spark, tables_dir, FULL, now))
 
 
-def detect_lookback(spark: SparkSession, tables_dir: str) -> DataFrame:
+def detect_lookback(spark: SparkSession, tables_dir: str, now: _dt.datetime | None = None) -> DataFrame:
     """Unscreened detector over the past week only, appending new alerts."""
     return _detect_and_publish(spark, tables_dir, "detect_lookback",
-                               _cfg(spark, tables_dir, FULL, lookback_hours=LOOKBACK_HOURS))
+                               _cfg(spark, tables_dir, FULL, now, lookback_hours=LOOKBACK_HOURS))
 
 
-def detection_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+def detection_funnel(spark: SparkSession, tables_dir: str, now: _dt.datetime | None = None) -> DataFrame:
     """Row counts per stage of both profiles."""
     model = _model(spark, tables_dir)
     prior = TB.read_stored_alerts(spark, tables_dir)
     c = _candles(spark, tables_dir)
-    a = as_of(spark, tables_dir)
+    a = now or as_of(spark, tables_dir)
     scr = D.funnel(D.detection_stages(c, SCREENED.with_(as_of=a)), model, prior)
     full = D.funnel(D.detection_stages(c, FULL.with_(as_of=a)), model, prior)
     return scr.unionByName(full)
@@ -294,9 +293,10 @@ def replay_window(spark: SparkSession, tables_dir: str) -> tuple[_dt.datetime, _
     return start, end
 
 
-def backtest_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the unscreened detector every hour of the window: when would each symbol first alert?"""
-    start, end = replay_window(spark, tables_dir)
+def backtest_alerts(spark: SparkSession, tables_dir: str,
+                    window: tuple[_dt.datetime, _dt.datetime] | None = None) -> DataFrame:
+    """Replay the unscreened detector every hour of the window (UTC): when would each symbol first alert?"""
+    start, end = window or replay_window(spark, tables_dir)
     return BT.backtest_alerts(_candles(spark, tables_dir), _model(spark, tables_dir), start, end, FULL)
 
 
@@ -422,10 +422,20 @@ def hourly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
                          _model(spark, tables_dir), store, os.path.join(root, "ingest"))
 
 
+def alert_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert table after every later hourly run, each on the candles and alerts that the runs before it appended."""
+    ensure_utc(spark)
+    root = _namespace(spark, "alert_store", tables_dir)
+    store = ST.AlertStore(spark, TB.read_stored_alerts(spark, tables_dir), os.path.join(root, "alerts"))
+    responses = spark.read.schema(schemas.RESPONSES).parquet(f"{tables_dir}/later_responses.parquet")
+    model = load_model(spark.read.parquet(f"{tables_dir}/pump_trees.parquet"))
+    return PI.hourly_runs(spark, TB.read_stored_candles(spark, tables_dir), responses, model, store, os.path.join(root, "ingest"))
+
+
 # ---------------------------------------------------------------- streaming
 
 def _stream(spark, tables_dir, name, schema):
-    return SJ_runner.stream_source(spark, tables_dir, schema, file_glob=f"{name}.parquet")
+    return SJ_runner.table_stream(spark, tables_dir, name, schema)
 
 
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -467,3 +477,11 @@ def stream_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = _namespace(spark, "stream_detect", tables_dir)
     return SJ.stream_detect(spark, _stream(spark, tables_dir, "candles", schemas.STORED_CANDLES), root,
                             _model(spark, tables_dir))
+
+
+def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per symbol, ever, from the stream of classifier positives."""
+    ensure_utc(spark)
+    root = _namespace(spark, "stream_alerts", tables_dir)
+    return SJ.stream_alerts(spark, _stream(spark, tables_dir, "positives", schemas.POSITIVES),
+                            TB.read_stored_alerts(spark, tables_dir), root)

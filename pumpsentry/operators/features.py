@@ -37,9 +37,3 @@ def series_stats_rows(clean: DataFrame) -> DataFrame:
     stats = clean.groupBy(*SERIES_KEY).agg(*[e.alias(n) for n, e in _stat_columns()])
     return clean.select("doc_id", *SERIES_KEY).join(stats, list(SERIES_KEY), "inner") \
         .select("doc_id", *SERIES_KEY, *FEATURE_COLUMNS)
-
-
-def order_features(features: DataFrame) -> DataFrame:
-    """Display order, by exchange then symbol."""
-    return features.orderBy(*SERIES_KEY)
-

@@ -16,6 +16,8 @@ from pumpsentry.functions.columns import nan_to_null
 
 REQUEST_KEY = ("run_id", "exchange", "symbol")
 HOUR_MS = 3600 * 1000
+# Epoch ms of the first and last moment that a timestamp can show as text.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def quote_markets(markets: DataFrame, quote_suffix: str = DEFAULT_QUOTE_SUFFIX) -> DataFrame:
@@ -75,8 +77,14 @@ def accepted_elements(responses: DataFrame, accepted: DataFrame) -> DataFrame:
                          F.posexplode("ohlcv").alias("pos", "elem"))
 
 
+def _time_ms():
+    """The element's time in epoch ms; null if it is missing, NaN or outside the years 1 to 9999."""
+    ms = F.get(F.col("elem"), 0).try_cast("long")
+    return F.when(ms.between(FIRST_MS, LAST_MS), ms)
+
+
 def _well_formed():
-    return (F.size("elem") == 6) & F.get(F.col("elem"), 0).isNotNull()
+    return (F.size("elem") == 6) & _time_ms().isNotNull()
 
 
 def decode_elements(elements: DataFrame) -> DataFrame:
@@ -86,15 +94,15 @@ def decode_elements(elements: DataFrame) -> DataFrame:
                 for i, m in enumerate(("open", "high", "low", "close", "volume"), start=1)]
     return (elements.where(_well_formed())
             .select("request_id", F.col("pos").cast("int").alias("pos"), "run_id", "exchange", "symbol",
-                    F.timestamp_millis(F.get(e, 0).cast("long")).alias("ts"), *measures))
+                    F.timestamp_millis(_time_ms()).alias("ts"), *measures))
 
 
-def reject_elements(elements: DataFrame) -> DataFrame:
-    """Arrays that are not six entries long, or have no time."""
+def reject_elements(elements: DataFrame, *keep: str) -> DataFrame:
+    """Arrays that are not six entries long, or have no usable time."""
     n = F.coalesce(F.size("elem"), F.lit(-1))
     return (elements.where(~_well_formed() | F.col("elem").isNull())
             .select("request_id", F.col("pos").cast("int").alias("pos"), n.cast("int").alias("n_elements"),
-                    F.when(n != 6, F.lit("length")).otherwise(F.lit("no_time")).alias("reason")))
+                    F.when(n != 6, F.lit("length")).otherwise(F.lit("no_time")).alias("reason"), *keep))
 
 
 def fetch_plan(responses: DataFrame) -> DataFrame:
@@ -138,7 +146,7 @@ def ingest_completeness(responses: DataFrame, outcomes: DataFrame, elements: Dat
 def backfill_targets(quote: DataFrame, markets: DataFrame, stored: DataFrame, n_candles: int = 480) -> DataFrame:
     """Listed USDT markets with no stored candles, and the backfill request for each."""
     latest = markets.groupBy("exchange").agg(F.max("loaded_at").alias("_latest"))
-    have = stored.select("exchange", F.col("coinName").alias("symbol"))
+    have = stored.select("exchange", F.col("coinName").alias("symbol")).distinct()
     since = F.unix_millis(F.date_trunc("hour", F.col("_latest"))) - F.lit(int(n_candles) * HOUR_MS)
     return (quote.select("exchange", "symbol")
             .join(have, ["exchange", "symbol"], "left_anti")

@@ -7,10 +7,9 @@ left_id, right_id, missing_id, leaf``.  At an inner node the row goes to
 ends the walk.  The margin is the sum of the leaves reached, and a series is
 flagged when the margin is above 0.
 
-A validated model of bounded size is compiled to one nested ``CASE WHEN``
-column per tree, so scoring stays inside whole-stage code generation.  Models
-above ``MAX_COMPILED_NODES`` are scored by a vectorized walk in
-``mapInPandas``, with the node arrays shipped once per task.
+A validated model is flattened into node arrays, shipped once per task, and all
+rows of a batch walk down each tree together.  Only one row per series crosses
+to Python.
 """
 
 from __future__ import annotations
@@ -24,11 +23,6 @@ from pyspark.sql import types as T
 
 from pumpsentry.sources.schemas import FEATURE_COLUMNS, SERIES_KEY
 
-# Largest model compiled into column expressions; bigger ones use mapInPandas.
-MAX_COMPILED_NODES = 4000
-# Largest model accepted at all (it is collected to the driver once).
-MAX_MODEL_NODES = 2_000_000
-
 
 class ModelError(ValueError):
     """The tree table is not a valid model."""
@@ -56,13 +50,13 @@ class TreeModel:
         return sum(len(t) for t in self.trees.values())
 
 
-def load_model(trees: DataFrame, feature_columns=FEATURE_COLUMNS) -> TreeModel:
-    """Collect (after a size check) and validate a tree table."""
+def load_model(trees: DataFrame, feature_columns=FEATURE_COLUMNS, max_nodes: int = 2_000_000) -> TreeModel:
+    """Collect and validate a tree table; a table of more than ``max_nodes`` nodes is refused, not cut."""
     distinct = trees.select("tree_id", "node_id", "feature", "threshold", "left_id", "right_id",
                             "missing_id", "leaf").dropDuplicates(["tree_id", "node_id"])
     n = distinct.count()
-    if n > MAX_MODEL_NODES:
-        raise ModelError(f"model has {n} nodes, above the limit of {MAX_MODEL_NODES}")
+    if n > max_nodes:
+        raise ModelError(f"model has {n} nodes, above the limit of {max_nodes}")
     nodes = [Node(*r) for r in distinct.collect()]
     return build_model(nodes, feature_columns)
 
@@ -115,25 +109,6 @@ def _check_acyclic(tid, tree):
                     stack.append((child, False))
 
 
-def _tree_column(tree: dict, nid: int):
-    nd = tree[nid]
-    if nd.feature is None:
-        return F.lit(float(nd.leaf))
-    x = F.col(nd.feature)
-    return (F.when(x.isNull(), _tree_column(tree, nd.missing_id))
-            .when(x < F.lit(float(nd.threshold)), _tree_column(tree, nd.left_id))
-            .otherwise(_tree_column(tree, nd.right_id)))
-
-
-def margin_column(model: TreeModel):
-    """Sum of the trees' leaves, added in tree_id order."""
-    total = None
-    for tree in model.trees.values():
-        t = _tree_column(tree, 0)
-        total = t if total is None else total + t
-    return total if total is not None else F.lit(0.0)
-
-
 def _score_pandas(model: TreeModel, key_cols, out_schema):
     # Flatten the model into arrays indexed by a global node number.
     index = {}
@@ -187,13 +162,9 @@ def _score_pandas(model: TreeModel, key_cols, out_schema):
     return run
 
 
-def score(features: DataFrame, model: TreeModel, force_pandas: bool = False, keep=()) -> DataFrame:
+def score(features: DataFrame, model: TreeModel, keep=()) -> DataFrame:
     """``exchange, symbol, <keep...>, margin, pumped`` for every feature row."""
     key_cols = [*SERIES_KEY, *keep]
-    if model.n_nodes <= MAX_COMPILED_NODES and not force_pandas:
-        m = margin_column(model)
-        return features.select(*key_cols, m.alias("margin")) \
-            .withColumn("pumped", F.when(F.col("margin") > 0, F.lit(1)).otherwise(F.lit(0)))
     out_schema = T.StructType([features.schema[c] for c in key_cols]
                               + [T.StructField("margin", T.DoubleType()),
                                  T.StructField("pumped", T.IntegerType())])

@@ -13,15 +13,16 @@ PEAK_COLUMNS = ("symbol", "exchange", "ts", "doc_id", *MEASURES)
 def peak_candle(candles: DataFrame) -> DataFrame:
     """Per symbol (all exchanges together) the candle with the greatest volume.
 
-    Ties go to the smallest ``(ts, doc_id)``; null volumes are ignored.  This
-    is a ``min_by`` aggregate, so every partition keeps only its own best row
-    per symbol before the shuffle: a symbol with a huge number of candles
-    costs one row per map task, not a sort of all its rows.
+    Ties go to the smallest ``(ts, doc_id)``; null volumes are ignored.  The
+    greatest volume of each symbol comes from a hash aggregate over one number.
+    Only the few candles that reach it are compared in full.
     """
     # 0.0 - volume turns -0.0 into 0.0, so signed zeros tie as equal.
     order = F.struct((F.lit(0.0) - F.col("volume")).alias("nv"), F.col("ts"), F.col("doc_id"))
     row = F.struct(*[F.col(c) for c in PEAK_COLUMNS if c != "symbol"])
-    return (candles.where(F.col("volume").isNotNull())
+    traded = candles.where(F.col("volume").isNotNull())
+    top = traded.groupBy(F.col("symbol").alias("_symbol")).agg(F.max("volume").alias("_top"))
+    return (traded.join(top, (F.col("symbol") == F.col("_symbol")) & (F.col("volume") == F.col("_top")))
             .groupBy("symbol").agg(F.min_by(row, order).alias("_p"))
             .select("symbol", *[F.col(f"_p.{c}").alias(c) for c in PEAK_COLUMNS if c != "symbol"]))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,28 +63,38 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, root: str) -> In
     ``candles`` store (per exchange, date and run).
     """
     outcomes = I.request_outcomes(responses)
-    accepted = I.accepted_responses(outcomes)
-    elements_path = os.path.join(root, "elements")
+    runs = responses.select("run_id").distinct()
     # Fix the exploded arrays once; decode, rejects and the store all read this.
-    ST.write_partitioned(I.accepted_elements(responses, accepted).select(*[f.name for f in ELEMENTS.fields]),
-                         elements_path, ["run_id"])
-    elements = ST.read_table(spark, elements_path, ELEMENTS)
-    decoded = I.decode_elements(elements)
-    rejects = I.reject_elements(elements).join(
-        elements.select("request_id", "pos", "run_id"), ["request_id", "pos"], "inner")
-    ST.write_partitioned(decoded.select(*DECODED.names), os.path.join(root, "decoded"), ["run_id"])
-    ST.write_partitioned(rejects.select(*REJECTS.names), os.path.join(root, "rejects"), ["run_id"])
-    ST.write_partitioned(I.missing_markets(outcomes).select(*MISSING.names), os.path.join(root, "missing"),
-                         ["run_id"])
-    decoded_back = ST.read_table(spark, os.path.join(root, "decoded"), DECODED)
-    if not decoded_back.isEmpty():
-        batch = F.concat(F.lit("run-"), F.col("run_id").cast("string")).alias("batch")
-        frame = decoded_back.select("ts", "exchange", "symbol", *MEASURES, F.to_date("ts").alias("date"), batch)
-        ST.write_partitioned(frame, os.path.join(root, "candles"), ["exchange", "date", "batch"])
-    cols = ["request_id", "pos", "run_id", "exchange", "symbol", "ts", *MEASURES]
-    return IngestOutput(decoded=decoded_back.select(*cols),
-                        rejects=ST.read_table(spark, os.path.join(root, "rejects"), REJECTS),
-                        missing=ST.read_table(spark, os.path.join(root, "missing"), MISSING))
+    elements = _hold(spark, I.accepted_elements(responses, I.accepted_responses(outcomes)), runs, root, "elements", ELEMENTS)
+    store_elements(spark, elements.join(runs, "run_id", "left_semi"), runs, root)
+    decoded, rejects = stored_elements(spark, root)
+    return IngestOutput(decoded=decoded, rejects=rejects,
+                        missing=_hold(spark, I.missing_markets(outcomes), runs, root, "missing", MISSING))
+
+
+def _hold(spark: SparkSession, df: DataFrame, runs: DataFrame, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """Write what ``runs`` now give in place of what they gave before, and read the whole table back."""
+    ST.replace_partitions(df.select(*schema.names), os.path.join(root, name), ["run_id"], runs)
+    return _held(spark, root, name, schema)
+
+
+def _held(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    return ST.present(ST.read_table(spark, os.path.join(root, name), schema), ["run_id"])
+
+
+def store_elements(spark: SparkSession, elements: DataFrame, runs: DataFrame, root: str) -> None:
+    """Write the candles and rejects of accepted arrays as the whole content of ``runs`` in the tables under ``root``."""
+    decoded = _hold(spark, I.decode_elements(elements), runs, root, "decoded", DECODED)
+    _hold(spark, I.reject_elements(elements, "run_id"), runs, root, "rejects", REJECTS)
+    batch = F.concat(F.lit("run-"), F.col("run_id").cast("string")).alias("batch")
+    ST.replace_batches(spark, decoded.join(runs, "run_id", "left_semi").select("*", batch), os.path.join(root, "candles"),
+                       runs.select(batch))
+
+
+def stored_elements(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """(decoded candles, rejects) of all runs under ``root``."""
+    return (_held(spark, root, "decoded", DECODED).select(*schemas.DECODED_CANDLES.names),
+            _held(spark, root, "rejects", REJECTS).select(*schemas.REJECTS.names))
 
 
 def stored_for_store(stored: DataFrame) -> DataFrame:
@@ -95,9 +106,9 @@ def stored_for_store(stored: DataFrame) -> DataFrame:
 def load_into_store(stored: DataFrame, path: str, batch: str) -> None:
     """Load existing candle documents into the store as one named batch (idempotent)."""
     frame = stored_for_store(stored)
-    ST.write_partitioned(frame.select("ts", "exchange", "symbol", *MEASURES,
-                                      F.to_date("ts").alias("date"), F.lit(batch).alias("batch")),
-                         path, ["exchange", "date", "batch"])
+    frame = frame.withColumn("batch", F.lit(batch))
+    spark = stored.sparkSession
+    ST.replace_batches(spark, frame, path, spark.range(1).select(F.lit(batch).alias("batch")))
 
 
 def upsert_candles(stored: DataFrame, fetched: DataFrame) -> DataFrame:
@@ -122,12 +133,6 @@ def upsert_candles(stored: DataFrame, fetched: DataFrame) -> DataFrame:
                     F.col("_b.source").alias("source")))
 
 
-def merged_as_stored(merged: DataFrame) -> DataFrame:
-    """A merged table in stored-document form, so it can be merged again."""
-    return merged.select(F.concat_ws("|", "exchange", "symbol", F.col("ts").cast("string")).alias("_id"),
-                         F.col("ts").alias("timestamp"), "exchange", F.col("symbol").alias("coinName"), *MEASURES)
-
-
 def latest_hourly_run(responses: DataFrame) -> int | None:
     """The newest run that fetched single candles (an hourly run)."""
     return responses.where(F.col("n_candles") == 1).agg(F.max("run_id")).first()[0]
@@ -145,23 +150,32 @@ def run_candles_as_history(decoded: DataFrame) -> DataFrame:
 
 
 def hourly_run(spark: SparkSession, stored: DataFrame, responses: DataFrame, model: TreeModel,
-               alerts: ST.AlertStore, root: str, cfg: DetectorConfig = SCREENED) -> DataFrame:
-    """Ingest the latest hourly fetch run, then run screened detection over the whole history.
+               alerts: ST.AlertStore, root: str, cfg: DetectorConfig = SCREENED, run: int | None = None) -> DataFrame:
+    """Ingest one hourly fetch run, then run screened detection over the whole history.
 
-    Returns the new alerts (also appended to the alert store).  The run's
-    candles are appended to the store under the run's own batch, so a rerun
-    replaces them; the alert append is owned by the run hour.
+    ``run`` is the latest hourly run unless given.  The history is ``stored`` plus the candles of this run and of all
+    earlier runs ingested under ``root``.  Returns the new alerts (also appended to the alert store).  The run's
+    candles are appended to the store under the run's own batch, so a rerun replaces them; so are its alerts.
     """
-    run = latest_hourly_run(responses)
+    run = latest_hourly_run(responses) if run is None else run
     if run is None:
         return spark.createDataFrame([], "detected_at timestamp, exchange string, symbol string")
     as_of = _dt.datetime.fromtimestamp(int(run), tz=_dt.timezone.utc)
-    run_responses = responses.where(F.col("run_id") == F.lit(run))
-    out = ingest_responses(spark, run_responses, root)
-    fresh = normalize_candles(stored)
-    new_rows = run_candles_as_history(out.decoded)
+    out = ingest_responses(spark, responses.where(F.col("run_id") == F.lit(run)), root)
+    new_rows = run_candles_as_history(out.decoded.where(F.col("run_id") <= F.lit(run)))
     new_rows = new_rows.where(F.col("exchange").isin(*cfg.exchanges) & F.col("symbol").endswith(cfg.quote_suffix))
-    history = fresh.unionByName(new_rows)
-    cfg = cfg.with_(as_of=as_of)
-    found = D.detect(history, model, alerts.prior(as_of), cfg)
-    return alerts.publish(found, as_of, os.path.join(root, "scratch", f"alerts-{run}"))
+    history = normalize_candles(stored).unionByName(new_rows)
+    found = D.detect(history, model, alerts.prior(as_of), cfg.with_(as_of=as_of))
+    return alerts.publish(found, as_of, os.path.join(root, "scratch", f"alerts-{run}-{uuid.uuid4().hex[:8]}"))
+
+
+def hourly_runs(spark: SparkSession, stored: DataFrame, responses: DataFrame, model: TreeModel,
+                alerts: ST.AlertStore, root: str, cfg: DetectorConfig = SCREENED) -> DataFrame:
+    """Process every fetch run of ``responses`` in order of time; returns the whole alert table.
+
+    Each run sees the candles and alerts that the runs before it appended.  The loop has one step per run, that is per
+    hour of operation.
+    """
+    for (run,) in responses.select("run_id").distinct().orderBy("run_id").collect():
+        hourly_run(spark, stored, responses, model, alerts, root, cfg, run)
+    return alerts.whole()

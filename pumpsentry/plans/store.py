@@ -21,10 +21,6 @@ from pumpsentry.sources import schemas
 RUN_COL = "run_key"
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -32,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols, fmt: str = "parquet") -> None:
     """Replace exactly the partitions present in ``df`` (dynamic partition overwrite).
 
@@ -44,6 +46,23 @@ def write_partitioned(df: DataFrame, path: str, partition_cols, fmt: str = "parq
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 
+def replace_partitions(df: DataFrame, path: str, partition_cols, scope: DataFrame) -> None:
+    """Replace every partition named in ``scope``, also those for which ``df`` has no rows any more.
+
+    A dynamic overwrite leaves a partition alone when it gets no rows, so each partition in ``scope`` gets one row
+    that is null but for the partition columns.  ``present`` drops these rows when the table is read.
+    """
+    cols = list(partition_cols)
+    marks = scope.select(*cols).distinct().select(
+        *[F.col(f.name) if f.name in cols else F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields])
+    write_partitioned(df.unionByName(marks), path, cols)
+
+
+def present(df: DataFrame, partition_cols) -> DataFrame:
+    """Rows of a partitioned table without those that only mark a partition as empty."""
+    return df.dropna("all", subset=[c for c in df.columns if c not in partition_cols])
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a written table with its declared schema; a table never written reads as empty."""
     if not exists(spark, path):
@@ -61,10 +80,10 @@ class AlertStore:
     """An alert table made of a read-only base export plus appended run partitions.
 
     ``base`` is the stored form (``_id, timestamp, exchange, coinName``).
-    Appended rows live under ``path`` partitioned by ``run_key`` (the run
-    hour as text).  ``prior(run)`` is every alert except those written by
-    ``run`` itself, so re-running a run sees the same history and rewrites
-    the same partition.
+    Appended rows live under ``path`` partitioned by ``run_key`` (the run's
+    start in epoch seconds).  ``prior(run)`` is every alert written before
+    ``run``, so re-running a run sees the same alerts and rewrites the same
+    partition.
     """
 
     def __init__(self, spark: SparkSession, base: DataFrame | None, path: str):
@@ -74,23 +93,32 @@ class AlertStore:
 
     @staticmethod
     def run_key(as_of: _dt.datetime) -> str:
-        return as_of.replace(minute=0, second=0, microsecond=0).strftime("%Y%m%dT%H")
+        return str(int(as_of.timestamp()))
 
     def appended(self) -> DataFrame | None:
         if not exists(self.spark, self.path):
             return None
         schema = T.StructType(list(schemas.ALERTS.fields) + [T.StructField(RUN_COL, T.StringType())])
-        return self.spark.read.schema(schema).parquet(self.path)
+        return present(self.spark.read.schema(schema).parquet(self.path), [RUN_COL])
+
+    def whole(self) -> DataFrame:
+        """The alert table: ``run_id`` (null for the base), ``detected_at, exchange, symbol``."""
+        base = self.base.select(F.lit(None).cast("long").alias("run_id"), F.col("timestamp").alias("detected_at"), "exchange",
+                                F.col("coinName").alias("symbol"))
+        more = self.appended()
+        if more is None:
+            return base
+        return base.unionByName(more.select(F.col(RUN_COL).cast("long").alias("run_id"), "detected_at", "exchange", "symbol"))
 
     def prior(self, as_of: _dt.datetime | None = None) -> DataFrame:
-        """Alerts in stored form (``coinName`` etc.), excluding the given run's own rows."""
+        """Alerts in stored form (``coinName`` etc.), up to the given run."""
         parts = []
         if self.base is not None:
             parts.append(self.base.select("_id", "timestamp", "exchange", "coinName"))
         app = self.appended()
         if app is not None:
             if as_of is not None:
-                app = app.where(F.col(RUN_COL) != F.lit(self.run_key(as_of)))
+                app = app.where(F.col(RUN_COL).cast("long") < int(self.run_key(as_of)))
             parts.append(app.select(F.concat(F.lit("run-"), F.col(RUN_COL), F.lit("-"), F.col("symbol")).alias("_id"),
                                     F.col("detected_at").alias("timestamp"), "exchange",
                                     F.col("symbol").alias("coinName")))
@@ -104,33 +132,38 @@ class AlertStore:
     def publish(self, alerts: DataFrame, as_of: _dt.datetime, staging: str) -> DataFrame:
         """Fix the run's new alerts in ``staging``, append them if there are any, return them."""
         fixed = materialize(self.spark, alerts.select("detected_at", "exchange", "symbol"), staging)
+        run = fixed.withColumn(RUN_COL, F.lit(self.run_key(as_of)))
+        before = self.appended()
         if not fixed.isEmpty():
-            write_partitioned(fixed.withColumn(RUN_COL, F.lit(self.run_key(as_of))), self.path, [RUN_COL])
+            write_partitioned(run, self.path, [RUN_COL])
+        elif before is not None and not before.where(F.col(RUN_COL) == self.run_key(as_of)).isEmpty():
+            # An earlier pass over this run had alerts that its data no longer give.
+            replace_partitions(run, self.path, [RUN_COL], self.spark.range(1).select(F.lit(self.run_key(as_of)).alias(RUN_COL)))
         return fixed
 
 
-def candle_store_frame(candles: DataFrame) -> DataFrame:
-    """Candles in store layout: ``ts, exchange, symbol, measures, date`` (date of ts, UTC)."""
-    return candles.select("ts", "exchange", "symbol", *schemas.MEASURES, F.to_date("ts").alias("date"))
+STORE_PARTITIONS = ["exchange", "date", "batch"]
 
 
-def append_candles(candles: DataFrame, path: str, batch_key: str) -> bool:
-    """Append a batch of candles, partitioned by exchange, candle date and batch.
+def replace_batches(spark: SparkSession, candles: DataFrame, path: str, batches: DataFrame) -> None:
+    """Store ``candles`` (``ts, exchange, symbol``, measures, ``batch``) as the whole content of ``batches``.
 
-    The batch partition makes the append idempotent: writing the same batch
-    again replaces its own files only.  Returns False (and writes nothing)
-    for an empty batch.
+    The store is partitioned by exchange, candle date and batch.  Partitions that an earlier pass filled for one of
+    the batches, and that now get no candles, become empty.
     """
-    if candles.isEmpty():
-        return False
-    frame = candle_store_frame(candles).withColumn("batch", F.lit(str(batch_key)))
-    write_partitioned(frame, path, ["exchange", "date", "batch"])
-    return True
+    frame = candles.select("ts", "exchange", "symbol", *schemas.MEASURES, F.to_date("ts").alias("date"), "batch")
+    if exists(spark, path):
+        held = read_candle_store(spark, path).select(*STORE_PARTITIONS).distinct()
+        held = materialize(spark, held.join(batches.select("batch").distinct(), "batch", "left_semi"),
+                           f"{path}-partitions-{uuid.uuid4().hex[:8]}")
+        replace_partitions(frame, path, STORE_PARTITIONS, held)
+    elif not frame.isEmpty():
+        write_partitioned(frame, path, STORE_PARTITIONS)
 
 
 def read_candle_store(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([f for f in schemas.CANDLE_STORE.fields] + [T.StructField("batch", T.StringType())])
-    return spark.read.schema(schema).parquet(path)
+    return present(spark.read.schema(schema).parquet(path), STORE_PARTITIONS)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:

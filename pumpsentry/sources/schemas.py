@@ -120,3 +120,10 @@ FEATURES = T.StructType([
     T.StructField("symbol", _S),
     *[T.StructField(c, _D) for c in FEATURE_COLUMNS],
 ])
+
+POSITIVES = T.StructType([
+    T.StructField("positive_id", T.LongType()),
+    T.StructField("run_at", T.TimestampType()),
+    T.StructField("exchange", T.StringType()),
+    T.StructField("coinName", T.StringType()),
+])

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pumpsentry.config import FULL, DetectorConfig
+from pumpsentry.config import DEFAULT_EXCHANGES, FULL, DetectorConfig
 from pumpsentry.operators import ingest as I
 from pumpsentry.operators import screen as S
 from pumpsentry.operators.normalize import normalize_candles
 from pumpsentry.operators.scoring import TreeModel, flagged, score
 from pumpsentry.plans import detect as D
-from pumpsentry.plans import store as ST
+from pumpsentry.plans import ingest as PI
 from pumpsentry.sources import schemas
 from pumpsentry.sources.schemas import MEASURES, SERIES_KEY
 from pumpsentry.streaming.runner import BatchTable, KeyedState, run_until_caught_up
@@ -31,8 +31,8 @@ _ATTEMPTS = T.StructType([
     T.StructField("attempt", T.IntegerType()), T.StructField("ok", T.BooleanType()),
     T.StructField("n_rows", T.IntegerType()), T.StructField("error", T.StringType()),
 ])
-_DECODED = schemas.DECODED_CANDLES
-_REJECTS = schemas.REJECTS
+_ALERTS = T.StructType([T.StructField("detected_at", T.TimestampType()), T.StructField("exchange", T.StringType()),
+                        T.StructField("symbol", T.StringType())])
 
 
 # ---------------------------------------------------------------- ingest
@@ -40,37 +40,29 @@ _REJECTS = schemas.REJECTS
 def stream_ingest(spark: SparkSession, source: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Decode landed responses as they arrive; returns (decoded candles, rejects).
 
-    Per batch: copies already seen (same ``request_id`` in an earlier batch)
-    are skipped, acceptable attempts are exploded, and candles and rejects
-    are written to the batch's partition.  Reading back keeps each request's
-    smallest acceptable attempt, which is exact even if a later batch lands
-    an earlier acceptable attempt.
+    The arrays of acceptable attempts are kept by batch.  After each batch,
+    the runs it touched are decided anew from all attempts so far, and their
+    candles and rejects replace what the runs had in the tables before.  So
+    the tables hold each request's accepted attempt only, also when an earlier
+    attempt lands late.
     """
     attempts = BatchTable(spark, os.path.join(root, "attempts"), _ATTEMPTS)
-    decoded = BatchTable(spark, os.path.join(root, "decoded"), _DECODED)
-    rejects = BatchTable(spark, os.path.join(root, "rejects"), _REJECTS)
-    store_path = os.path.join(root, "candles")
+    landed = BatchTable(spark, os.path.join(root, "elements"), PI.ELEMENTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["request_id"]).join(
-            attempts.read(before=batch_id).select("request_id"), "request_id", "left_anti")
-        attempts.write(batch_id, I.attempt_rows(fresh))
-        ok = fresh.where(I.acceptable())
-        elements = ok.select("request_id", "run_id", "exchange", "symbol",
-                             F.posexplode("ohlcv").alias("pos", "elem"))
-        elements = ST.materialize(spark, elements, os.path.join(root, "scratch", f"elements-{batch_id}"))
-        dec = I.decode_elements(elements)
-        decoded.write(batch_id, dec)
-        rejects.write(batch_id, I.reject_elements(elements))
-        ST.write_partitioned(dec.select("ts", "exchange", "symbol", *MEASURES, F.to_date("ts").alias("date"),
-                                        F.lit(f"stream-{batch_id}").alias("batch")),
-                             store_path, ["exchange", "date", "batch"])
+        attempts.write(batch_id, I.attempt_rows(batch))
+        arrays = batch.where(I.acceptable()).dropDuplicates(["request_id"])
+        landed.write(batch_id, arrays.select("request_id", "run_id", "exchange", "symbol",
+                                             F.posexplode("ohlcv").alias("pos", "elem")))
+        runs = batch.select("run_id").distinct()
+        history = attempts.read(upto=batch_id).join(runs, "run_id", "left_semi")
+        accepted = I.accepted_responses(I.outcomes_from_attempts(history)).select("request_id")
+        elements = (landed.read(upto=batch_id).join(runs, "run_id", "left_semi").join(accepted, "request_id", "left_semi")
+                    .dropDuplicates(["request_id", "pos"]))  # an attempt may land again in a later batch
+        PI.store_elements(spark, elements, runs, root)
 
     run_until_caught_up(source, handle, os.path.join(root, "checkpoint"))
-    first_ok = I.accepted_responses(I.outcomes_from_attempts(attempts.read())).select("request_id")
-    out_dec = decoded.read().join(first_ok, "request_id", "left_semi").select(*_DECODED.names)
-    out_rej = rejects.read().join(first_ok, "request_id", "left_semi").select(*_REJECTS.names)
-    return out_dec, out_rej
+    return PI.stored_elements(spark, root)
 
 
 def stream_missing_markets(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
@@ -93,6 +85,28 @@ def stream_missing_markets(spark: SparkSession, source: DataFrame, root: str) ->
     return state.current()
 
 
+def stream_alerts(spark: SparkSession, source: DataFrame, prior: DataFrame, root: str,
+                  exchanges=DEFAULT_EXCHANGES) -> DataFrame:
+    """Alert each flagged symbol once, ever, as positives (``run_at, exchange, coinName``) arrive.
+
+    The alert table itself is the memory of alerted symbols, so nothing
+    expires.  A symbol alerts for its earliest run; if both exchanges flag it
+    in that run, the first of ``exchanges`` is named.
+    """
+    alerts = BatchTable(spark, os.path.join(root, "alerts"), _ALERTS)
+    rank = F.array_position(F.array(*[F.lit(x) for x in exchanges]), F.col("exchange"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        first = F.min(F.struct("run_at", rank.alias("rank"), "exchange")).alias("first")
+        found = batch.where(F.col("exchange").isin(*exchanges)).groupBy(F.col("coinName").alias("symbol")).agg(first)
+        known = prior.select(F.col("coinName").alias("symbol")).union(alerts.read(before=batch_id).select("symbol"))
+        alerts.write(batch_id, found.join(known, "symbol", "left_anti").select(
+            F.date_trunc("hour", "first.run_at").alias("detected_at"), "first.exchange", "symbol"))
+
+    run_until_caught_up(source, handle, os.path.join(root, "checkpoint"))
+    return alerts.read().select(*_ALERTS.names)
+
+
 # ---------------------------------------------------------------- candles
 
 def stream_dedup_candles(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:

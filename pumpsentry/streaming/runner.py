@@ -27,7 +27,7 @@ DELETED_COL = "deleted"
 
 def stream_source(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over Parquet files in ``folder`` with a declared schema."""
+    """A file stream over Parquet files in ``folder`` with a declared schema; ``file_glob`` picks files by name."""
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -36,6 +36,15 @@ def stream_source(spark: SparkSession, folder: str, schema: T.StructType, file_g
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over the table ``<name>.parquet``, be it one file or a folder of part files."""
+    path = f"{tables_dir}/{name}.parquet"
+    if ST.is_folder(spark, path):
+        return stream_source(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+    return stream_source(spark, tables_dir, schema, f"{name}.parquet", max_files_per_trigger)
+
+
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, name: str | None = None) -> None:
     """Process everything available now, batch by batch, then stop (restartable from the checkpoint)."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -91,8 +100,3 @@ class KeyedState(BatchTable):
         return (df.groupBy(*self.keys).agg(latest)
                 .where(~F.col(f"_l.{DELETED_COL}"))
                 .select(*self.keys, *[F.col(f"_l.{c}").alias(c) for c in self.payload]))
-
-
-def job_paths(root: str) -> dict:
-    return {"checkpoint": os.path.join(root, "checkpoint"), "state": os.path.join(root, "state"),
-            "out": os.path.join(root, "out")}

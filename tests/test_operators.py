@@ -174,7 +174,7 @@ def _tiny_model(threshold=0.0):
     return build_model(nodes)
 
 
-def test_tree_scoring_compiled_and_vectorized_agree(spark):
+def test_tree_scoring_of_nulls_and_thresholds(spark):
     feats = spark.createDataFrame(
         [("mexc", "UP/USDT", 0.5), ("mexc", "DOWN/USDT", -0.5), ("mexc", "EDGE/USDT", 0.0), ("mexc", "NONE/USDT", None)],
         "exchange string, symbol string, mean_close double")
@@ -183,8 +183,6 @@ def test_tree_scoring_compiled_and_vectorized_agree(spark):
             feats = feats.withColumn(c, F.lit(1.0))
     model = _tiny_model()
     a = {r.symbol: (r.margin, r.pumped) for r in score(feats, model).collect()}
-    b = {r.symbol: (r.margin, r.pumped) for r in score(feats, model, force_pandas=True).collect()}
-    assert a == b
     assert a == {"UP/USDT": (1.5, 1), "DOWN/USDT": (-0.5, 0), "EDGE/USDT": (1.5, 1), "NONE/USDT": (0.75, 1)}
 
 
