@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -25,14 +27,17 @@ MIN_COUNT, ROUNDS = 24, 6
 # --- tokens ----------------------------------------------------------------------------------------------------------
 
 _CUT = regex.compile(r"(?<=\S) (?=\S)")
-_CACHED_PIECES, _LONG_PIECE = 600_000, 40
+# A space beside other white space; its text can't be cut at every space.
+_WIDE_GAP = re.compile(r" (?:\s|(?<=\s ))")
+_CACHED_PIECES, _LONG_PIECE = 1_000_000, 40
 
 
 class Encoder:
     """Ids of whole texts, as little-endian 32-bit integers.
 
     The tokenizer never merges across a single space between two other characters, so a text's ids are those of the
-    pieces between such spaces, one after the other.  Each piece is encoded once and then looked up.
+    pieces between such spaces, one after the other.  Each piece is encoded once, with the space before it, and then
+    looked up.
     """
 
     def __init__(self, path: str):
@@ -44,27 +49,19 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        cut, new = [], set()
         if len(self.known) > _CACHED_PIECES:
             self.known.clear()
-        for t in texts:
-            if any(s in t for s in self.special):
-                cut.append(None)
-                continue
-            pieces = t.split(" ")
-            if "" in pieces or any(p[0].isspace() or p[-1].isspace() for p in pieces if not (p[0].isalnum() and p[-1].isascii() and p[-1] > " ")):
-                pieces = _CUT.split(t)
-            # A piece after the first begins with its space.
-            pieces[1:] = [" " + p for p in pieces[1:]]
-            cut.append(pieces)
-            new.update(pieces)
-        new = list(new - self.known.keys())
-        self.known.update(zip(new, self._encode(new), strict=True))
+        cut = [None if any(s in t for s in self.special) else _CUT.split(t) if _WIDE_GAP.search(t) else t.split(" ") for t in texts]
+        # The first piece has no space before it.
+        firsts = self._encode([t if p is None else p[0] for t, p in zip(texts, cut, strict=True)])
+        later = [p[1:] if p else [] for p in cut]
+        new = list(set().union(*later) - self.known.keys())
+        self.known.update(zip(new, self._encode([" " + p for p in new]), strict=True))
         get = self.known.__getitem__
-        out = [self._encode([t])[0] if p is None else b"".join(map(get, p)) for t, p in zip(texts, cut, strict=True)]
+        out = [first + b"".join(map(get, p)) for first, p in zip(firsts, later, strict=True)]
         for p in new:
             if len(p) > _LONG_PIECE:
                 del self.known[p]
@@ -78,11 +75,19 @@ def encoder(path: str) -> Encoder:
 
 # --- grammar ---------------------------------------------------------------------------------------------------------
 
+_SLOTS = 1 << 21
+
+
+def _slot(pair: np.ndarray) -> np.ndarray:
+    return ((pair * np.int64(-7046029254386353131)).view(np.uint64) >> np.uint64(43)).view(np.int64)
+
+
 def compress(ids: np.ndarray, min_count: int = MIN_COUNT, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, int]:
     """(sequence, rules, base): symbol ``base + i`` stands for the two symbols ``rules[i]``.
 
     Each round counts all neighbouring pairs and replaces the frequent ones; where two of them overlap, the more
-    frequent one wins.  Rules may use the symbols of earlier rounds.
+    frequent one wins.  Of frequent pairs that share a hash, the others wait for the next round.  Rules may use the
+    symbols of earlier rounds.
     """
     seq = ids.astype(np.int64)
     base = int(seq.max(initial=0)) + 1
@@ -92,16 +97,24 @@ def compress(ids: np.ndarray, min_count: int = MIN_COUNT, rounds: int = ROUNDS)
             break
         pair = (seq[:-1] << 32) | seq[1:]
         # Counts of hashed pairs are upper bounds, which spare most pairs the exact count.
-        slot = (pair * np.int64(-7046029254386353131)).view(np.uint64) >> np.uint64(43)
-        slot = slot.astype(np.int64)
-        maybe = np.flatnonzero(np.bincount(slot, minlength=1 << 21)[slot] >= min_count)
-        kinds, kind, count = np.unique(pair[maybe], return_inverse=True, return_counts=True)
-        rank = np.where(count >= min_count, count * len(kinds) + np.arange(len(kinds)), 0)
-        weight = np.zeros(len(pair) + 2, np.int64)
-        weight[maybe + 1] = np.where(rank[kind] > 0, rank[kind] * 2 + maybe % 2, 0)  # in a run of one id, every second pair
-        chosen = (weight[1:-1] > weight[:-2]) & (weight[1:-1] >= weight[2:])
-        hit = chosen[maybe]
+        slot = _slot(pair)
+        maybe = np.flatnonzero((np.bincount(slot, minlength=_SLOTS) >= min_count)[slot])
+        pair, slot = pair[maybe], slot[maybe]
+        kinds, count = np.unique(pair, return_counts=True)
+        kinds, count = kinds[count >= min_count], count[count >= min_count]
+        if not len(kinds):
+            break
+        order = np.argsort(count, kind="stable")
+        kinds, count = kinds[order], count[order]
+        of_slot = np.zeros(_SLOTS, np.int32)
+        of_slot[_slot(kinds)] = np.arange(len(kinds))  # the most frequent one comes last and stays
+        kind = of_slot[slot]
+        hit = kinds[kind] == pair
         at, kind = maybe[hit], kind[hit]
+        weight = np.zeros(len(seq) + 1, np.int64)
+        weight[at + 1] = (kind + 1) * 2 + at % 2  # kinds are in order of frequency; in a run of one id, every second pair
+        chosen = (weight[at + 1] > weight[at]) & (weight[at + 1] >= weight[at + 2])
+        at, kind = at[chosen], kind[chosen]
         used = np.bincount(kind, minlength=len(kinds)) >= 3
         at, kind = at[used[kind]], kind[used[kind]]
         if not len(at):
@@ -110,7 +123,9 @@ def compress(ids: np.ndarray, min_count: int = MIN_COUNT, rounds: int = ROUNDS)
         rules.append(np.stack([kinds[used] >> 32, kinds[used] & 0xFFFFFFFF], 1))
         top += len(rules[-1])
         seq[at] = symbol[kind]
-        seq = np.delete(seq, at + 1)
+        kept = np.ones(len(seq), bool)
+        kept[at + 1] = False
+        seq = seq[kept]
     return seq, np.concatenate(rules) if rules else np.empty((0, 2), np.int64), base
 
 
@@ -134,6 +149,16 @@ def expand(seq: np.ndarray, rules: np.ndarray, base: int) -> np.ndarray:
     return seq
 
 
+def expand_all(seq: np.ndarray, rules: np.ndarray, lengths: np.ndarray, base: int) -> np.ndarray:
+    """All ids of a shard.  Each rule is expanded once and copied to where its symbol stands."""
+    spelled = np.concatenate([np.arange(base), expand(np.arange(base, base + len(rules)), rules, base)])
+    size = np.concatenate([np.ones(base, np.int64), lengths])
+    first = np.cumsum(size) - size
+    sizes = size[seq]
+    ends = np.cumsum(sizes)
+    return spelled[np.repeat(first[seq] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 def decode(seq: np.ndarray, rules: np.ndarray, lengths: np.ndarray, base: int, start: int, stop: int) -> np.ndarray:
     """Ids ``start`` to ``stop`` of a shard, expanding only the symbols that hold them."""
     size = np.where(seq < base, 1, lengths[np.maximum(seq - base, 0)]) if len(lengths) else np.ones(len(seq), np.int64)
@@ -213,8 +238,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for b in batches:
             for i in range(b.num_rows):
                 row = b.slice(i, 1).to_pylist()[0]
-                seq, rules, _, base = shard_arrays(row)
-                ids = memoryview(expand(seq, rules, base).astype("<u4").tobytes())
+                ids = memoryview(expand_all(*shard_arrays(row)).astype("<u4").tobytes())
                 n = np.array(row["n_tokens"], np.int64)
                 ends = np.cumsum(n)
                 crc = [zlib.crc32(ids[4 * (e - k): 4 * e]) for e, k in zip(ends.tolist(), row["n_tokens"], strict=True)]

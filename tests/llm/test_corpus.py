@@ -167,12 +167,20 @@ def test_token_files_round_trip(spark, docs, tmp_path):
     assert len(got) == docs.count()
 
 
+def test_encoder_equals_the_tokenizer():
+    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER))
+    texts = ["", " ", "a b", " a  b ", "a \n b\n c", "it 's\u00a0 x \u2003y", "\x1c a \x1d", "end <|endoftext|> of", "12 345 , .. a'll \t", "x" * 99 + " y"]
+    for _ in range(2):  # the second time from memory
+        assert [np.frombuffer(b, "<u4").tolist() for b in encoder(texts)] == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_grammar_gives_random_access():
     rng = np.random.default_rng(1)
     for ids in (rng.integers(0, 30, 20_000), np.zeros(999, int), np.arange(50), np.array([7]), np.array([], int)):
         seq, rules, base = token_files.compress(ids, 8)
         assert np.array_equal(token_files.expand(seq, rules, base), ids) and (len(seq) < len(ids) or len(ids) <= 50)
         lengths = token_files.expansion_lengths(rules, base)
+        assert np.array_equal(token_files.expand_all(seq, rules, lengths, base), ids)
         for a, b in ((0, len(ids)), (len(ids) // 3, len(ids) // 2), (len(ids) - 1, len(ids))):
             if 0 <= a < b:
                 assert np.array_equal(token_files.decode(seq, rules, lengths, base, a, b), ids[a:b])
