@@ -26,6 +26,7 @@ from pumpsentry.config import FULL, SCREENED, SCREENED_FLOAT32, DetectorConfig
 from pumpsentry.operators import alerts as A
 from pumpsentry.operators import clean as C
 from pumpsentry.operators import ingest as I
+from pumpsentry.operators import outcomes as O
 from pumpsentry.operators import quality as Q
 from pumpsentry.operators import screen as S
 from pumpsentry.operators import training as TR
@@ -78,6 +79,10 @@ def _model(spark, tables_dir):
     return load_model(TB.read_trees(spark, tables_dir))
 
 
+def _pump_model(spark, tables_dir):
+    return load_model(spark.read.parquet(f"{tables_dir}/pump_trees.parquet"))
+
+
 def _namespace(spark: SparkSession, job: str, tables_dir: str) -> str:
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]
     return store_dir(spark, "jobs", job, tag)
@@ -300,6 +305,29 @@ def backtest_alerts(spark: SparkSession, tables_dir: str,
     return BT.backtest_alerts(_candles(spark, tables_dir), _model(spark, tables_dir), start, end, FULL)
 
 
+def backtest_screened(spark: SparkSession, tables_dir: str,
+                      window: tuple[_dt.datetime, _dt.datetime] | None = None) -> DataFrame:
+    """Replay the screened, hourly detector every hour of the window (UTC): when would each symbol first alert?"""
+    start, end = window or replay_window(spark, tables_dir)
+    return BT.backtest_screened(_candles(spark, tables_dir), _pump_model(spark, tables_dir), start, end, SCREENED)
+
+
+def missed_pumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every series labelled as a pump, the step of the hourly detector at which it is lost."""
+    labels = TR.series_labels(TB.read_series_labels(spark, tables_dir))
+    return D.missed_pumps(_candles(spark, tables_dir), labels, _pump_model(spark, tables_dir), SCREENED)
+
+
+def pump_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pump in the candle history with its start, end, rise and fall."""
+    return O.pump_episodes(latest_candle_versions(spark, tables_dir))
+
+
+def alert_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored alert with the rise in the week before it and the change in the day after."""
+    return O.alert_outcomes(TB.read_stored_alerts(spark, tables_dir), _candles(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- ingest
 
 def quote_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -413,6 +441,13 @@ def candle_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(merged.schema).parquet(ST.current_version(spark, path))
 
 
+def restore_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restore the candle history from a partly damaged dump, adding the documents that it lacks."""
+    ensure_utc(spark)
+    lines = spark.read.parquet(TB.table_path(tables_dir, "candle_export"))
+    return PI.restore_dump(spark, TB.read_stored_candles(spark, tables_dir), lines, _namespace(spark, "restore_export", tables_dir))
+
+
 def hourly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole hourly job for the latest hourly fetch run: ingest, append, screened detection, alerts."""
     ensure_utc(spark)
@@ -428,7 +463,7 @@ def alert_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = _namespace(spark, "alert_store", tables_dir)
     store = ST.AlertStore(spark, TB.read_stored_alerts(spark, tables_dir), os.path.join(root, "alerts"))
     responses = spark.read.schema(schemas.RESPONSES).parquet(f"{tables_dir}/later_responses.parquet")
-    model = load_model(spark.read.parquet(f"{tables_dir}/pump_trees.parquet"))
+    model = _pump_model(spark, tables_dir)
     return PI.hourly_runs(spark, TB.read_stored_candles(spark, tables_dir), responses, model, store, os.path.join(root, "ingest"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpsentry.sources.schemas import MEASURES, SERIES_KEY
@@ -36,6 +36,12 @@ def peak_metrics(peaks: DataFrame, ratio: float = 2.0) -> DataFrame:
                         (F.col("high") >= F.lit(float(ratio)) * F.col("low")).alias("wide"))
 
 
+def is_pump(ratio: float = 2.0, min_notional: float = 10000.0) -> Column:
+    """Whether a candle at least doubled in range on more than ``min_notional``; null measures fail."""
+    notional = F.col("volume") * (F.col("high") + F.col("low")) / 2
+    return F.coalesce((F.col("high") >= ratio * F.col("low")) & (notional > min_notional), F.lit(False))
+
+
 def pump_candidates(metrics: DataFrame, min_notional: float = 10000.0) -> DataFrame:
     """Series whose peak is wide and whose notional is strictly above the floor."""
     return (metrics.where(F.col("wide") & (F.col("notional") > F.lit(float(min_notional))))

@@ -33,9 +33,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pumpsentry.config import FULL, DetectorConfig
+from pumpsentry.config import FULL, SCREENED, DetectorConfig
 from pumpsentry.functions.columns import relative_change
+from pumpsentry.operators.clean import mask_zero_volume
 from pumpsentry.operators.scoring import TreeModel, score
+from pumpsentry.operators.screen import is_pump
 from pumpsentry.operators.series import previous_values
 from pumpsentry.sources.schemas import FEATURE_COLUMNS, MEASURES, SERIES_KEY
 
@@ -214,3 +216,78 @@ def backtest_alerts(candles: DataFrame, model: TreeModel, start: _dt.datetime, e
     return (first.groupBy("symbol").agg(pick.alias("_a"))
             .select(F.col("_a.first_hour").alias("detected_at"), F.col("_a.exchange").alias("exchange"),
                     "symbol"))
+
+
+# --- the screened detector -------------------------------------------------------------------------------------------
+
+def _visible(state: DataFrame, start: _dt.datetime, end: _dt.datetime) -> DataFrame:
+    """Rows that hold from ``ts`` until before ``next_ts``, with the replay hours at which they are the latest."""
+    start_l, end_l = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    until = F.coalesce(F.least(end_l, _ceil_hour(F.col("next_ts")) - _hour()), end_l)
+    return (state.withColumn("from_hour", F.greatest(_ceil_hour(F.col("ts")), start_l)).withColumn("to_hour", until)
+            .where(F.col("from_hour") <= F.col("to_hour")))
+
+
+def screened_timeline(candles: DataFrame, start: _dt.datetime, end: _dt.datetime, cfg: DetectorConfig = SCREENED) -> DataFrame:
+    """``symbol, exchange, from_hour, to_hour``: when each symbol's busiest candle so far passes the pump screen.
+
+    The busiest candle changes only when a greater volume turns up, so a symbol has few such spans.
+    """
+    traded = candles.where(F.col("volume").isNotNull())
+    history = Window.partitionBy("symbol").orderBy("ts")
+    best = F.max("volume").over(history.rowsBetween(Window.unboundedPreceding, -1))
+    records = (traded.groupBy("symbol", "ts").agg(F.max("volume").alias("volume")).withColumn("best", best)
+               .where("best IS NULL OR volume > best").withColumn("next_ts", F.lead("ts").over(history)).drop("best"))
+    peaks = (_visible(records, start, end).join(traded.select("symbol", "ts", "volume", "exchange", "high", "low", "doc_id"),
+                                                ["symbol", "ts", "volume"])
+             .groupBy("symbol", "from_hour", "to_hour")
+             .agg(F.min_by(F.struct("exchange", "high", "low", "volume"), "doc_id").alias("peak")))
+    return (peaks.select("symbol", "from_hour", "to_hour", "peak.*").where(is_pump(cfg.ratio, cfg.min_notional))
+            .select("symbol", "exchange", "from_hour", "to_hour"))
+
+
+def _strict_states(candles: DataFrame, start: _dt.datetime, end: _dt.datetime, min_candles: int) -> DataFrame:
+    """Features of the screened profile after each candle time, where a series has them.
+
+    Nothing is imputed or carried forward there, so a return never changes and all statistics are plain running sums.
+    """
+    rows = previous_values(mask_zero_volume(candles), list(MEASURES), fill=False)
+    rows = rows.select(*SERIES_KEY, "ts", "volume", *[relative_change(F.col(m), F.col(f"_p_{m}")).alias(f"r_{m}") for m in MEASURES])
+    whole = F.forall(F.array(*[F.col(f"r_{m}") for m in MEASURES]), lambda r: r.isNotNull())
+    rows = rows.withColumn("whole", whole)
+    sums = {"n_rows": F.lit(1), "vol_sum": F.col("volume"), "n": F.when(F.col("whole"), 1)}
+    extremes = {}
+    for m in MEASURES:
+        r = F.when(F.col("whole"), F.col(f"r_{m}"))
+        sums |= {f"s_{m}": r, f"q_{m}": r * r}
+        extremes |= {f"lo_{m}": (F.min, r), f"hi_{m}": (F.max, r)}
+    hours = rows.groupBy(*SERIES_KEY, "ts").agg(*[F.sum(v).alias(k) for k, v in sums.items()],
+                                                *[f(v).alias(k) for k, (f, v) in extremes.items()])
+    order = Window.partitionBy(*SERIES_KEY).orderBy("ts")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    state = hours.select(*SERIES_KEY, "ts", F.lead("ts").over(order).alias("next_ts"), *[F.sum(k).over(upto).alias(k) for k in sums],
+                         *[f(k).over(upto).alias(k) for k, (f, _) in extremes.items()])
+    n = F.col("n").cast("double")
+    features = {}
+    for m in MEASURES:
+        s, q = F.col(f"s_{m}"), F.col(f"q_{m}")
+        features |= {f"mean_{m}": _div(s, n), f"std_{m}": _std(n, s, q), f"min_{m}": F.col(f"lo_{m}"), f"max_{m}": F.col(f"hi_{m}")}
+    alive = (F.col("n_rows") >= min_candles) & (F.col("vol_sum") != 0) & (F.col("n") >= 2)
+    return _visible(state, start, end).where(alive).select(*SERIES_KEY, "from_hour", "to_hour", *[features[c].alias(c) for c in FEATURE_COLUMNS])
+
+
+def backtest_screened(candles: DataFrame, model: TreeModel, start: _dt.datetime, end: _dt.datetime,
+                      cfg: DetectorConfig = SCREENED) -> DataFrame:
+    """First alert per symbol when the screened detector runs every hour from ``start`` to ``end``.
+
+    A symbol alerts at the first hour at which the series of its busiest candle passes the screen and is flagged.
+    Series that never pass the screen are left out before any return is taken.
+    """
+    candles = candles.where(F.col("ts") <= F.lit(end).cast("timestamp"))
+    spans = screened_timeline(candles, start, end, cfg)
+    watched = candles.join(spans.select(*SERIES_KEY).distinct(), list(SERIES_KEY), "left_semi").select(*candles.columns)
+    scored = score(_strict_states(watched, start, end, cfg.min_candles), model, keep=("from_hour", "to_hour"))
+    flags = scored.where("pumped = 1").select(*SERIES_KEY, F.col("from_hour").alias("flag_from"), F.col("to_hour").alias("flag_to"))
+    both = spans.join(flags, list(SERIES_KEY)).where("flag_from <= to_hour AND from_hour <= flag_to")
+    return (both.withColumn("at", F.greatest("from_hour", "flag_from")).groupBy("symbol")
+            .agg(F.min("at").alias("detected_at"), F.min_by("exchange", "at").alias("exchange")).select("detected_at", "exchange", "symbol"))

@@ -107,3 +107,23 @@ def funnel(stages: Stages, model: TreeModel, prior_alerts: DataFrame) -> DataFra
                                                            F.lit(stage).alias("stage"), "n")
         out = one if out is None else out.unionByName(one)
     return out
+
+
+def missed_pumps(candles: DataFrame, labels: DataFrame, model: TreeModel, cfg: DetectorConfig) -> DataFrame:
+    """The step of the screened detector at which each series labelled as a pump is lost, with its score if it has one.
+
+    ``labels`` has ``exchange, symbol, label``.  Every step looks at one symbol at a time, so only the labelled symbols'
+    candles are read into it.
+    """
+    pumps = labels.where("label = 1").select("exchange", "symbol")
+    st = detection_stages(candles.join(pumps.select("symbol").distinct(), "symbol", "left_semi").select(*candles.columns), cfg)
+    peaks = st.metrics.select("symbol", F.col("exchange").alias("peak_exchange"), "wide", "notional")
+    health = C.series_health(st.candles, cfg.min_candles).select("exchange", "symbol", "dead", "short")
+    rows = (pumps.join(peaks, "symbol", "left").join(health, ["exchange", "symbol"], "left")
+            .join(scored(st, model), ["exchange", "symbol"], "left"))
+    stage = (F.when(F.col("peak_exchange").isNull(), "no_peak").when(F.col("peak_exchange") != F.col("exchange"), "other_exchange")
+             .when(~F.coalesce("wide", F.lit(False)), "not_wide")
+             .when(~F.coalesce(F.col("notional") > cfg.min_notional, F.lit(False)), "small")
+             .when(F.col("dead"), "dead").when(F.col("short"), "short").when(F.col("pumped").isNull(), "no_features")
+             .when(F.col("pumped") == 0, "not_flagged").otherwise("flagged"))
+    return rows.select("exchange", "symbol", stage.alias("stage"), "margin")

@@ -19,11 +19,12 @@ from pyspark.sql import types as T
 from pumpsentry.config import SCREENED, DetectorConfig
 from pumpsentry.functions.columns import nan_to_null
 from pumpsentry.operators import ingest as I
-from pumpsentry.operators.normalize import normalize_candles
+from pumpsentry.operators.normalize import normalize_candles, stored_as_candles
 from pumpsentry.operators.scoring import TreeModel
 from pumpsentry.plans import detect as D
 from pumpsentry.plans import store as ST
 from pumpsentry.sources import schemas
+from pumpsentry.sources.documents import parse_dump
 from pumpsentry.sources.schemas import MEASURES
 
 
@@ -111,6 +112,21 @@ def load_into_store(stored: DataFrame, path: str, batch: str) -> None:
     ST.replace_batches(spark, frame, path, spark.range(1).select(F.lit(batch).alias("batch")))
 
 
+def restore_dump(spark: SparkSession, stored: DataFrame, lines: DataFrame, root: str) -> DataFrame:
+    """Add the documents of a dump that the history lacks; returns the whole history, ``restored`` where added.
+
+    What was added goes to the candle store as one batch and rejected lines to a table of their own.  A second restore
+    writes the same batch again, so nothing is added twice.
+    """
+    documents, rejects = parse_dump(lines)
+    ST.materialize(spark, rejects, os.path.join(root, "rejects"))
+    added = documents.join(stored.select("_id").distinct(), "_id", "left_anti").select(*schemas.STORED_CANDLES.names)
+    added = ST.materialize(spark, added, os.path.join(root, "added"))
+    load_into_store(added, os.path.join(root, "candles"), "restored")
+    return (stored_as_candles(stored).withColumn("restored", F.lit(False))
+            .unionByName(stored_as_candles(added).withColumn("restored", F.lit(True))))
+
+
 def upsert_candles(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     """One version per ``(exchange, symbol, ts)``: the newest fetched row, else the newest stored row.
 

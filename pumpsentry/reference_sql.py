@@ -467,59 +467,60 @@ FROM g
 """
 
 
-# Job name -> reference SQL.
-BY_JOB = {
-    "candle_normalize": NORMALIZED_CANDLES,
-    "peak_candle": PEAK_CANDLE,
-    "pump_candidates": PUMP_CANDIDATES,
-    "excluded_series": EXCLUDED_SERIES,
-    "returns_strict": RETURNS_STRICT,
-    "returns_ffill": RETURNS_FFILL,
-    "clean_returns": CLEAN_RETURNS,
-    "clean_returns_full": CLEAN_RETURNS_FULL,
-    "features_full": FEATURES_FULL,
-    "features_screened": FEATURES_SCREENED,
-    "latest_candle_versions": LATEST_CANDLE_VERSIONS,
-    "quote_markets": QUOTE_MARKETS,
-    "accepted_responses": ACCEPTED_RESPONSES,
-    "missing_markets": MISSING_MARKETS,
-    "candle_decode": CANDLE_DECODE,
-    "alert_dedupe": ALERT_DEDUPE,
-    "candle_row_count": CANDLE_ROW_COUNT,
-    "peak_metrics": PEAK_METRICS,
-    "candidate_history": CANDIDATE_HISTORY,
-    "lookback_candidates": LOOKBACK_CANDIDATES,
-    "dead_series": DEAD_SERIES,
-    "short_series": SHORT_SERIES,
-    "eligible_candles": ELIGIBLE_CANDLES,
-    "mask_zero_volume": MASK_ZERO_VOLUME,
-    "impute_volume_mean": IMPUTE_VOLUME_MEAN,
-    "series_stats_rows": SERIES_STATS_ROWS,
-    "features_lookback": FEATURES_LOOKBACK,
-    "score_series": SCORE_SERIES,
-    "flagged_series": FLAGGED_SERIES,
-    "alert_feed": ALERT_FEED,
-    "candle_rejects": CANDLE_REJECTS,
-    "backfill_targets": BACKFILL_TARGETS,
-    "alert_candles": ALERT_CANDLES,
-    "fetch_plan": FETCH_PLAN,
-    "ingest_completeness": INGEST_COMPLETENESS,
-    "series_quality_report": SERIES_QUALITY_REPORT,
-    "features_screened_float32": FEATURES_SCREENED_FLOAT32,
-    "new_alerts": NEW_ALERTS,
-    "detect_full": DETECT_FULL,
-    "detect_screened": DETECT_SCREENED,
-    "detect_lookback": DETECT_LOOKBACK,
-    "evaluate_model": EVALUATE_MODEL,
-    "candle_upsert": CANDLE_UPSERT,
-    "detection_funnel": DETECTION_FUNNEL,
-    "hourly_run": HOURLY_RUN,
-    "detect_screened_float32": DETECT_SCREENED_FLOAT32,
-    "candle_store": CANDLE_STORE,
-    "ingest_responses": CANDLE_DECODE,
-    "stream_ingest": CANDLE_DECODE,
-    "stream_missing_markets": MISSING_MARKETS,
-    "stream_pump_candidates": PUMP_CANDIDATES,
-    "stream_features": FEATURES_FULL,
-    "stream_detect": FLAGGED_SERIES,
-}
+# Pump candles at most a day apart form one episode.
+PUMP_EPISODES = f"""
+WITH c AS ({LATEST_CANDLE_VERSIONS}),
+p AS (SELECT *, volume * (high + low) / 2 AS notional FROM c WHERE high >= 2 * low AND volume * (high + low) / 2 > 10000),
+n AS (SELECT *, CAST(ts - lag(ts) OVER s <= INTERVAL 24 HOUR AS INTEGER) AS joined FROM p WINDOW s AS (PARTITION BY exchange, symbol ORDER BY ts)),
+g AS (SELECT *, sum(1 - coalesce(joined, 0)) OVER (PARTITION BY exchange, symbol ORDER BY ts) AS episode FROM n),
+e AS (SELECT exchange, symbol, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS n_candles, max(high) AS top, sum(notional) AS notional
+      FROM g GROUP BY exchange, symbol, episode),
+x AS (SELECT *, (SELECT arg_max(close, ts) FROM c WHERE c.exchange = e.exchange AND c.symbol = e.symbol AND ts < started_at AND close IS NOT NULL) AS price_before,
+             (SELECT min(low) FROM c WHERE c.exchange = e.exchange AND c.symbol = e.symbol AND ts > ended_at AND ts <= ended_at + INTERVAL 24 HOUR) AS low_after
+      FROM e)
+SELECT *, top / nullif(price_before, 0) - 1 AS rise, low_after / nullif(top, 0) - 1 AS fall FROM x
+"""
+
+ALERT_OUTCOMES = f"""
+WITH c AS ({LATEST_CANDLE_VERSIONS}),
+a AS (SELECT row_number() OVER () AS n, _id AS alert_id, "timestamp" AS alert_at, exchange, coinName AS symbol FROM alerts),
+w AS (SELECT n, count(*) AS n_week, arg_min(close, ts) FILTER (close IS NOT NULL) AS first_close,
+             arg_max(close, ts) FILTER (close IS NOT NULL) AS last_close, max(high) AS top
+      FROM a JOIN c USING (exchange, symbol) WHERE ts >= alert_at - INTERVAL 168 HOUR AND ts < alert_at GROUP BY n),
+d AS (SELECT n, count(*) AS n_day, arg_max(close, ts) FILTER (close IS NOT NULL) AS day_close
+      FROM a JOIN c USING (exchange, symbol) WHERE ts >= alert_at AND ts < alert_at + INTERVAL 24 HOUR GROUP BY n)
+SELECT alert_id, alert_at, exchange, symbol, coalesce(n_week, 0) AS n_week, coalesce(n_day, 0) AS n_day, first_close, last_close, top, day_close,
+       top / nullif(first_close, 0) - 1 AS rise, last_close / nullif(top, 0) - 1 AS fallen, day_close / nullif(last_close, 0) - 1 AS day_change
+FROM a LEFT JOIN w USING (n) LEFT JOIN d USING (n)
+"""
+
+# Labelled pumps against every step of the screened detector.
+MISSED_PUMPS = f"""
+WITH l AS (SELECT exchange, coinName AS symbol FROM series_labels GROUP BY ALL
+           HAVING count(*) FILTER (pumped = 1) > count(*) FILTER (pumped = 0)),
+s AS ({_score(FEATURES_SCREENED).replace("FROM trees", "FROM pump_trees")})
+SELECT l.exchange, l.symbol,
+       CASE WHEN p.symbol IS NULL THEN 'no_peak' WHEN p.exchange <> l.exchange THEN 'other_exchange'
+            WHEN p.wide IS NOT TRUE THEN 'not_wide' WHEN k.symbol IS NULL THEN 'small' WHEN d.symbol IS NOT NULL THEN 'dead'
+            WHEN h.symbol IS NOT NULL THEN 'short' WHEN s.symbol IS NULL THEN 'no_features'
+            WHEN s.pumped = 0 THEN 'not_flagged' ELSE 'flagged' END AS stage, s.margin
+FROM l LEFT JOIN ({PEAK_METRICS}) p ON p.symbol = l.symbol
+LEFT JOIN ({PUMP_CANDIDATES}) k ON k.symbol = l.symbol AND k.exchange = l.exchange
+LEFT JOIN ({DEAD_SERIES}) d ON d.symbol = l.symbol AND d.exchange = l.exchange
+LEFT JOIN ({SHORT_SERIES}) h ON h.symbol = l.symbol AND h.exchange = l.exchange
+LEFT JOIN s ON s.symbol = l.symbol AND s.exchange = l.exchange
+"""
+
+_MEASURES = ("open", "high", "low", "close", "volume")
+_NUMBER = "CASE WHEN json_type(j, '$.{0}') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN CAST(j ->> '$.{0}' AS DOUBLE) END AS {0}"
+# The stored documents, and those of the dump whose ids are not stored.
+RESTORED_CANDLES = f"""
+WITH d AS (SELECT line_no, CASE WHEN json_valid(line) THEN CAST(line AS JSON) END AS j FROM candle_export),
+r AS (SELECT line_no, j ->> '$._id."$oid"' AS doc_id, TRY_CAST(j ->> '$.timestamp."$date"' AS TIMESTAMPTZ) AS ts,
+             j ->> '$.exchange' AS exchange, j ->> '$.coinName' AS symbol, {", ".join(_NUMBER.format(m) for m in _MEASURES)} FROM d),
+u AS (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY line_no DESC) AS rn FROM r
+      WHERE doc_id IS NOT NULL AND ts IS NOT NULL AND exchange IS NOT NULL AND symbol IS NOT NULL)
+SELECT _id AS doc_id, "timestamp" AS ts, exchange, coinName AS symbol, {", ".join(_nan_to_null(m, m) for m in _MEASURES)}, false AS restored FROM candles
+UNION ALL
+SELECT doc_id, ts, exchange, symbol, {", ".join(_MEASURES)}, true FROM u WHERE rn = 1 AND doc_id NOT IN (SELECT _id FROM candles WHERE _id IS NOT NULL)
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,3 +52,31 @@ def scan_candle_json(spark: SparkSession, path: str) -> JsonScan:
     good = parsed.where(ok).select(*[F.col(f"_d.{c}").alias(c) for c in schemas.STORED_CANDLES.names])
     bad = parsed.where(~ok | ok.isNull()).select("line")
     return JsonScan(documents=good, malformed=bad)
+
+
+def parse_dump(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(documents, rejects) of a document store's own dump: ``line_no``, ``line`` with one JSON document a line.
+
+    Such a document wraps its id as ``{"$oid": ...}`` and its time as ``{"$date": ...}``.  A line that is not exactly
+    one object with these, an exchange and a market is rejected.  A measure that is no JSON number reads as null.
+    Of documents with the same id, the one on the last line counts.
+    """
+    def text(path: str) -> Column:
+        # A cast alone would also turn numbers into text.
+        kind = F.schema_of_variant(F.try_variant_get("doc", path, "variant"))
+        return F.when(kind == "STRING", F.try_variant_get("doc", path, "string"))
+
+    def number(path: str) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get("doc", path, "variant"))
+        return F.when(kind.rlike("^(BIGINT|DOUBLE|DECIMAL)"), F.try_variant_get("doc", path, "double"))
+
+    # The parser stops after the first value; as an array, a line with more than one document shows.
+    alone = F.json_array_length(F.concat(F.lit("["), "line", F.lit("]"))) == 1
+    time = text('$.timestamp["$date"]')
+    utc = time.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]00:?00)$")
+    read = lines.select("line_no", "line", F.when(alone, F.try_parse_json("line")).alias("doc")).select(
+        "line_no", "line", text('$._id["$oid"]').alias("_id"), F.when(utc, F.try_to_timestamp(time)).alias("timestamp"),
+        text("$.exchange").alias("exchange"), text("$.coinName").alias("coinName"), *[number(f"$.{m}").alias(m) for m in schemas.MEASURES])
+    whole = F.col("_id").isNotNull() & F.col("timestamp").isNotNull() & F.col("exchange").isNotNull() & F.col("coinName").isNotNull()
+    last = F.max_by(F.struct(*schemas.STORED_CANDLES.names[1:]), "line_no").alias("last")
+    return read.where(whole).groupBy("_id").agg(last).select("_id", "last.*"), read.where(~whole).select("line_no", "line")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pumpsentry import jobs
-from pumpsentry.config import FULL
+from pumpsentry.config import FULL, SCREENED
 from pumpsentry.operators.scoring import Node, build_model, flagged, score
 from pumpsentry.plans import backtest as BT
 from pumpsentry.plans import detect as D
@@ -86,3 +86,20 @@ def test_alerts_are_first_flagged_hours(spark, replay):
             assert row.symbol not in before
     at_end = {r.symbol for r in flagged(score(_features_at(candles, end), model)).collect()}
     assert at_end <= set(got.symbol)
+
+
+def test_screened_replay_matches_reruns(spark, medium):
+    """Reruns of the screened detector on the history as it was at some hours flag what the replay has alerted by then."""
+    candles = jobs._candles(spark, medium).cache()
+    model = jobs._pump_model(spark, medium)
+    start, end = jobs.replay_window(spark, medium)
+    alerts = {r.symbol: (r.detected_at.replace(tzinfo=UTC), r.exchange)
+              for r in BT.backtest_screened(candles, model, start, end).collect()}
+    assert alerts
+    for hour in sorted({at for at, _ in alerts.values()})[:2] + [end]:
+        for h in (hour - dt.timedelta(hours=1), hour):
+            stages = D.detection_stages(candles.where(F.col("ts") <= F.lit(h)), SCREENED)
+            flagged_now = {(r.symbol, r.exchange) for r in flagged(score(stages.features, model)).collect()}
+            assert all(s in alerts and alerts[s][0] <= h for s, _ in flagged_now)
+            assert {(s, e) for s, (at, e) in alerts.items() if at == h} <= flagged_now
+    candles.unpersist()

@@ -12,7 +12,7 @@ from pumpsentry import reference_sql as R
 from pumpsentry.operators.scoring import ModelError
 from tests.helpers import assert_same_rows
 
-TABLES = ("candles", "markets", "responses", "alerts", "series_labels", "trees")
+TABLES = ("candles", "markets", "responses", "alerts", "series_labels", "trees", "pump_trees", "candle_export")
 SQL_BY_JOB = {
     "candle_normalize": R.NORMALIZED_CANDLES,
     "candle_row_count": R.CANDLE_ROW_COUNT,
@@ -67,13 +67,17 @@ SQL_BY_JOB = {
     "stream_pump_candidates": R.PUMP_CANDIDATES,
     "stream_features": R.FEATURES_FULL,
     "stream_detect": R.FLAGGED_SERIES,
+    "restore_export": R.RESTORED_CANDLES,
+    "missed_pumps": R.MISSED_PUMPS,
+    "pump_episodes": R.PUMP_EPISODES,
+    "alert_outcomes": R.ALERT_OUTCOMES,
 }
 # Jobs whose function name differs from the query name.
 JOB_FUNCTIONS = {"series_stats_rows": "series_stats_rows_full"}
 # The odd tables hold a tree table with missing child ids, which scoring must reject.
 REJECTS_ODD_MODEL = {"score_series", "flagged_series", "new_alerts", "detect_full", "detect_screened",
                      "detect_lookback", "evaluate_model", "detection_funnel",
-                     "detect_screened_float32", "stream_detect", "hourly_run"}
+                     "detect_screened_float32", "stream_detect", "hourly_run", "missed_pumps"}
 
 
 def _folders(root):
