@@ -44,11 +44,13 @@ def eligible_with_health(candles: DataFrame, min_candles: int = 160) -> DataFram
     """Candles of series neither dead nor short, with ``mean_nonzero_volume`` attached.
 
     The per-series table has one row per series; the join both filters and
-    attaches the series mean in one pass.
+    attaches the series mean in one pass.  That table is dealt out anew before
+    the join: adaptive execution splits a hot market only if neither side of
+    the join still is the output of an aggregate.
     """
     health = (series_health(candles, min_candles)
               .where(~F.col("dead") & ~F.col("short"))
-              .select(*SERIES_KEY, "mean_nonzero_volume"))
+              .select(*SERIES_KEY, "mean_nonzero_volume").hint("rebalance"))
     return candles.join(health, list(SERIES_KEY), "inner").select(*candles.columns, "mean_nonzero_volume")
 
 

@@ -32,8 +32,10 @@ def series_stats_rows(clean: DataFrame) -> DataFrame:
     """Every cleaned row with the twenty statistics of its whole series.
 
     Computed as the grouped aggregate joined back on the series key (no
-    whole-series window), so nothing sorts a series in one task.
+    whole-series window), so nothing sorts a series in one task.  The
+    statistics are dealt out anew first, which lets adaptive execution split
+    the rows of a hot market.
     """
-    stats = clean.groupBy(*SERIES_KEY).agg(*[e.alias(n) for n, e in _stat_columns()])
+    stats = clean.groupBy(*SERIES_KEY).agg(*[e.alias(n) for n, e in _stat_columns()]).hint("rebalance")
     return clean.select("doc_id", *SERIES_KEY).join(stats, list(SERIES_KEY), "inner") \
         .select("doc_id", *SERIES_KEY, *FEATURE_COLUMNS)

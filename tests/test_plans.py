@@ -5,7 +5,12 @@ from __future__ import annotations
 import os
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from pumpsentry import jobs
+from pumpsentry.operators.clean import eligible_with_health
+from pumpsentry.operators.features import series_stats_rows
 
 
 def _final_plan(df) -> str:
@@ -30,3 +35,27 @@ def test_no_window_partitions_rows_by_whole_series(spark, data_root):
     assert windows
     whole_series = re.compile(r"\], \[exchange#\d+, symbol#\d+\], \[")
     assert not [w for w in windows if whole_series.search(w)]
+
+
+@pytest.fixture
+def low_skew_limits(spark):
+    """No broadcasts, and limits at which the few rows of a test count as skewed."""
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+              "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+              "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2"}
+    before = {k: spark.conf.get(k, None) for k in limits}
+    for k, v in limits.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_a_hot_market_is_split_over_tasks(spark, low_skew_limits):
+    row = F.col("id")
+    rows = spark.range(0, 60_000, 1, 8).select(
+        row.cast("string").alias("doc_id"), F.when(row % 7 != 0, "mexc").otherwise("kucoin").alias("exchange"),
+        F.when(row % 10 != 0, "HOT/USDT").otherwise(F.concat(F.lit("S"), row % 30)).alias("symbol"), F.rand(1).alias("volume"),
+        *[F.rand(i).alias(f"r_{m}") for i, m in enumerate(("open", "high", "low", "close", "volume"))])
+    assert "skew=true" in _final_plan(eligible_with_health(rows.select("doc_id", "exchange", "symbol", "volume")))
+    assert "skew=true" in _final_plan(series_stats_rows(rows))
