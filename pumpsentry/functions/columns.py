@@ -22,10 +22,14 @@ def finite_or_null(c: Column) -> Column:
 def relative_change(x: Column, prev: Column) -> Column:
     """``x / prev - 1`` in double; null when either side is null or prev is 0.
 
-    Non-finite results (only possible from infinite inputs or overflow) are
-    null as well, because a return must be a usable number.
+    Infinite inputs and overflow give infinite or NaN results.
     """
-    return finite_or_null(F.try_divide(x, F.when(prev != 0, prev)) - F.lit(1.0))
+    return F.try_divide(x, F.when(prev != 0, prev)) - F.lit(1.0)
+
+
+def finite_change(x: Column, prev: Column) -> Column:
+    """``relative_change``, null also where it is no usable number."""
+    return finite_or_null(relative_change(x, prev))
 
 
 def relative_change_float32(x: Column, prev: Column) -> Column:

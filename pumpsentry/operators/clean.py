@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpsentry.functions.columns import relative_change, relative_change_float32, zero_to_null
+from pumpsentry.functions.columns import finite_or_null, relative_change, relative_change_float32, zero_to_null
 from pumpsentry.operators.series import previous_values
 from pumpsentry.sources.schemas import MEASURES, SERIES_KEY
 
@@ -91,9 +91,9 @@ def returns(candles: DataFrame, fill: bool = False, precision: str = "double") -
 
 
 def complete_returns(rets: DataFrame) -> DataFrame:
-    """Rows where all five returns are present."""
+    """Rows where all five returns are present and finite."""
     cond = None
     for r in RETURN_COLUMNS:
-        c = F.col(r).isNotNull()
+        c = finite_or_null(F.col(r)).isNotNull()
         cond = c if cond is None else cond & c
     return rets.where(cond)

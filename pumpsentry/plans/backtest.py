@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpsentry.config import FULL, SCREENED, DetectorConfig
-from pumpsentry.functions.columns import relative_change
+from pumpsentry.functions.columns import finite_change
 from pumpsentry.operators.clean import mask_zero_volume
 from pumpsentry.operators.scoring import TreeModel, score
 from pumpsentry.operators.screen import is_pump
@@ -69,8 +69,8 @@ def _row_parts(candles: DataFrame) -> DataFrame:
     fv, pv = F.col("volume"), F.col("_p_volume")
     step = scanned.select(
         *SERIES_KEY, "ts", "raw_volume", fv.alias("fv"), pv.alias("pv"),
-        *[relative_change(F.col(m), F.col(f"_p_{m}")).alias(f"r_{m}") for m in _FIXED],
-        relative_change(fv, pv).alias("r_volume"))
+        *[finite_change(F.col(m), F.col(f"_p_{m}")).alias(f"r_{m}") for m in _FIXED],
+        finite_change(fv, pv).alias("r_volume"))
     fv, pv = F.col("fv"), F.col("pv")
     both = fv.isNotNull() & pv.isNotNull()
     real_v = both & (fv != 0) & (pv != 0)
@@ -252,7 +252,7 @@ def _strict_states(candles: DataFrame, start: _dt.datetime, end: _dt.datetime, m
     Nothing is imputed or carried forward there, so a return never changes and all statistics are plain running sums.
     """
     rows = previous_values(mask_zero_volume(candles), list(MEASURES), fill=False)
-    rows = rows.select(*SERIES_KEY, "ts", "volume", *[relative_change(F.col(m), F.col(f"_p_{m}")).alias(f"r_{m}") for m in MEASURES])
+    rows = rows.select(*SERIES_KEY, "ts", "volume", *[finite_change(F.col(m), F.col(f"_p_{m}")).alias(f"r_{m}") for m in MEASURES])
     whole = F.forall(F.array(*[F.col(f"r_{m}") for m in MEASURES]), lambda r: r.isNotNull())
     rows = rows.withColumn("whole", whole)
     sums = {"n_rows": F.lit(1), "vol_sum": F.col("volume"), "n": F.when(F.col("whole"), 1)}

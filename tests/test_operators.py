@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 import pytest
 from pyspark.sql import Window
@@ -244,11 +243,15 @@ def test_acceptance_decode_and_rejects(spark):
     assert rej == [(6, 2, "length"), (6, 3, "length"), (6, 4, "no_time")]
 
 
-def test_relative_change_is_null_for_non_finite(spark):
-    from pumpsentry.functions.columns import relative_change
+def test_infinite_returns_stay_until_cleaning(spark):
+    from pumpsentry.functions.columns import finite_change, relative_change
     df = spark.createDataFrame([(1.0, 0.0), (float("inf"), 1.0), (3.0, 2.0)], "x double, p double")
-    got = [r[0] for r in df.select(relative_change(F.col("x"), F.col("p"))).collect()]
-    assert got[0] is None and got[1] is None and math.isclose(got[2], 0.5)
+    got = [tuple(r) for r in df.select(relative_change(F.col("x"), F.col("p")), finite_change(F.col("x"), F.col("p"))).collect()]
+    assert got == [(None, None), (float("inf"), None), (0.5, 0.5)]
+    prices = _series(spark, [1.0, float("inf"), 2.0, 3.0])
+    returns = C.returns(prices.select("doc_id", "ts", "exchange", "symbol", *[F.col("close").alias(m) for m in ("open", "high", "low", "close", "volume")]))
+    assert [r.r_close for r in returns.orderBy("ts").collect()] == [None, float("inf"), -1.0, 0.5]
+    assert [r.r_close for r in C.complete_returns(returns).orderBy("ts").collect()] == [-1.0, 0.5]
 
 
 def test_feed_json_lines_match_html_safe_json(spark):
