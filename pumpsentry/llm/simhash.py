@@ -98,7 +98,8 @@ def _compare(fps: np.ndarray, group: np.ndarray, member: np.ndarray, max_bits: i
     at = np.arange(len(fps))
     step = 1
     while len(at := at[at + step < len(fps)]) and len(at := at[group[at] == group[at + step]]):
-        near = np.bitwise_count(fps[at] ^ fps[at + step]) <= max_bits
+        # Of a negative number, bitwise_count would count the bits of its absolute value.
+        near = np.bitwise_count((fps[at] ^ fps[at + step]).view(np.uint64)) <= max_bits
         near &= member[at] | member[at + step]
         if near.any():
             left.append(fps[at[near]])

@@ -94,8 +94,14 @@ def test_near_links_connect_what_brute_force_connects(spark, leaf_rows):
     for f in fps[:60]:  # chains and a dense cluster
         fps += [f ^ 1 << rng.randrange(64) ^ 1 << rng.randrange(64) ^ 1 << rng.randrange(64)]
     fps += [fps[0] ^ (1 << i) ^ (1 << j) for i in range(12) for j in range(i)]
-    x = np.array(sorted(set(fps)), np.uint64).view(np.int64)
-    near = np.bitwise_count(x[:, None] ^ x[None, :]) <= 3
+    for i in (20, 40, 59, 62):  # pairs that differ in the sign and one more bit, and no third fingerprint beside them
+        f = rng.getrandbits(64)
+        fps += [f, f ^ 1 << 63 ^ 1 << i]
+    f = rng.getrandbits(64)
+    fps += [f, f ^ 0b1111 << 60]  # 4 bits apart
+    fps = sorted(set(fps))
+    x = np.array(fps, np.uint64).view(np.int64)
+    near = np.array([[(a ^ b).bit_count() <= 3 for b in fps] for a in fps])
     label = np.arange(len(x))
     while not np.array_equal(label, new := np.array([label[row].min() for row in near])):
         label = new
