@@ -21,7 +21,11 @@ LONGEST_TRAINING_PAGE = 200_000  # characters
 
 # --- blocks ----------------------------------------------------------------------------------------------------------
 
-HIDDEN = ("script", "style", "template", "noscript", "head", "title", "svg", "select", "textarea", "iframe")
+# A head is skipped whole if it is closed and holds only what may stand there.  Of other heads, whose end is left out or
+# misplaced, the elements are read one by one, as a title, script or style is hidden on its own.
+_CLOSED_HEAD = (r"head(?=[\s>][^<]*(?:<(?:(?:title|base|link|meta|script|style|noscript|template)\b|(?!/head\b)[^a-z])[^<]*)*"
+                r"</head\b)")
+HIDDEN = ("script", "style", "template", "noscript", _CLOSED_HEAD, "title", "svg", "select", "textarea", "iframe")
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -75,7 +79,7 @@ def page_blocks(page: str | None) -> list[Block]:
             if any(t == tag for t, _ in stack):
                 while stack.pop()[0] != tag:
                     pass
-        elif tag not in VOID:
+        elif tag not in VOID and tag != "head":  # nothing visible is inside a head
             if stack and stack[-1][0] == tag and tag in ("p", "li", "td", "tr", "dd", "dt", "option"):
                 stack.pop()  # these end where the next one begins
             names = [tag] + [w for n in _NAMES.findall(m[4]) for w in _WORD.findall("".join(n).lower())]

@@ -232,6 +232,16 @@ def test_site_boilerplate_goes(spark):
     assert {(r.site, r.text, r.n_dropped) for r in out} == {*(("s", f"line {i}", 3) for i in range(20)), ("t", "Menu\nShare", 0), ("t", None, 0), (None, "", 0), (None, "x", 0)}
 
 
+@pytest.mark.parametrize("head", [
+    "<head><title>T</title><style>p{}</style></head>", "<head><title>T</title><meta charset=utf-8>", "<head lang=en><script>'<p>'</script>",
+    "<head><title>T</head>", "<HEAD>\n<link rel=x><noscript><img src=x></noscript></HEAD>", "<head><!-- <p> --><title>T</title>"])
+@pytest.mark.parametrize("body", ["<body>", ""])
+def test_text_after_any_head_is_read(head, body):
+    after = body + "<article><p>A story.</p><iframe></head></iframe><p>Its end.</article>"
+    assert extraction.page_blocks("<html>" + head + after) == extraction.page_blocks("<html>" + after)
+    assert [b.text for b in extraction.page_blocks("<html>" + head + after)] == ["A story.", "Its end."]
+
+
 def test_main_text_of_pages():
     page = ("<html><body><nav><a href=x>Home</a></nav><article><h1>A title</h1><p>One &amp; two,\n three sentences of a story.<p>More of it "
             "follows here, and it goes on.</article><footer>(c) 2020 all rights</footer>")
