@@ -13,12 +13,20 @@ MIN_PAGES = 3
 
 # Elements whose content is never shown, and comments.
 _HIDDEN = r"(?is)<(script|style|template|noscript)\b.*?</\1\s*>|<!--.*?-->"
+# Line breaks of the source, which show as a space except in preformatted text; that is matched whole and kept.
+_WRAP = r"(?is)(<pre[\s>].*?(?:</pre\s*>|\z))|\s*[\r\n]\s*"
+# Tags that end a line of text.  All others, known or not, stand within a line.
+_BREAK = (r"(?i)</?(?:address|article|aside|blockquote|body|br|button|caption|center|dd|details|dialog|dir|div|dl|dt|fieldset|"
+          r"figcaption|figure|footer|form|h[1-6]|head|header|hgroup|hr|html|iframe|legend|li|main|menu|nav|ol|optgroup|option|p|pre|"
+          r"search|section|select|summary|table|tbody|td|textarea|tfoot|th|thead|title|tr|ul)(?=[\s/>])[^<>]*>")
 _TAG = r"<[^<>]*>"
 
 
 def visible_lines(html: Column) -> Column:
-    """The text between tags, one line for each piece."""
-    text = F.regexp_replace(F.regexp_replace(html, _HIDDEN, "\n"), _TAG, "\n")
+    """The text of a page, with a line for each piece between block-level tags or ``br``."""
+    text = F.regexp_replace(html, _HIDDEN, "")
+    text = F.when(text.contains("\n") | text.contains("\r"), F.regexp_replace(text, _WRAP, "$1 ")).otherwise(text)
+    text = F.regexp_replace(F.regexp_replace(text, _BREAK, "\n"), _TAG, "")
     return F.trim(F.regexp_replace(text, r"\s*\n\s*", "\n"), F.lit(" \n\t\r"))
 
 

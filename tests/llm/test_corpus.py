@@ -242,6 +242,14 @@ def test_text_after_any_head_is_read(head, body):
     assert [b.text for b in extraction.page_blocks("<html>" + head + after)] == ["A story.", "Its end."]
 
 
+def test_inline_tags_and_wrapped_source_keep_a_line_whole(spark):
+    pages = ["<!DOCTYPE html><title>T</title><ul><li><a href=x>Home</a></li><li>News</li></ul><p>Do <em>not</em>\n   open<!-- x --> <x-y>the</x-y> "
+             "<A HREF=y>door</A>.<br/>Un<b>til</b> noon<script>'<p>'</script>!</p><address>A</address>B<pre class=c>one\n<i>two</i>\n</pre>C\nD", None, ""]
+    df = spark.createDataFrame(list(enumerate(pages)), "id long, html string").orderBy("id")
+    assert [r.t for r in df.select(boilerplate.visible_lines(F.col("html")).alias("t")).collect()] == [
+        "T\nHome\nNews\nDo not open the door.\nUntil noon!\nA\nB\none\ntwo\nC D", None, ""]
+
+
 def test_main_text_of_pages():
     page = ("<html><body><nav><a href=x>Home</a></nav><article><h1>A title</h1><p>One &amp; two,\n three sentences of a story.<p>More of it "
             "follows here, and it goes on.</article><footer>(c) 2020 all rights</footer>")
