@@ -21,8 +21,8 @@ TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
 # Ids that one grammar covers; a document longer than this has a shard of its own.
 SHARD_IDS = 1 << 20
-# A pair is replaced if it occurs at least this often in its shard; so many times all frequent pairs are replaced.
-MIN_COUNT, ROUNDS = 24, 6
+# A pair is replaced if it occurs at least this often in its shard.
+MIN_COUNT = 24
 
 # --- tokens ----------------------------------------------------------------------------------------------------------
 
@@ -82,19 +82,17 @@ def _slot(pair: np.ndarray) -> np.ndarray:
     return ((pair * np.int64(-7046029254386353131)).view(np.uint64) >> np.uint64(43)).view(np.int64)
 
 
-def compress(ids: np.ndarray, min_count: int = MIN_COUNT, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, int]:
+def compress(ids: np.ndarray, min_count: int = MIN_COUNT) -> tuple[np.ndarray, np.ndarray, int]:
     """(sequence, rules, base): symbol ``base + i`` stands for the two symbols ``rules[i]``.
 
     Each round counts all neighbouring pairs and replaces the frequent ones; where two of them overlap, the more
     frequent one wins.  Of frequent pairs that share a hash, the others wait for the next round.  Rules may use the
-    symbols of earlier rounds.
+    symbols of earlier rounds.  The rounds end when no pair is frequent; each works on a shorter sequence.
     """
     seq = ids.astype(np.int64)
     base = int(seq.max(initial=0)) + 1
     rules, top = [], base
-    for _ in range(rounds):
-        if len(seq) < 2 * min_count:
-            break
+    while len(seq) > min_count:
         pair = (seq[:-1] << 32) | seq[1:]
         # Counts of hashed pairs are upper bounds, which spare most pairs the exact count.
         slot = _slot(pair)

@@ -192,6 +192,15 @@ def test_grammar_gives_random_access():
                 assert np.array_equal(token_files.decode(seq, rules, lengths, base, a, b), ids[a:b])
 
 
+def test_grammar_covers_long_copies():
+    rng = np.random.default_rng(2)
+    ids = np.concatenate([np.r_[passage, rng.integers(0, 5000, 9)] for passage in [rng.integers(0, 5000, 1000)] for _ in range(60)])
+    seq, rules, base = token_files.compress(ids)
+    assert np.array_equal(token_files.expand(seq, rules, base), ids)
+    assert token_files.expansion_lengths(rules, base).max() > 500
+    assert np.unique(seq[:-1] << 32 | seq[1:], return_counts=True)[1].max() < token_files.MIN_COUNT
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     x = np.floor(rng.normal(0, 20, (900, 8)))
