@@ -47,26 +47,52 @@ def _best_stretch(text: Column, text_at: Column, item: Column, item_at: Column)
     return F.aggregate(steps, F.struct(F.lit(0).alias("now"), F.lit(0).alias("best")), add, lambda run: run["best"])
 
 
+def _whole_items(texts: DataFrame, bench: DataFrame) -> DataFrame | None:
+    """(key, item_id, score, at) for every place where a text holds an item too short for a mask, word for word.
+
+    None if there is no such item.
+    """
+    short = bench.where(F.size("item").between(1, SPAN - 1))
+    lengths = sorted(r.n for r in short.select(F.size("item").alias("n")).distinct().collect())
+    if not lengths:
+        return None
+    if short.count() <= BROADCAST_SEEDS:
+        short = F.broadcast(short)
+
+    def places(n: int) -> Column:
+        starts = F.when(F.size("words") >= n, F.sequence(F.lit(0), F.size("words") - n)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda at: F.struct(at.alias("at"), F.lit(n).alias("n")))
+
+    runs = (texts.select("key", "words", F.explode(F.concat(*map(places, lengths))).alias("place"))
+            .select("key", "place.at", F.slice("words", F.col("place.at") + 1, F.col("place.n")).alias("item")))
+    return runs.join(short, "item").select("key", "item_id", F.size("item").alias("score"), "at")
+
+
 def leaked_passages(texts: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs (key, item_id) of a text that holds a passage of a benchmark item, with the passage's strength.
 
     ``texts`` has ``key`` and ``text``, ``items`` has ``item_id`` and ``text``.  ``score`` is the surplus of equal over
-    changed words in the best stretch, ``at`` the word of the text where its first hit lies.  Items and texts of fewer
-    words than a mask spans cannot match; nor can null texts.  Repeated keys count as one text.
+    changed words in the best stretch, ``at`` the word of the text where its first hit lies.  An item of fewer words than
+    a mask spans is found where a text holds all of it unchanged, be it a single word.  Items without words and null texts
+    match nothing.  Repeated keys count as one text.
     """
     bench = written(items.select("item_id", words(F.col("text")).alias("words")), "benchmark-words")
     seeds = written(_seeds(bench, "item_id").select("seed", "item_id", F.col("at").alias("item_at")).distinct(), "seeds")
     bench = bench.select("item_id", F.col("words").alias("item")).distinct()
+    texts = texts.select("key", words(F.col("text")).alias("words"))
+    whole = _whole_items(texts, bench)
     if seeds.count() <= BROADCAST_SEEDS:
         seeds, bench = F.broadcast(seeds), F.broadcast(bench)
-    hits = _seeds(texts.select("key", words(F.col("text")).alias("words")), "key").join(seeds, "seed")
+    hits = _seeds(texts, "key").join(seeds, "seed")
     # Only the words around the hit go on.
     first = F.greatest(F.col("at") - REACH, F.lit(0))
     hits = hits.select("key", "item_id", "at", "item_at", (F.col("at") - first).alias("hit"),
                        F.slice("words", first + 1, F.lit(SPAN + 2 * REACH)).alias("near")).join(bench, "item_id")
     score = _best_stretch(F.col("near"), F.col("hit"), F.col("item"), F.col("item_at"))
     needed = F.least(F.lit(MIN_SCORE), F.size("item") - MARGIN)
-    return (hits.select("key", "item_id", "at", score.alias("score"), needed.alias("needed")).where("score >= needed")
+    found = (hits.select("key", "item_id", "at", score.alias("score"), needed.alias("needed")).where("score >= needed")
+             .select("key", "item_id", "score", "at"))
+    return ((found if whole is None else found.union(whole))
             .groupBy("key", "item_id").agg(F.max("score").alias("score"), F.min("at").alias("at")))
 
 

@@ -138,6 +138,15 @@ def test_leaks_are_found_through_changed_words(spark):
     assert decontamination.leaked_passages(rows, bench.limit(0)).count() == 0
 
 
+def test_short_items_are_found_whole(spark):
+    bench = spark.createDataFrame([(0, "Who wrote it?"), (1, "\u6771\u4eac\u306f\u9996\u90fd"), (2, "one two three four five six seven eight nine ten"), (3, "?"), (4, None)],
+                                  "item_id long, text string")
+    texts = ["And who wrote it, then?", "who wrote", "\u5929\u6c17\u3002\u6771\u4eac\u306f\u9996\u90fd\u3002", "zero one two three four five six seven eight nine ten", "who wrote it", "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
+    found = {tuple(r) for r in decontamination.leaked_passages(rows, bench).select("key", "item_id", "score", "at").collect()}
+    assert found == {(0, 0, 3, 1), (2, 1, 1, 1), (3, 2, 10, 1), (4, 0, 3, 0)}
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")  # the smaller tables label too few toxic documents to learn from
     labels = spark.read.parquet(f"{folder}/labels.parquet")
