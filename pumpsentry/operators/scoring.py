@@ -3,9 +3,10 @@
 The model table has one row per node: ``tree_id, node_id, feature, threshold,
 left_id, right_id, missing_id, leaf``.  At an inner node the row goes to
 ``missing_id`` when the feature is null, to ``left_id`` when
-``feature < threshold`` and to ``right_id`` otherwise; a node with a leaf value
-ends the walk.  The margin is the sum of the leaves reached, and a series is
-flagged when the margin is above 0.
+``feature < threshold`` and to ``right_id`` otherwise; a node without a feature
+ends the walk with its leaf.  A tree whose walk meets a null where it needs a
+threshold, a child or a leaf adds 0.  The margin is the sum of the leaves
+reached, and a series is flagged when the margin is above 0.
 
 A validated model is flattened into node arrays, shipped once per task, and all
 rows of a batch walk down each tree together.  Only one row per series crosses
@@ -69,26 +70,19 @@ def build_model(nodes, feature_columns=FEATURE_COLUMNS) -> TreeModel:
         trees.setdefault(nd.tree_id, {})[nd.node_id] = nd
     allowed = set(feature_columns)
     for tid, tree in trees.items():
-        if 0 not in tree:
-            raise ModelError(f"tree {tid} has no root node 0")
         for nd in tree.values():
-            if nd.feature is not None:
-                if nd.feature not in allowed:
-                    raise ModelError(f"tree {tid} node {nd.node_id}: unknown feature {nd.feature!r}")
-                if nd.threshold is None:
-                    raise ModelError(f"tree {tid} node {nd.node_id}: inner node without threshold")
-                for child in (nd.left_id, nd.right_id, nd.missing_id):
-                    if child is None or child not in tree:
-                        raise ModelError(f"tree {tid} node {nd.node_id}: child {child} does not exist")
-            elif nd.leaf is None:
-                raise ModelError(f"tree {tid} node {nd.node_id}: neither feature nor leaf")
+            if nd.feature is not None and nd.feature not in allowed:
+                raise ModelError(f"tree {tid} node {nd.node_id}: unknown feature {nd.feature!r}")
+            for child in (nd.left_id, nd.right_id, nd.missing_id):
+                if child is not None and child not in tree:
+                    raise ModelError(f"tree {tid} node {nd.node_id}: child {child} does not exist")
         _check_acyclic(tid, tree)
     return TreeModel(trees=dict(sorted(trees.items())), feature_columns=tuple(feature_columns))
 
 
 def _check_acyclic(tid, tree):
     state: dict = {}
-    stack = [(0, False)]
+    stack = [(0, False)] if 0 in tree else []
     while stack:
         nid, done = stack.pop()
         if done:
@@ -102,7 +96,7 @@ def _check_acyclic(tid, tree):
         stack.append((nid, True))
         nd = tree[nid]
         if nd.feature is not None:
-            for child in {nd.left_id, nd.right_id, nd.missing_id}:
+            for child in {nd.left_id, nd.right_id, nd.missing_id} - {None}:
                 if state.get(child) == 1:
                     raise ModelError(f"tree {tid} has a cycle through node {child}")
                 if state.get(child) != 2:
@@ -115,7 +109,8 @@ def _score_pandas(model: TreeModel, key_cols, out_schema):
     for tid, tree in model.trees.items():
         for nid in tree:
             index[(tid, nid)] = len(index)
-    n = len(index)
+    nowhere = len(index)  # stands for a missing node: a leaf of 0
+    n = nowhere + 1
     feat = np.full(n, -1, dtype=np.int64)
     thr = np.zeros(n)
     left = np.zeros(n, dtype=np.int64)
@@ -125,17 +120,20 @@ def _score_pandas(model: TreeModel, key_cols, out_schema):
     fpos = {c: i for i, c in enumerate(model.feature_columns)}
     roots = []
     for tid, tree in model.trees.items():
-        roots.append(index[(tid, 0)])
+        roots.append(index.get((tid, 0), nowhere))
         for nid, nd in tree.items():
             g = index[(tid, nid)]
             if nd.feature is None:
-                leaf[g] = nd.leaf
+                leaf[g] = 0.0 if nd.leaf is None else nd.leaf
             else:
                 feat[g] = fpos[nd.feature]
-                thr[g] = nd.threshold
-                left[g] = index[(tid, nd.left_id)]
-                right[g] = index[(tid, nd.right_id)]
-                miss[g] = index[(tid, nd.missing_id)]
+                miss[g] = index.get((tid, nd.missing_id), nowhere)
+                if nd.threshold is None:
+                    left[g] = right[g] = nowhere
+                else:
+                    thr[g] = nd.threshold
+                    left[g] = index.get((tid, nd.left_id), nowhere)
+                    right[g] = index.get((tid, nd.right_id), nowhere)
     roots_arr = np.array(roots, dtype=np.int64)
     feature_columns = list(model.feature_columns)
 

@@ -205,15 +205,14 @@ walk AS (
   FROM f CROSS JOIN (SELECT DISTINCT tree_id FROM t) r
   UNION ALL
   SELECT w.exchange, w.symbol, w.tree_id,
-         CASE WHEN v.val IS NULL THEN n.missing_id WHEN v.val < n.threshold THEN n.left_id ELSE n.right_id END
+         CASE WHEN v.val IS NULL THEN n.missing_id WHEN v.val < n.threshold THEN n.left_id
+              WHEN v.val >= n.threshold THEN n.right_id END
   FROM walk w
   JOIN t n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
   JOIN v ON v.exchange = w.exchange AND v.symbol = w.symbol AND v.feature = n.feature
-  WHERE n.leaf IS NULL
 )
-SELECT w.exchange, w.symbol, sum(n.leaf) AS margin, CAST(sum(n.leaf) > 0 AS INTEGER) AS pumped
-FROM walk w JOIN t n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
-WHERE n.leaf IS NOT NULL
+SELECT w.exchange, w.symbol, coalesce(sum(n.leaf), 0) AS margin, CAST(coalesce(sum(n.leaf), 0) > 0 AS INTEGER) AS pumped
+FROM walk w LEFT JOIN t n ON n.tree_id = w.tree_id AND n.node_id = w.node_id AND n.feature IS NULL
 GROUP BY w.exchange, w.symbol
 """
 

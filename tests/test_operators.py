@@ -192,7 +192,28 @@ def test_model_validation_fails_on_bad_tables():
     with pytest.raises(ModelError):
         build_model([Node(0, 0, "no_such_feature", 0.0, 1, 1, 1, None), Node(0, 1, None, None, None, None, None, 1.0)])
     with pytest.raises(ModelError):
-        build_model([Node(0, 0, "mean_close", 0.0, 1, None, 1, None), Node(0, 1, None, None, None, None, None, 1.0)])
+        build_model([Node(0, 0, "mean_close", 0.0, 1, None, 1, None), Node(0, 1, "mean_close", 0.0, 0, None, None, None)])
+
+
+def test_trees_that_meet_a_null_add_nothing(spark):
+    """Made-up trees, one for each null that a walk can meet, beside one whole tree of margin 1."""
+    feats = spark.createDataFrame([("mexc", "LOW/USDT", -1.0), ("mexc", "HIGH/USDT", 1.0), ("mexc", "NONE/USDT", None)],
+                                  "exchange string, symbol string, mean_close double")
+    for c in schemas.FEATURE_COLUMNS:
+        if c != "mean_close":
+            feats = feats.withColumn(c, F.lit(1.0))
+
+    def margins(*nodes):
+        rows = score(feats, build_model([Node(9, 0, None, None, None, None, None, 1.0), *nodes])).collect()
+        return [{r.symbol: r.margin for r in rows}[s] for s in ("LOW/USDT", "HIGH/USDT", "NONE/USDT")]
+
+    leaf = Node(0, 1, None, None, None, None, None, 10.0)
+    assert margins(Node(0, 0, "mean_close", 0.0, None, 1, 1, None), leaf) == [1.0, 11.0, 11.0]
+    assert margins(Node(0, 0, "mean_close", 0.0, 1, None, 1, None), leaf) == [11.0, 1.0, 11.0]
+    assert margins(Node(0, 0, "mean_close", 0.0, 1, 1, None, None), leaf) == [11.0, 11.0, 1.0]
+    assert margins(Node(0, 0, "mean_close", None, 1, 1, 1, None), leaf) == [1.0, 1.0, 11.0]
+    assert margins(Node(0, 0, None, 0.0, 1, 1, 1, None), leaf) == [1.0, 1.0, 1.0]
+    assert margins(leaf) == [1.0, 1.0, 1.0]  # no root
 
 
 def test_new_alerts_prefers_mexc_and_skips_known(spark):

@@ -9,7 +9,6 @@ import pytest
 
 from pumpsentry import jobs
 from pumpsentry import reference_sql as R
-from pumpsentry.operators.scoring import ModelError
 from tests.helpers import assert_same_rows
 
 TABLES = ("candles", "markets", "responses", "alerts", "series_labels", "trees", "pump_trees", "candle_export")
@@ -74,10 +73,6 @@ SQL_BY_JOB = {
 }
 # Jobs whose function name differs from the query name.
 JOB_FUNCTIONS = {"series_stats_rows": "series_stats_rows_full"}
-# The odd tables hold a tree table with missing child ids, which scoring must reject.
-REJECTS_ODD_MODEL = {"score_series", "flagged_series", "new_alerts", "detect_full", "detect_screened",
-                     "detect_lookback", "evaluate_model", "detection_funnel",
-                     "detect_screened_float32", "stream_detect", "hourly_run", "missed_pumps"}
 
 
 def _folders(root):
@@ -99,10 +94,6 @@ def _duck(folder):
 def test_job_matches_reference_sql(spark, data_root, name):
     job = getattr(jobs, JOB_FUNCTIONS.get(name, name))
     for folder in _folders(data_root):
-        if name in REJECTS_ODD_MODEL and os.path.basename(folder) == "odd":
-            with pytest.raises(ModelError):
-                job(spark, folder)
-            continue
         actual = job(spark, folder).toPandas()
         expected = _duck(folder).execute(SQL_BY_JOB[name]).df()
         assert_same_rows(actual, expected)
