@@ -37,6 +37,8 @@ from pumpsentry.plans import backtest as BT
 from pumpsentry.plans import detect as D
 from pumpsentry.plans import ingest as PI
 from pumpsentry.plans import store as ST
+from pumpsentry.plans.history import CandleHistory, missing_requests
+from pumpsentry.plans.snapshots import SnapshotTable
 from pumpsentry.session import ensure_utc, store_dir
 from pumpsentry.sources import schemas
 from pumpsentry.sources import tables as TB
@@ -435,10 +437,47 @@ def candle_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candle_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge decoded candles into the history, one version per candle hour, replacing the table atomically."""
     ensure_utc(spark)
-    merged = PI.upsert_candles(TB.read_stored_candles(spark, tables_dir), candle_decode(spark, tables_dir))
-    path = os.path.join(_namespace(spark, "candle_upsert", tables_dir), "merged")
-    ST.replace_table(spark, merged, path)
-    return spark.read.schema(merged.schema).parquet(ST.current_version(spark, path))
+    history = CandleHistory(spark, _namespace(spark, "candle_upsert", tables_dir))
+    history.add_documents(TB.read_stored_candles(spark, tables_dir))
+    history.ingest(TB.read_responses(spark, tables_dir))
+    return history.rows()
+
+
+def _shared_history(spark: SparkSession, tables_dir: str) -> CandleHistory:
+    """The history after the dump is restored and all landed responses are in; every step may run again."""
+    ensure_utc(spark)
+    history = CandleHistory(spark, _namespace(spark, "history", tables_dir))
+    stored = TB.read_stored_candles(spark, tables_dir)
+    history.add_documents(stored)
+    history.restore(stored, spark.read.parquet(TB.table_path(tables_dir, "candle_export")))
+    history.ingest(TB.read_responses(spark, tables_dir))
+    history.ingest(_later_responses(spark, tables_dir), feed=1)
+    return history
+
+
+def shared_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One version of every candle hour ever stored, restored or fetched, with its source."""
+    return _shared_history(spark, tables_dir).rows()
+
+
+def daily_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily candles of every market in the shared history, with the busiest hour of each day."""
+    return _shared_history(spark, tables_dir).daily.read()
+
+
+def refetch_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch requests that would close every hole in the shared history of the markets still listed."""
+    return missing_requests(quote_markets(spark, tables_dir), _shared_history(spark, tables_dir).rows())
+
+
+def history_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert table after screened detection on the shared history, run at the hour of its newest candle."""
+    history = _shared_history(spark, tables_dir)
+    newest = history.rows().agg(F.unix_seconds(F.max("ts"))).first()[0]
+    alerts = ST.AlertStore(spark, TB.read_stored_alerts(spark, tables_dir), os.path.join(history.root, "alerts"))
+    if newest is not None:
+        history.detect(_pump_model(spark, tables_dir), alerts, _dt.datetime.fromtimestamp(newest, _dt.timezone.utc))
+    return alerts.whole()
 
 
 def restore_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -457,14 +496,34 @@ def hourly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
                          _model(spark, tables_dir), store, os.path.join(root, "ingest"))
 
 
+def _later_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TB.read_table(spark, tables_dir, "later_responses", schemas.RESPONSES)
+
+
 def alert_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The alert table after every later hourly run, each on the candles and alerts that the runs before it appended."""
     ensure_utc(spark)
     root = _namespace(spark, "alert_store", tables_dir)
-    store = ST.AlertStore(spark, TB.read_stored_alerts(spark, tables_dir), os.path.join(root, "alerts"))
-    responses = spark.read.schema(schemas.RESPONSES).parquet(f"{tables_dir}/later_responses.parquet")
-    model = _pump_model(spark, tables_dir)
-    return PI.hourly_runs(spark, TB.read_stored_candles(spark, tables_dir), responses, model, store, os.path.join(root, "ingest"))
+    return _hourly_runs(spark, tables_dir, _run_alerts(spark, tables_dir, root), root)
+
+
+def _run_alerts(spark: SparkSession, tables_dir: str, root: str) -> ST.AlertStore:
+    return ST.AlertStore(spark, TB.read_stored_alerts(spark, tables_dir), os.path.join(root, "alerts"))
+
+
+def _hourly_runs(spark, tables_dir, alerts: ST.AlertStore, root: str, after=None) -> DataFrame:
+    return PI.hourly_runs(spark, TB.read_stored_candles(spark, tables_dir), _later_responses(spark, tables_dir), _pump_model(spark, tables_dir),
+                          alerts, os.path.join(root, "ingest"), after=after)
+
+
+def live_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert feed after each later hourly run, read from the alert table that the run has just appended to."""
+    ensure_utc(spark)
+    root = _namespace(spark, "live_feed", tables_dir)
+    alerts = _run_alerts(spark, tables_dir, root)
+    feeds = SnapshotTable(spark, os.path.join(root, "feeds"), schemas.LIVE_FEED, ["run_id"])
+    _hourly_runs(spark, tables_dir, alerts, root, lambda run: feeds.replace(A.live_feed(alerts.whole(), run)))
+    return feeds.read()
 
 
 # ---------------------------------------------------------------- streaming
@@ -514,6 +573,21 @@ def stream_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
                             _model(spark, tables_dir))
 
 
+def stream_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fetch request, whether its candles came in time, late or never."""
+    ensure_utc(spark)
+    root = _namespace(spark, "stream_run_status", tables_dir)
+    return SJ.stream_run_status(spark, _stream(spark, tables_dir, "responses", schemas.RESPONSES), root)
+
+
+def stream_watchlist(spark: SparkSession, tables_dir: str, window: tuple[_dt.datetime, _dt.datetime] | None = None) -> DataFrame:
+    """When each series entered and left the list of those that the past week shows as pumped, within the window (UTC)."""
+    start, end = window or replay_window(spark, tables_dir)
+    root = _namespace(spark, "stream_watchlist", tables_dir)
+    return SJ.stream_watchlist(spark, _stream(spark, tables_dir, "candles", schemas.STORED_CANDLES), root, _pump_model(spark, tables_dir),
+                               start, end, LOOKBACK_HOURS)
+
+
 def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One alert per symbol, ever, from the stream of classifier positives."""
     ensure_utc(spark)

@@ -63,6 +63,18 @@ def alert_feed(alerts: DataFrame) -> DataFrame:
             .withColumn("ticker", F.concat(F.col("exchange"), F.lit(":"), F.col("pair"))))
 
 
+def live_feed(alerts: DataFrame, run: int) -> DataFrame:
+    """The feed as it stands after ``run``, from an alert table (``run_id, detected_at, exchange, symbol``).
+
+    ``appended_by`` is the run that wrote an alert, null for alerts from before the runs.
+    """
+    known = alerts.where(F.col("run_id").isNull() | (F.col("run_id") <= run))
+    feed = alert_feed(known.select(F.struct("run_id", "symbol").alias("_id"), F.col("detected_at").alias("timestamp"), "exchange",
+                                   F.col("symbol").alias("coinName")))
+    return feed.select(F.lit(run).cast("long").alias("run_id"), F.col("alert_id.run_id").alias("appended_by"), "rank", "alert_id.symbol",
+                       "pair", "exchange", "detected", "title", "ticker")
+
+
 def _ascii_json(line):
     """Escape every non-ASCII UTF-16 unit as ``\\uxxxx`` (surrogate pairs stay pairs)."""
     units = F.regexp_extract_all(F.hex(F.encode(line, "UTF-16BE")), F.lit("(.{4})"), 1)

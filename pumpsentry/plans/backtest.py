@@ -58,19 +58,23 @@ def _ceil_hour(c):
     return F.when(floor == c, c).otherwise(floor + _hour())
 
 
-def _row_parts(candles: DataFrame) -> DataFrame:
+def row_parts(candles: DataFrame, sources: bool = False) -> DataFrame:
     """Per candle: raw volume, fixed returns, and the volume return split by imputation case.
 
+    With ``sources``, ``since`` is the time of the oldest candle that a complete row's returns rest on.
+
     Two projections: the returns and the completeness test are computed once
     as columns, then only referenced, so the generated code stays small.
     """
-    base = candles.select("doc_id", "ts", *SERIES_KEY, *MEASURES, F.col("volume").alias("raw_volume"))
-    scanned = previous_values(base, list(MEASURES), fill=True)
+    at = {m: F.when(F.col(m).isNotNull(), F.col("ts")).alias(f"at_{m}") for m in MEASURES} if sources else {}
+    base = candles.select("doc_id", "ts", *SERIES_KEY, *MEASURES, F.col("volume").alias("raw_volume"), *at.values())
+    scanned = previous_values(base, [*MEASURES, *(f"at_{m}" for m in at)], fill=True)
+    since = [F.least(*[F.col(f"_p_at_{m}") for m in at]).alias("since")] if sources else []
     fv, pv = F.col("volume"), F.col("_p_volume")
     step = scanned.select(
         *SERIES_KEY, "ts", "raw_volume", fv.alias("fv"), pv.alias("pv"),
         *[finite_change(F.col(m), F.col(f"_p_{m}")).alias(f"r_{m}") for m in _FIXED],
-        finite_change(fv, pv).alias("r_volume"))
+        finite_change(fv, pv).alias("r_volume"), *since)
     fv, pv = F.col("fv"), F.col("pv")
     both = fv.isNotNull() & pv.isNotNull()
     real_v = both & (fv != 0) & (pv != 0)
@@ -88,10 +92,11 @@ def _row_parts(candles: DataFrame) -> DataFrame:
         F.when(c & (fv == 0) & (pv != 0), _div(F.lit(1.0), pv)).alias("v_vA"),
         F.when(c & (fv != 0) & (pv == 0), fv).alias("v_vB"),
         F.when(c & (fv == 0) & (pv == 0), F.lit(1)).alias("is_vC"),
+        *([F.when(c, F.col("since")).alias("since")] if sources else []),
     )
 
 
-_PARTS = (*_FIXED, "vF", "vA", "vB")
+PARTS = (*_FIXED, "vF", "vA", "vB")
 # Parts whose own row count is needed (the others are counted by ``n_c``).
 _COUNTED = ("vA", "vB")
 
@@ -105,7 +110,7 @@ def _hour_aggregates(parts: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("n_rows"), F.sum("raw_volume").alias("vol_sum"),
             F.sum("nz_volume").alias("nz_sum"), F.count("nz_volume").alias("nz_n"),
             F.count("is_complete").alias("n_c"), F.count("is_vC").alias("n_vC")]
-    for p in _PARTS:
+    for p in PARTS:
         v = F.col(f"v_{p}")
         if p in _COUNTED:
             aggs.append(F.count(v).alias(f"n_{p}"))
@@ -123,7 +128,7 @@ def _running(hours: DataFrame) -> DataFrame:
         cols.append(F.sum(c).over(upto).alias(c))
     for p in _COUNTED:
         cols.append(F.sum(f"n_{p}").over(upto).alias(f"n_{p}"))
-    for p in _PARTS:
+    for p in PARTS:
         cols += [F.sum(f"s_{p}").over(upto).alias(f"s_{p}"),
                  F.sum(f"q_{p}").over(upto).alias(f"q_{p}"), F.min(f"lo_{p}").over(upto).alias(f"lo_{p}"),
                  F.max(f"hi_{p}").over(upto).alias(f"hi_{p}")]
@@ -184,7 +189,7 @@ def feature_timeline(candles: DataFrame, start: _dt.datetime, end: _dt.datetime,
         raise ValueError("the replay covers the unscreened profile (mean imputation, forward fill, double)")
     start_l, end_l = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     relevant = candles.where(F.col("ts") <= end_l)
-    state = _running(_hour_aggregates(_row_parts(relevant)))
+    state = _running(_hour_aggregates(row_parts(relevant)))
     last_seen = F.when(F.col("next_ts").isNull(), end_l).otherwise(
         F.least(end_l, _ceil_hour(F.col("next_ts")) - _hour()))
     state = (state.withColumn("from_hour", F.greatest(_ceil_hour(F.col("ts")), start_l))

@@ -19,6 +19,10 @@ from pumpsentry.operators.alerts import new_alerts
 from pumpsentry.operators.features import series_features
 from pumpsentry.operators.normalize import within_lookback
 from pumpsentry.operators.scoring import TreeModel, flagged, score
+from pumpsentry.plans.store import materialize
+from pumpsentry.sources.schemas import ALERTS
+
+MAX_LOOKUP = 1000
 
 
 @dataclass
@@ -48,8 +52,8 @@ def detection_stages(candles: DataFrame, cfg: DetectorConfig) -> Stages:
         candidates = S.pump_candidates(metrics, cfg.min_notional)
         history = S.candidate_history(candles, candidates)
         base = history
-        if cfg.precision == "float32":
-            base = C.narrow_to_float32(base)
+    if cfg.precision == "float32":
+        base = C.narrow_to_float32(base)
     eligible_h = C.eligible_with_health(base, cfg.min_candles)
     eligible = eligible_h.select(*base.columns)
     if cfg.zero_volume == "mean":
@@ -79,6 +83,22 @@ def detect(candles: DataFrame, model: TreeModel, prior_alerts: DataFrame, cfg: D
     return new_alerts(flagged_series(st, model), prior_alerts, cfg.as_of, cfg.exchanges)
 
 
+def detect_candidates(candles: DataFrame, candidates: DataFrame, model: TreeModel, prior_alerts: DataFrame, cfg: DetectorConfig,
+                      scratch: str) -> DataFrame:
+    """New alerts of the screened profile, given the series that passed the screen.
+
+    Only candles of these series are read: up to MAX_LOOKUP symbols are named to the scan, which skips the parts of the
+    table without them.  The rows found are written under ``scratch``, so that the later steps don't search again.
+    """
+    names = [r.symbol for r in candidates.select("symbol").limit(MAX_LOOKUP + 1).collect()]
+    if not names:
+        return candles.sparkSession.createDataFrame([], ALERTS)
+    if len(names) <= MAX_LOOKUP:
+        candles = candles.where(F.col("symbol").isin(names))
+    rows = materialize(candles.sparkSession, S.candidate_history(candles, candidates), scratch)
+    return detect(rows, model, prior_alerts, cfg.with_(screen=False))
+
+
 def funnel(stages: Stages, model: TreeModel, prior_alerts: DataFrame) -> DataFrame:
     """Row counts per stage of one profile, as ``profile, stage, n`` rows.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,12 @@ from pyspark.sql import types as T
 from pumpsentry.config import SCREENED, DetectorConfig
 from pumpsentry.functions.columns import nan_to_null
 from pumpsentry.operators import ingest as I
+from pumpsentry.operators import screen as S
 from pumpsentry.operators.normalize import normalize_candles, stored_as_candles
 from pumpsentry.operators.scoring import TreeModel
 from pumpsentry.plans import detect as D
 from pumpsentry.plans import store as ST
+from pumpsentry.plans.snapshots import SnapshotTable
 from pumpsentry.sources import schemas
 from pumpsentry.sources.documents import parse_dump
 from pumpsentry.sources.schemas import MEASURES
@@ -64,38 +67,44 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, root: str) -> In
     ``candles`` store (per exchange, date and run).
     """
     outcomes = I.request_outcomes(responses)
-    runs = responses.select("run_id").distinct()
+    runs = run_ids(responses)
     # Fix the exploded arrays once; decode, rejects and the store all read this.
     elements = _hold(spark, I.accepted_elements(responses, I.accepted_responses(outcomes)), runs, root, "elements", ELEMENTS)
-    store_elements(spark, elements.join(runs, "run_id", "left_semi"), runs, root)
+    store_elements(spark, elements.where(F.col("run_id").isin(runs)), runs, root)
     decoded, rejects = stored_elements(spark, root)
     return IngestOutput(decoded=decoded, rejects=rejects,
                         missing=_hold(spark, I.missing_markets(outcomes), runs, root, "missing", MISSING))
 
 
-def _hold(spark: SparkSession, df: DataFrame, runs: DataFrame, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """Write what ``runs`` now give in place of what they gave before, and read the whole table back."""
-    ST.replace_partitions(df.select(*schema.names), os.path.join(root, name), ["run_id"], runs)
-    return _held(spark, root, name, schema)
+def run_ids(responses: DataFrame) -> list[int]:
+    """The fetch runs of ``responses``: one for each hour of operation."""
+    return sorted(r[0] for r in responses.select("run_id").distinct().collect())
+
 
+def _table(spark: SparkSession, root: str, name: str, schema: T.StructType) -> SnapshotTable:
+    return SnapshotTable(spark, os.path.join(root, name), schema, ["run_id"])
 
-def _held(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    return ST.present(ST.read_table(spark, os.path.join(root, name), schema), ["run_id"])
+
+def _hold(spark: SparkSession, df: DataFrame, runs: list[int], root: str, name: str, schema: T.StructType) -> DataFrame:
+    """Write what ``runs`` now give in place of what they gave before, and read the whole table back."""
+    table = _table(spark, root, name, schema)
+    table.replace(df, table.held(run_id=runs))
+    return table.read()
 
 
-def store_elements(spark: SparkSession, elements: DataFrame, runs: DataFrame, root: str) -> None:
+def store_elements(spark: SparkSession, elements: DataFrame, runs: list[int], root: str) -> None:
     """Write the candles and rejects of accepted arrays as the whole content of ``runs`` in the tables under ``root``."""
     decoded = _hold(spark, I.decode_elements(elements), runs, root, "decoded", DECODED)
     _hold(spark, I.reject_elements(elements, "run_id"), runs, root, "rejects", REJECTS)
     batch = F.concat(F.lit("run-"), F.col("run_id").cast("string")).alias("batch")
-    ST.replace_batches(spark, decoded.join(runs, "run_id", "left_semi").select("*", batch), os.path.join(root, "candles"),
-                       runs.select(batch))
+    ST.replace_batches(spark, decoded.where(F.col("run_id").isin(runs)).select("*", batch), os.path.join(root, "candles"),
+                       [f"run-{r}" for r in runs])
 
 
 def stored_elements(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(decoded candles, rejects) of all runs under ``root``."""
-    return (_held(spark, root, "decoded", DECODED).select(*schemas.DECODED_CANDLES.names),
-            _held(spark, root, "rejects", REJECTS).select(*schemas.REJECTS.names))
+    return (_table(spark, root, "decoded", DECODED).read().select(*schemas.DECODED_CANDLES.names),
+            _table(spark, root, "rejects", REJECTS).read().select(*schemas.REJECTS.names))
 
 
 def stored_for_store(stored: DataFrame) -> DataFrame:
@@ -109,7 +118,7 @@ def load_into_store(stored: DataFrame, path: str, batch: str) -> None:
     frame = stored_for_store(stored)
     frame = frame.withColumn("batch", F.lit(batch))
     spark = stored.sparkSession
-    ST.replace_batches(spark, frame, path, spark.range(1).select(F.lit(batch).alias("batch")))
+    ST.replace_batches(spark, frame, path, [batch])
 
 
 def restore_dump(spark: SparkSession, stored: DataFrame, lines: DataFrame, root: str) -> DataFrame:
@@ -127,28 +136,6 @@ def restore_dump(spark: SparkSession, stored: DataFrame, lines: DataFrame, root:
             .unionByName(stored_as_candles(added).withColumn("restored", F.lit(True))))
 
 
-def upsert_candles(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-    """One version per ``(exchange, symbol, ts)``: the newest fetched row, else the newest stored row.
-
-    Fetched rows rank by ``(run_id, pos)``, stored rows by ``_id``; any
-    fetched row beats any stored row.  A ``max_by`` aggregate, combined
-    map-side, so a candle with many versions never gathers in one place.
-    """
-    s = stored.select(F.col("exchange"), F.col("coinName").alias("symbol"), F.col("timestamp").alias("ts"),
-                      *[nan_to_null(m).alias(m) for m in MEASURES],
-                      F.lit("stored").alias("source"),
-                      F.struct(F.lit(0).alias("f"), F.lit(0).cast("long").alias("run"),
-                               F.lit(0).alias("pos"), F.col("_id").alias("id")).alias("_rank"))
-    f = fetched.select("exchange", "symbol", "ts", *MEASURES, F.lit("fetched").alias("source"),
-                       F.struct(F.lit(1).alias("f"), F.col("run_id").alias("run"), F.col("pos").alias("pos"),
-                                F.lit("").alias("id")).alias("_rank"))
-    both = s.unionByName(f)
-    best = F.max_by(F.struct(*MEASURES, "source"), F.col("_rank")).alias("_b")
-    return (both.groupBy("exchange", "symbol", "ts").agg(best)
-            .select("exchange", "symbol", "ts", *[F.col(f"_b.{m}").alias(m) for m in MEASURES],
-                    F.col("_b.source").alias("source")))
-
-
 def latest_hourly_run(responses: DataFrame) -> int | None:
     """The newest run that fetched single candles (an hourly run)."""
     return responses.where(F.col("n_candles") == 1).agg(F.max("run_id")).first()[0]
@@ -166,10 +153,11 @@ def run_candles_as_history(decoded: DataFrame) -> DataFrame:
 
 
 def hourly_run(spark: SparkSession, stored: DataFrame, responses: DataFrame, model: TreeModel,
-               alerts: ST.AlertStore, root: str, cfg: DetectorConfig = SCREENED, run: int | None = None) -> DataFrame:
+               alerts: ST.AlertStore, root: str, cfg: DetectorConfig = SCREENED, run: int | None = None,
+               peaks: DataFrame | None = None) -> DataFrame:
     """Ingest one hourly fetch run, then run screened detection over the whole history.
 
-    ``run`` is the latest hourly run unless given.  The history is ``stored`` plus the candles of this run and of all
+    ``run`` is the latest hourly run unless given, and ``peaks`` are the busiest candles of ``stored`` if known.  The history is ``stored`` plus the candles of this run and of all
     earlier runs ingested under ``root``.  Returns the new alerts (also appended to the alert store).  The run's
     candles are appended to the store under the run's own batch, so a rerun replaces them; so are its alerts.
     """
@@ -180,18 +168,27 @@ def hourly_run(spark: SparkSession, stored: DataFrame, responses: DataFrame, mod
     out = ingest_responses(spark, responses.where(F.col("run_id") == F.lit(run)), root)
     new_rows = run_candles_as_history(out.decoded.where(F.col("run_id") <= F.lit(run)))
     new_rows = new_rows.where(F.col("exchange").isin(*cfg.exchanges) & F.col("symbol").endswith(cfg.quote_suffix))
-    history = normalize_candles(stored).unionByName(new_rows)
-    found = D.detect(history, model, alerts.prior(as_of), cfg.with_(as_of=as_of))
-    return alerts.publish(found, as_of, os.path.join(root, "scratch", f"alerts-{run}-{uuid.uuid4().hex[:8]}"))
+    history = normalize_candles(stored)
+    peaks = S.peak_candle(history) if peaks is None else peaks
+    candidates = S.screen(peaks.unionByName(new_rows), cfg.ratio, cfg.min_notional)
+    scratch = os.path.join(root, "scratch", f"run-{run}-{uuid.uuid4().hex[:8]}")
+    candidates = ST.materialize(spark, candidates, os.path.join(scratch, "candidates"))
+    found = D.detect_candidates(history.unionByName(new_rows), candidates, model, alerts.prior(as_of), cfg.with_(as_of=as_of),
+                                os.path.join(scratch, "candles"))
+    return alerts.publish(found, as_of, os.path.join(scratch, "alerts"))
 
 
 def hourly_runs(spark: SparkSession, stored: DataFrame, responses: DataFrame, model: TreeModel,
-                alerts: ST.AlertStore, root: str, cfg: DetectorConfig = SCREENED) -> DataFrame:
+                alerts: ST.AlertStore, root: str, cfg: DetectorConfig = SCREENED,
+                after: Callable[[int], None] | None = None) -> DataFrame:
     """Process every fetch run of ``responses`` in order of time; returns the whole alert table.
 
     Each run sees the candles and alerts that the runs before it appended.  The loop has one step per run, that is per
-    hour of operation.
+    hour of operation; ``after`` is called with each run once its alerts are in the table.
     """
-    for (run,) in responses.select("run_id").distinct().orderBy("run_id").collect():
-        hourly_run(spark, stored, responses, model, alerts, root, cfg, run)
+    peaks = ST.materialize(spark, S.peak_candle(normalize_candles(stored)), os.path.join(root, "scratch", f"peaks-{uuid.uuid4().hex[:8]}"))
+    for run in run_ids(responses):
+        hourly_run(spark, stored, responses, model, alerts, root, cfg, run, peaks)
+        if after:
+            after(run)
     return alerts.whole()

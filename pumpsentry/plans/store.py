@@ -1,4 +1,4 @@
-"""Written tables: the alert store, the candle store and atomic table replacement.
+"""Written tables: the alert store and the candle store.
 
 Appends are idempotent: every write goes to a partition owned by one run
 (the run hour for alerts, the fetch run for candles) and replaces only that
@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
-import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pumpsentry.plans.snapshots import SnapshotTable
 from pumpsentry.sources import schemas
 
 RUN_COL = "run_key"
@@ -46,23 +47,6 @@ def write_partitioned(df: DataFrame, path: str, partition_cols, fmt: str = "parq
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols, scope: DataFrame) -> None:
-    """Replace every partition named in ``scope``, also those for which ``df`` has no rows any more.
-
-    A dynamic overwrite leaves a partition alone when it gets no rows, so each partition in ``scope`` gets one row
-    that is null but for the partition columns.  ``present`` drops these rows when the table is read.
-    """
-    cols = list(partition_cols)
-    marks = scope.select(*cols).distinct().select(
-        *[F.col(f.name) if f.name in cols else F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields])
-    write_partitioned(df.unionByName(marks), path, cols)
-
-
-def present(df: DataFrame, partition_cols) -> DataFrame:
-    """Rows of a partitioned table without those that only mark a partition as empty."""
-    return df.dropna("all", subset=[c for c in df.columns if c not in partition_cols])
-
-
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a written table with its declared schema; a table never written reads as empty."""
     if not exists(spark, path):
@@ -81,7 +65,8 @@ class AlertStore:
 
     ``base`` is the stored form (``_id, timestamp, exchange, coinName``).
     Appended rows live under ``path`` partitioned by ``run_key`` (the run's
-    start in epoch seconds).  ``prior(run)`` is every alert written before
+    start in epoch seconds).  Each run is one commit, so a reader sees all of
+    its alerts or none.  ``prior(run)`` is every alert written before
     ``run``, so re-running a run sees the same alerts and rewrites the same
     partition.
     """
@@ -89,26 +74,21 @@ class AlertStore:
     def __init__(self, spark: SparkSession, base: DataFrame | None, path: str):
         self.spark = spark
         self.base = base
-        self.path = path
+        schema = T.StructType(list(schemas.ALERTS.fields) + [T.StructField(RUN_COL, T.StringType())])
+        self.table = SnapshotTable(spark, path, schema, [RUN_COL])
 
     @staticmethod
     def run_key(as_of: _dt.datetime) -> str:
         return str(int(as_of.timestamp()))
 
-    def appended(self) -> DataFrame | None:
-        if not exists(self.spark, self.path):
-            return None
-        schema = T.StructType(list(schemas.ALERTS.fields) + [T.StructField(RUN_COL, T.StringType())])
-        return present(self.spark.read.schema(schema).parquet(self.path), [RUN_COL])
+    def appended(self) -> DataFrame:
+        return self.table.read()
 
     def whole(self) -> DataFrame:
         """The alert table: ``run_id`` (null for the base), ``detected_at, exchange, symbol``."""
         base = self.base.select(F.lit(None).cast("long").alias("run_id"), F.col("timestamp").alias("detected_at"), "exchange",
                                 F.col("coinName").alias("symbol"))
-        more = self.appended()
-        if more is None:
-            return base
-        return base.unionByName(more.select(F.col(RUN_COL).cast("long").alias("run_id"), "detected_at", "exchange", "symbol"))
+        return base.unionByName(self.appended().select(F.col(RUN_COL).cast("long").alias("run_id"), "detected_at", "exchange", "symbol"))
 
     def prior(self, as_of: _dt.datetime | None = None) -> DataFrame:
         """Alerts in stored form (``coinName`` etc.), up to the given run."""
@@ -116,14 +96,11 @@ class AlertStore:
         if self.base is not None:
             parts.append(self.base.select("_id", "timestamp", "exchange", "coinName"))
         app = self.appended()
-        if app is not None:
-            if as_of is not None:
-                app = app.where(F.col(RUN_COL).cast("long") < int(self.run_key(as_of)))
-            parts.append(app.select(F.concat(F.lit("run-"), F.col(RUN_COL), F.lit("-"), F.col("symbol")).alias("_id"),
-                                    F.col("detected_at").alias("timestamp"), "exchange",
-                                    F.col("symbol").alias("coinName")))
-        if not parts:
-            return self.spark.createDataFrame([], schemas.STORED_ALERTS)
+        if as_of is not None:
+            app = app.where(F.col(RUN_COL).cast("long") < int(self.run_key(as_of)))
+        parts.append(app.select(F.concat(F.lit("run-"), F.col(RUN_COL), F.lit("-"), F.col("symbol")).alias("_id"),
+                                F.col("detected_at").alias("timestamp"), "exchange",
+                                F.col("symbol").alias("coinName")))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -132,81 +109,25 @@ class AlertStore:
     def publish(self, alerts: DataFrame, as_of: _dt.datetime, staging: str) -> DataFrame:
         """Fix the run's new alerts in ``staging``, append them if there are any, return them."""
         fixed = materialize(self.spark, alerts.select("detected_at", "exchange", "symbol"), staging)
-        run = fixed.withColumn(RUN_COL, F.lit(self.run_key(as_of)))
-        before = self.appended()
-        if not fixed.isEmpty():
-            write_partitioned(run, self.path, [RUN_COL])
-        elif before is not None and not before.where(F.col(RUN_COL) == self.run_key(as_of)).isEmpty():
-            # An earlier pass over this run had alerts that its data no longer give.
-            replace_partitions(run, self.path, [RUN_COL], self.spark.range(1).select(F.lit(self.run_key(as_of)).alias(RUN_COL)))
+        # If an earlier pass over this run had alerts that its data no longer give, they go.
+        self.table.replace(fixed.withColumn(RUN_COL, F.lit(self.run_key(as_of))), [(self.run_key(as_of),)])
         return fixed
 
 
 STORE_PARTITIONS = ["exchange", "date", "batch"]
 
 
-def replace_batches(spark: SparkSession, candles: DataFrame, path: str, batches: DataFrame) -> None:
-    """Store ``candles`` (``ts, exchange, symbol``, measures, ``batch``) as the whole content of ``batches``.
+def candle_store(spark: SparkSession, path: str) -> SnapshotTable:
+    """The appended candles (``ts, exchange, symbol``, measures) by exchange, candle date and the batch that wrote them."""
+    schema = T.StructType([*schemas.CANDLE_STORE.fields, T.StructField("batch", T.StringType())])
+    return SnapshotTable(spark, path, schema, STORE_PARTITIONS, ["symbol", "ts"])
 
-    The store is partitioned by exchange, candle date and batch.  Partitions that an earlier pass filled for one of
-    the batches, and that now get no candles, become empty.
-    """
-    frame = candles.select("ts", "exchange", "symbol", *schemas.MEASURES, F.to_date("ts").alias("date"), "batch")
-    if exists(spark, path):
-        held = read_candle_store(spark, path).select(*STORE_PARTITIONS).distinct()
-        held = materialize(spark, held.join(batches.select("batch").distinct(), "batch", "left_semi"),
-                           f"{path}-partitions-{uuid.uuid4().hex[:8]}")
-        replace_partitions(frame, path, STORE_PARTITIONS, held)
-    elif not frame.isEmpty():
-        write_partitioned(frame, path, STORE_PARTITIONS)
-
-
-def read_candle_store(spark: SparkSession, path: str) -> DataFrame:
-    schema = T.StructType([f for f in schemas.CANDLE_STORE.fields] + [T.StructField("batch", T.StringType())])
-    return present(spark.read.schema(schema).parquet(path), STORE_PARTITIONS)
 
+def replace_batches(spark: SparkSession, candles: DataFrame, path: str, batches: Iterable[str]) -> None:
+    """Store ``candles`` as the whole content of ``batches``, in one commit."""
+    table = candle_store(spark, path)
+    table.replace(candles.withColumn("date", F.to_date("ts")), table.held(batch=batches))
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Write ``df`` as the new content of ``path`` atomically.
 
-    The table is a folder holding one versioned subfolder plus a ``_CURRENT``
-    pointer; the new version is written completely first and the pointer is
-    swapped with a single rename, so readers see the old or the new table,
-    never a mix.  Works on local and HDFS-like file systems.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    version = f"v-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(os.path.join(path, version))
-    Path = jvm.org.apache.hadoop.fs.Path
-    fs = Path(path).getFileSystem(conf)
-    tmp = Path(os.path.join(path, f"_CURRENT.{version}"))
-    out = fs.create(tmp, True)
-    out.write(bytearray(version.encode()))
-    out.close()
-    cur = Path(os.path.join(path, "_CURRENT"))
-    try:
-        # One rename that replaces the old pointer (atomic on HDFS and local file systems).
-        overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-        overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-        jvm.org.apache.hadoop.fs.FileContext.getFileContext(cur.toUri(), conf).rename(tmp, cur, overwrite)
-    except Exception:
-        # File systems without FileContext support: plain rename, replacing the pointer if it is refused.
-        if not fs.rename(tmp, cur):
-            fs.delete(cur, False)
-            fs.rename(tmp, cur)
-
-
-def current_version(spark: SparkSession, path: str) -> str | None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    Path = jvm.org.apache.hadoop.fs.Path
-    p = Path(os.path.join(path, "_CURRENT"))
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream))
-    line = reader.readLine()
-    reader.close()
-    return os.path.join(path, line.strip())
+def read_candle_store(spark: SparkSession, path: str) -> DataFrame:
+    return candle_store(spark, path).read()

@@ -13,6 +13,14 @@ _D = T.DoubleType()
 _S = T.StringType()
 _TS = T.TimestampType()
 
+_L = T.LongType()
+_DAY = T.DateType()
+
+
+def _table(**columns: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
+
+
 STORED_CANDLES = T.StructType([
     T.StructField("_id", _S),
     T.StructField("timestamp", _TS),
@@ -127,3 +135,19 @@ POSITIVES = T.StructType([
     T.StructField("exchange", T.StringType()),
     T.StructField("coinName", T.StringType()),
 ])
+
+_PRICES = {m: _D for m in MEASURES}
+
+# The shared candle history: one version of each candle.  ``version`` orders the versions: fetched after stored, then by
+# run, feed, place in the response, document.
+HISTORY = _table(exchange=_S, symbol=_S, ts=_TS, **_PRICES, source=_S,
+                 version=_table(fetched=T.BooleanType(), run=_L, feed=T.IntegerType(), pos=T.IntegerType(), id=_S), day=_DAY)
+DAILY_CANDLES = _table(exchange=_S, symbol=_S, day=_DAY, n_candles=_L, **_PRICES, notional=_D, peak_at=_TS, peak_volume=_D,
+                       peak_high=_D, peak_low=_D)
+LIVE_FEED = _table(run_id=_L, appended_by=_L, rank=T.IntegerType(), symbol=_S, pair=_S, exchange=_S, detected=_S, title=_S, ticker=_S)
+
+# State of the streaming jobs.
+OPEN_REQUESTS = _table(run_id=_L, exchange=_S, symbol=_S, obtained_at=_TS)
+CLOSED_REQUESTS = T.StructType([*OPEN_REQUESTS.fields, T.StructField("day", _DAY)])
+CANDLES_BY_DAY = T.StructType([*CANDLES.fields, T.StructField("day", _DAY), T.StructField("batch", _L)])
+LISTED_HOURS = _table(exchange=_S, symbol=_S, hour=_TS, margin=_D, day=_DAY)

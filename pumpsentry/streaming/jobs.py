@@ -8,9 +8,10 @@ job's current result, read from its written state.
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +22,9 @@ from pumpsentry.operators.normalize import normalize_candles
 from pumpsentry.operators.scoring import TreeModel, flagged, score
 from pumpsentry.plans import detect as D
 from pumpsentry.plans import ingest as PI
+from pumpsentry.plans import store as ST
+from pumpsentry.plans import windows as W
+from pumpsentry.plans.snapshots import SnapshotTable, read_text, replace_text
 from pumpsentry.sources import schemas
 from pumpsentry.sources.schemas import MEASURES, SERIES_KEY
 from pumpsentry.streaming.runner import BatchTable, KeyedState, run_until_caught_up
@@ -54,10 +58,10 @@ def stream_ingest(spark: SparkSession, source: DataFrame, root: str) -> tuple[Da
         arrays = batch.where(I.acceptable()).dropDuplicates(["request_id"])
         landed.write(batch_id, arrays.select("request_id", "run_id", "exchange", "symbol",
                                              F.posexplode("ohlcv").alias("pos", "elem")))
-        runs = batch.select("run_id").distinct()
-        history = attempts.read(upto=batch_id).join(runs, "run_id", "left_semi")
+        runs = PI.run_ids(batch)
+        history = attempts.read(upto=batch_id).where(F.col("run_id").isin(runs))
         accepted = I.accepted_responses(I.outcomes_from_attempts(history)).select("request_id")
-        elements = (landed.read(upto=batch_id).join(runs, "run_id", "left_semi").join(accepted, "request_id", "left_semi")
+        elements = (landed.read(upto=batch_id).where(F.col("run_id").isin(runs)).join(accepted, "request_id", "left_semi")
                     .dropDuplicates(["request_id", "pos"]))  # an attempt may land again in a later batch
         PI.store_elements(spark, elements, runs, root)
 
@@ -85,6 +89,41 @@ def stream_missing_markets(spark: SparkSession, source: DataFrame, root: str) ->
     return state.current()
 
 
+RUN_SECONDS = 3600  # a run closes when the next hour's run is due
+
+
+def stream_run_status(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
+    """Whether each request's candles came before its run closed (``in_time``), after (``late``) or not yet (``missing``).
+
+    All that counts of a request's attempts is when the first acceptable one landed, so no attempts are kept.  Requests
+    wait under ``open`` until an attempt has landed that is newer than the end of their run.  Then the run moves to
+    ``closed``, by day, where its requests without candles are the report of missing markets.  A success that turns up
+    afterwards corrects its day there.  So ``open`` holds the runs of the last hours only, however many there were.
+    """
+    opened = SnapshotTable(spark, os.path.join(root, "open"), schemas.OPEN_REQUESTS, ["run_id"])
+    closed = SnapshotTable(spark, os.path.join(root, "closed"), schemas.CLOSED_REQUESTS, ["day"], I.REQUEST_KEY)
+    clock = os.path.join(root, "clock")
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy([c for c in rows.columns if c != "obtained_at"]).agg(F.min("obtained_at").alias("obtained_at"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        newest = max(batch.agg(F.unix_seconds(F.max("landed_at"))).first()[0] or 0, int(read_text(spark, clock) or 0))
+        opened.merge(batch.select(*I.REQUEST_KEY, F.when(I.acceptable(), F.col("landed_at")).alias("obtained_at")), earliest)
+        due = [run for run in opened.held() if int(run[0]) + RUN_SECONDS <= newest]
+        if due:  # every step gives the same again if a failure repeats it
+            closed.merge(opened.read(due).withColumn("day", F.to_date(F.timestamp_seconds("run_id"))), earliest)
+            opened.replace(spark.createDataFrame([], schemas.OPEN_REQUESTS), due)
+        replace_text(spark, clock, str(newest))
+
+    run_until_caught_up(source, handle, os.path.join(root, "checkpoint"))
+    rows = closed.read().drop("day").unionByName(opened.read())
+    in_time = F.col("obtained_at") < F.timestamp_seconds(F.col("run_id") + RUN_SECONDS)
+    status = F.when(F.col("obtained_at").isNull(), "missing").when(in_time, "in_time").otherwise("late")
+    # A late landing may have opened a closed run again.
+    return earliest(rows).select(*schemas.OPEN_REQUESTS.names, status.alias("status"))
+
+
 def stream_alerts(spark: SparkSession, source: DataFrame, prior: DataFrame, root: str,
                   exchanges=DEFAULT_EXCHANGES) -> DataFrame:
     """Alert each flagged symbol once, ever, as positives (``run_at, exchange, coinName``) arrive.
@@ -182,3 +221,46 @@ def stream_detect(spark: SparkSession, source: DataFrame, root: str, model: Tree
     _series_refresh(spark, source, root, state,
                     lambda c: flagged(score(D.detection_stages(c, cfg).features, model)), cfg)
     return state.current()
+
+
+def stream_watchlist(spark: SparkSession, source: DataFrame, root: str, model: TreeModel, start: _dt.datetime | None = None,
+                     end: _dt.datetime | None = None, hours: int = 168, cfg: DetectorConfig = FULL) -> DataFrame:
+    """Series that the past ``hours`` of candles show as pumped, at every full hour from ``start`` to ``end``.
+
+    A candle matters to the hours whose past week holds it.  So a batch reads, of the series it touches, only the candles
+    within a week of its own, be they new or late, and replaces what the list says about these hours.  Candles are kept
+    by day, and days that no late candle can reach any more may be deleted.  Returns each unbroken stretch on the list.
+    """
+    days = SnapshotTable(spark, os.path.join(root, "candles"), schemas.CANDLES_BY_DAY, ["day", "batch"])
+    listed = SnapshotTable(spark, os.path.join(root, "listed"), schemas.LISTED_HOURS, ["day"])
+    week = F.expr(f"INTERVAL {hours} HOURS")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = normalize_candles(batch, cfg.exchanges, cfg.quote_suffix)
+        days.replace(new.withColumn("day", F.to_date("ts")).withColumn("batch", F.lit(batch_id)), days.held(batch=[batch_id]))
+        first, last = W.hours_within(F.min("ts"), F.max("ts") + week, start, end)
+        spans = new.groupBy(*SERIES_KEY).agg(first.alias("from_hour"), last.alias("to_hour")).where("from_hour <= to_hour")
+        spans = ST.materialize(spark, spans, os.path.join(root, "spans"))
+        reach = (F.min("from_hour") - week, F.min("from_hour"), F.max("to_hour"))
+        oldest, first_day, last_day = spans.agg(*[F.to_date(c).cast("string") for c in reach]).first()
+        if oldest is None:
+            return
+        near = days.read([p for p in days.held() if oldest <= p[0] <= last_day and int(p[1]) <= batch_id])
+        near = near.join(spans, list(SERIES_KEY)).where((F.col("ts") >= F.col("from_hour") - week) & (F.col("ts") <= F.col("to_hour")))
+        near = ST.materialize(spark, near.select(*schemas.CANDLES.names), os.path.join(root, "near"))
+        features = W.features_by_hour(W.time_statistics(near).join(spans, list(SERIES_KEY)), hours, cfg.min_candles)
+        found = score(features, model, keep=("hour",)).where("pumped = 1").select(*SERIES_KEY, "hour", "margin", F.to_date("hour").alias("day"))
+        stale = [d for d in listed.held() if first_day <= d[0] <= last_day]
+        old = listed.read(stale).join(spans, list(SERIES_KEY), "left").where("from_hour IS NULL OR hour < from_hour OR hour > to_hour")
+        listed.replace(old.select(*schemas.LISTED_HOURS.names).unionByName(found), stale)
+
+    run_until_caught_up(source, handle, os.path.join(root, "checkpoint"))
+    return stretches(listed.read())
+
+
+def stretches(listed: DataFrame) -> DataFrame:
+    """``exchange, symbol, entered_at, last_at, top_margin`` of each run of consecutive hours on the list."""
+    nth = F.row_number().over(Window.partitionBy(*SERIES_KEY).orderBy("hour"))
+    runs = listed.withColumn("run", F.unix_seconds("hour") / 3600 - nth)
+    return (runs.groupBy(*SERIES_KEY, "run").agg(F.min("hour").alias("entered_at"), F.max("hour").alias("last_at"), F.max("margin").alias("top_margin"))
+            .drop("run"))
