@@ -523,3 +523,51 @@ SELECT _id AS doc_id, "timestamp" AS ts, exchange, coinName AS symbol, {", ".joi
 UNION ALL
 SELECT doc_id, ts, exchange, symbol, {", ".join(_MEASURES)}, true FROM u WHERE rn = 1 AND doc_id NOT IN (SELECT _id FROM candles WHERE _id IS NOT NULL)
 """
+
+# Stored, restored and fetched candles, one version of each: fetched over stored, then the latest run, the later feed and
+# the last place in the response, or the greatest document id.
+_LATER_DECODE = CANDLE_DECODE.replace("FROM responses", "FROM later_responses")
+SHARED_HISTORY = f"""
+WITH f AS (SELECT exchange, symbol, CAST(ts AS TIMESTAMPTZ) AS ts, {", ".join(_MEASURES)}, run_id, 0 AS feed, pos FROM ({CANDLE_DECODE})
+           UNION ALL
+           SELECT exchange, symbol, CAST(ts AS TIMESTAMPTZ), {", ".join(_MEASURES)}, run_id, 1, pos FROM ({_LATER_DECODE})),
+s AS ({RESTORED_CANDLES}),
+v AS (SELECT exchange, symbol, ts, {", ".join(_MEASURES)}, 'fetched' AS source, 1 AS fetched, run_id, feed, pos, '' AS doc_id FROM f
+      UNION ALL
+      SELECT exchange, symbol, CAST(ts AS TIMESTAMPTZ), {", ".join(_MEASURES)}, CASE WHEN restored THEN 'restored' ELSE 'stored' END, 0, 0, 0, 0, doc_id FROM s)
+SELECT exchange, symbol, ts, {", ".join(_MEASURES)}, source
+FROM (SELECT *, row_number() OVER (PARTITION BY exchange, symbol, ts ORDER BY fetched DESC, run_id DESC, feed DESC, pos DESC, doc_id DESC) AS rn FROM v)
+WHERE rn = 1
+"""
+
+DAILY_CANDLES = f"""
+WITH h AS (SELECT *, CAST(ts AS DATE) AS day FROM ({SHARED_HISTORY})),
+p AS (SELECT exchange, symbol, day, ts AS peak_at, volume AS peak_volume, high AS peak_high, low AS peak_low
+      FROM (SELECT *, row_number() OVER (PARTITION BY exchange, symbol, day ORDER BY volume DESC, ts) AS rn FROM h WHERE volume IS NOT NULL)
+      WHERE rn = 1)
+SELECT h.exchange, h.symbol, h.day, count(*) AS n_candles, arg_min(open, ts) FILTER (open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,
+       arg_max(close, ts) FILTER (close IS NOT NULL) AS close, sum(volume) AS volume, sum(volume * (high + low) / 2) AS notional,
+       any_value(peak_at) AS peak_at, any_value(peak_volume) AS peak_volume, any_value(peak_high) AS peak_high, any_value(peak_low) AS peak_low
+FROM h LEFT JOIN p ON h.exchange = p.exchange AND h.symbol = p.symbol AND h.day = p.day
+GROUP BY h.exchange, h.symbol, h.day
+"""
+
+# Each missing hour by itself, counted along its hole; every 480th starts a request.
+REFETCH_GAPS = f"""
+WITH h AS (SELECT DISTINCT exchange, symbol, epoch(ts)::BIGINT // 3600 AS hour FROM ({SHARED_HISTORY}) WHERE year(ts) <> 1970),
+m AS (SELECT exchange, symbol, min(hour) AS first FROM h JOIN ({QUOTE_MARKETS}) USING (exchange, symbol) GROUP BY exchange, symbol),
+e AS (SELECT exchange, symbol, unnest(generate_series(first, (SELECT max(hour) FROM h))) AS hour FROM m),
+g AS (SELECT * FROM e ANTI JOIN h USING (exchange, symbol, hour)),
+n AS (SELECT *, hour - row_number() OVER (PARTITION BY exchange, symbol ORDER BY hour) AS hole FROM g),
+k AS (SELECT *, (row_number() OVER (PARTITION BY exchange, symbol, hole ORDER BY hour) - 1) // 480 AS request FROM n)
+SELECT exchange, symbol, min(hour) * 3600000 AS since_ms, CAST(count(*) AS INTEGER) AS n_candles
+FROM k GROUP BY exchange, symbol, hole, request
+"""
+
+RUN_STATUS = """
+WITH o AS (SELECT run_id, exchange, symbol,
+                  min(landed_at) FILTER (error IS NULL AND (NOT skip OR len(ohlcv) >= n_candles)) AS obtained_at
+           FROM responses GROUP BY run_id, exchange, symbol)
+SELECT *, CASE WHEN obtained_at IS NULL THEN 'missing' WHEN obtained_at < to_timestamp(run_id + 3600) THEN 'in_time' ELSE 'late' END AS status
+FROM o
+"""

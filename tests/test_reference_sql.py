@@ -11,7 +11,7 @@ from pumpsentry import jobs
 from pumpsentry import reference_sql as R
 from tests.helpers import assert_same_rows
 
-TABLES = ("candles", "markets", "responses", "alerts", "series_labels", "trees", "pump_trees", "candle_export")
+TABLES = ("candles", "markets", "responses", "alerts", "series_labels", "trees", "pump_trees", "candle_export", "later_responses")
 SQL_BY_JOB = {
     "candle_normalize": R.NORMALIZED_CANDLES,
     "candle_row_count": R.CANDLE_ROW_COUNT,
@@ -70,6 +70,10 @@ SQL_BY_JOB = {
     "missed_pumps": R.MISSED_PUMPS,
     "pump_episodes": R.PUMP_EPISODES,
     "alert_outcomes": R.ALERT_OUTCOMES,
+    "shared_history": R.SHARED_HISTORY,
+    "daily_candles": R.DAILY_CANDLES,
+    "refetch_gaps": R.REFETCH_GAPS,
+    "stream_run_status": R.RUN_STATUS,
 }
 # Jobs whose function name differs from the query name.
 JOB_FUNCTIONS = {"series_stats_rows": "series_stats_rows_full"}

@@ -9,9 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pumpsentry import jobs
+from pumpsentry.operators.alerts import live_feed
 from pumpsentry.operators.scoring import Node, build_model
 from pumpsentry.plans import ingest as PI
 from pumpsentry.plans import store as ST
+from pumpsentry.plans.history import CandleHistory
+from pumpsentry.plans.snapshots import SnapshotTable
 from pumpsentry.sources import schemas
 from pumpsentry.streaming import jobs as SJ
 from pumpsentry.streaming.runner import stream_source, table_stream
@@ -105,7 +108,12 @@ def test_runs_share_candles_and_alerts(spark, tmp_path):
     base = spark.createDataFrame([("a", start, "kucoin", "OLD/USDT")], schemas.STORED_ALERTS)
     alerts = ST.AlertStore(spark, base, str(tmp_path / "alerts"))
     for _ in range(2):  # the second pass changes nothing
-        out = PI.hourly_runs(spark, stored, responses(spark, runs), model, alerts, str(tmp_path / "ingest"))
+        feeds = {}
+        out = PI.hourly_runs(spark, stored, responses(spark, runs), model, alerts, str(tmp_path / "ingest"),
+                             after=lambda run: feeds.update({run: live_feed(alerts.whole(), run).collect()}))
+        old, new = (None, 2, "OLDUSDT"), (RUN + 3600, 1, "AUSDT")
+        seen = [{(r.appended_by, r.rank, r.pair) for r in feeds[RUN + 3600 * k]} for k in range(3)]
+        assert seen == [{(None, 1, "OLDUSDT")}, {old, new}, {old, new}]
         assert {(r.run_id, r.symbol) for r in out.collect()} == {(None, "OLD/USDT"), (RUN + 3600, "A/USDT")}
         assert out.count() == 2 and ST.read_candle_store(spark, str(tmp_path / "ingest" / "candles")).count() == 3
 
@@ -121,3 +129,51 @@ def test_clock_does_not_depend_on_the_local_zone(spark, small, monkeypatch):
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_run_status_in_any_order_and_batch(spark, tmp_path):
+    """Runs close by the clock of landings; late landings and early ones that are read late correct closed runs."""
+    hour = dt.timedelta(hours=1)
+
+    def landed(i, symbol, run, after, ok=True):
+        row = list(attempt(i, symbol, 0, [candle(1.0)] if ok else None, run=RUN + 3600 * run))
+        row[10] = dt.datetime.fromtimestamp(RUN + 3600 * run, dt.timezone.utc) + after
+        return tuple(row)
+
+    batches = [
+        [landed(1, "A/USDT", 0, hour / 2), landed(2, "B/USDT", 0, hour / 2, ok=False), landed(3, "C/USDT", 0, hour / 2, ok=False)],
+        [landed(4, "A/USDT", 5, hour / 2, ok=False)],  # closes the first run
+        [landed(5, "B/USDT", 0, hour), landed(1, "A/USDT", 0, hour / 2)],
+        [landed(6, "B/USDT", 0, hour / 4), landed(7, "D/USDT", 9, 2 * hour)],
+    ]
+    root, landing = str(tmp_path / "job"), str(tmp_path / "landing")
+    seen = []
+    for rows in batches:
+        responses(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        out = SJ.stream_run_status(spark, stream_source(spark, landing, schemas.RESPONSES, max_files_per_trigger=1), root)
+        seen.append({((r.run_id - RUN) // 3600, r.symbol[0]): r.status for r in out.collect()})
+    first = {(0, "A"): "in_time", (0, "B"): "missing", (0, "C"): "missing"}
+    assert seen == [first, first | {(5, "A"): "missing"}, first | {(5, "A"): "missing", (0, "B"): "late"},
+                    first | {(5, "A"): "missing", (0, "B"): "in_time", (9, "D"): "late"}]
+    assert spark.read.parquet(os.path.join(root, "closed", "data")).count() > 0
+    assert SnapshotTable(spark, os.path.join(root, "open"), schemas.OPEN_REQUESTS, ["run_id"]).held() == []
+
+
+def test_history_steps_in_any_order(spark, tmp_path):
+    """Fetched candles win over restored and stored ones, whichever step comes last, and the daily table follows."""
+    at = dt.datetime.fromtimestamp(RUN, dt.timezone.utc)
+    stored = spark.createDataFrame([("1", at, "mexc", "A/USDT", 1.0, 9.0, 1.0, 1.0, 900.0), ("2", at + dt.timedelta(hours=1), "mexc", "A/USDT", *[2.0] * 5)],
+                                   schemas.STORED_CANDLES)
+    line = '{"_id":{"$oid":"%s"},"timestamp":{"$date":"%s"},"exchange":"mexc","coinName":"A/USDT","open":3,"high":3,"low":3,"close":3,"volume":3}'
+    lines = [(1, line % ("3", f"{at:%Y-%m-%dT%H:%M:%SZ}")), (2, line % ("1", "2026-12-13T05:00:00Z")), (3, "{cut off")]
+    dump = spark.createDataFrame(lines, "line_no long, line string")
+    fetched = responses(spark, [attempt(1, "A/USDT", 0, [candle(5.0)])])
+    steps = [lambda h: h.add_documents(stored), lambda h: h.restore(stored, dump), lambda h: h.ingest(fetched)]
+    for number, order in enumerate(([0, 1, 2], [2, 1, 0, 1, 2])):
+        history = CandleHistory(spark, str(tmp_path / str(number)))
+        for i in order:
+            steps[i](history)
+        assert {(r.ts.hour, r.close, r.source) for r in history.rows().collect()} == {(1, 5.0, "fetched"), (2, 2.0, "stored")}
+        day = history.daily.read().collect()
+        assert [(r.n_candles, r.open, r.close, r.high, r.peak_volume, r.peak_at.hour) for r in day] == [(2, 5.0, 2.0, 5.0, 5.0, 1)]
+        assert spark.read.parquet(os.path.join(history.root, "rejected_lines")).count() == 1
