@@ -153,27 +153,36 @@ def run_candles_as_history(decoded: DataFrame) -> DataFrame:
 
 
 def hourly_run(spark: SparkSession, stored: DataFrame, responses: DataFrame, model: TreeModel,
-               alerts: ST.AlertStore, root: str, cfg: DetectorConfig = SCREENED, run: int | None = None,
-               peaks: DataFrame | None = None) -> DataFrame:
-    """Ingest one hourly fetch run, then run screened detection over the whole history.
+               alerts: ST.AlertStore, root: str, cfg: DetectorConfig = SCREENED) -> DataFrame:
+    """Ingest the latest hourly fetch run, then run screened detection over the whole history.
 
-    ``run`` is the latest hourly run unless given, and ``peaks`` are the busiest candles of ``stored`` if known.  The history is ``stored`` plus the candles of this run and of all
-    earlier runs ingested under ``root``.  Returns the new alerts (also appended to the alert store).  The run's
-    candles are appended to the store under the run's own batch, so a rerun replaces them; so are its alerts.
+    The history is ``stored`` plus the candles of this run and of all earlier runs ingested under ``root``.  Returns the
+    new alerts (also appended to the alert store).  The run's candles are appended to the store under the run's own
+    batch, so a rerun replaces them; so are its alerts.
     """
-    run = latest_hourly_run(responses) if run is None else run
+    run = latest_hourly_run(responses)
     if run is None:
-        return spark.createDataFrame([], "detected_at timestamp, exchange string, symbol string")
+        return spark.createDataFrame([], schemas.ALERTS)
+    fetched = ingest_responses(spark, responses.where(F.col("run_id") == F.lit(run)), root).decoded
+    return detect_run(spark, stored, S.peak_candle(normalize_candles(stored)), fetched, run, model, alerts, root, cfg)
+
+
+def detect_run(spark: SparkSession, stored: DataFrame, peaks: DataFrame, fetched: DataFrame, run: int, model: TreeModel,
+               alerts: ST.AlertStore, root: str, cfg: DetectorConfig) -> DataFrame:
+    """Screened detection as of ``run``, on ``stored`` and what that run and those before it ``fetched``.
+
+    ``peaks`` are the busiest candles of ``stored``.  With them, the screen only looks at the fetched candles.  Symbols
+    that have alerted before are left out from the start, as they never alert again.
+    """
     as_of = _dt.datetime.fromtimestamp(int(run), tz=_dt.timezone.utc)
-    out = ingest_responses(spark, responses.where(F.col("run_id") == F.lit(run)), root)
-    new_rows = run_candles_as_history(out.decoded.where(F.col("run_id") <= F.lit(run)))
+    new_rows = run_candles_as_history(fetched.where(F.col("run_id") <= F.lit(run)))
     new_rows = new_rows.where(F.col("exchange").isin(*cfg.exchanges) & F.col("symbol").endswith(cfg.quote_suffix))
-    history = normalize_candles(stored)
-    peaks = S.peak_candle(history) if peaks is None else peaks
-    candidates = S.screen(peaks.unionByName(new_rows), cfg.ratio, cfg.min_notional)
+    prior = alerts.prior(as_of)
+    candidates = (S.screen(peaks.unionByName(new_rows), cfg.ratio, cfg.min_notional)
+                  .join(prior.select(F.col("coinName").alias("symbol")), "symbol", "left_anti").select("exchange", "symbol"))
     scratch = os.path.join(root, "scratch", f"run-{run}-{uuid.uuid4().hex[:8]}")
     candidates = ST.materialize(spark, candidates, os.path.join(scratch, "candidates"))
-    found = D.detect_candidates(history.unionByName(new_rows), candidates, model, alerts.prior(as_of), cfg.with_(as_of=as_of),
+    found = D.detect_candidates(normalize_candles(stored).unionByName(new_rows), candidates, model, prior, cfg.with_(as_of=as_of),
                                 os.path.join(scratch, "candles"))
     return alerts.publish(found, as_of, os.path.join(scratch, "alerts"))
 
@@ -181,14 +190,16 @@ def hourly_run(spark: SparkSession, stored: DataFrame, responses: DataFrame, mod
 def hourly_runs(spark: SparkSession, stored: DataFrame, responses: DataFrame, model: TreeModel,
                 alerts: ST.AlertStore, root: str, cfg: DetectorConfig = SCREENED,
                 after: Callable[[int], None] | None = None) -> DataFrame:
-    """Process every fetch run of ``responses`` in order of time; returns the whole alert table.
+    """Catch up on every fetch run of ``responses`` in order of time; returns the whole alert table.
 
-    Each run sees the candles and alerts that the runs before it appended.  The loop has one step per run, that is per
-    hour of operation; ``after`` is called with each run once its alerts are in the table.
+    All runs are ingested at once.  Then each run in turn sees its own candles and those of the runs before it, and the
+    alerts that these appended.  The loop has one step per run, that is per hour of operation; ``after`` is called with
+    each run once its alerts are in the table.
     """
     peaks = ST.materialize(spark, S.peak_candle(normalize_candles(stored)), os.path.join(root, "scratch", f"peaks-{uuid.uuid4().hex[:8]}"))
+    fetched = ingest_responses(spark, responses, root).decoded
     for run in run_ids(responses):
-        hourly_run(spark, stored, responses, model, alerts, root, cfg, run, peaks)
+        detect_run(spark, stored, peaks, fetched, run, model, alerts, root, cfg)
         if after:
             after(run)
     return alerts.whole()

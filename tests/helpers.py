@@ -32,4 +32,6 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rtol: float =
         else:
             xs = x.astype(object).where(x.notna(), None).tolist()
             ys = y.astype(object).where(y.notna(), None).tolist()
-            assert [str(v) for v in xs] == [str(v) for v in ys], f"column {c} differs"
+            # Dates come as such or as their midnight.
+            plain = [[str(v).removesuffix(" 00:00:00") for v in side] for side in (xs, ys)]
+            assert plain[0] == plain[1], f"column {c} differs"
