@@ -15,6 +15,8 @@ REACH = 24
 # A leak has at least this many more equal than changed words in one stretch; for short items, all but MARGIN of them.
 MIN_SCORE = 10
 MARGIN = 2
+# Words of a passage that make the pipeline drop a document.  Shorter items turn up in clean texts by chance.
+LEAST_LEAK = 5
 # Seeds of the benchmark sent to every task; a larger benchmark is joined by a shuffle instead.
 BROADCAST_SEEDS = 2_000_000
 
@@ -50,9 +52,12 @@ def _best_stretch(text: Column, text_at: Column, item: Column, item_at: Column)
 def _whole_items(texts: DataFrame, bench: DataFrame) -> DataFrame | None:
     """(key, item_id, score, at) for every place where a text holds an item too short for a mask, word for word.
 
-    None if there is no such item.
+    All masks read the first and the last word of an item that is as long as they are, so such an item is also looked
+    for without either.  None if there is no item of these kinds.
     """
-    short = bench.where(F.size("item").between(1, SPAN - 1))
+    ends = F.explode(F.array(F.slice("item", 1, SPAN - 1), F.slice("item", 2, SPAN - 1)))
+    short = (bench.where(F.size("item").between(1, SPAN - 1))
+             .unionByName(bench.where(F.size("item") == SPAN).select("item_id", ends.alias("item"))))
     lengths = sorted(r.n for r in short.select(F.size("item").alias("n")).distinct().collect())
     if not lengths:
         return None
@@ -81,6 +86,7 @@ def leaked_passages(texts: DataFrame, items: DataFrame) -> DataFrame:
     bench = bench.select("item_id", F.col("words").alias("item")).distinct()
     texts = texts.select("key", words(F.col("text")).alias("words"))
     whole = _whole_items(texts, bench)
+    bench = bench.where(F.size("item") >= SPAN)  # no more items than seeds
     if seeds.count() <= BROADCAST_SEEDS:
         seeds, bench = F.broadcast(seeds), F.broadcast(bench)
     hits = _seeds(texts, "key").join(seeds, "seed")
@@ -103,10 +109,11 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pipeline stage: the documents without a passage of the benchmark.
+    """Pipeline stage: the documents without a passage of LEAST_LEAK or more words of the benchmark.
 
     Texts are known by their MD5, so null and repeated ids need no care.
     """
     texts = docs.select(F.md5("text").alias("key"), "text")
-    leaked = written(leaked_passages(texts, read_table(spark, tables_dir, "benchmark")).select("key").distinct(), "leaked")
+    passages = leaked_passages(texts, read_table(spark, tables_dir, "benchmark")).where(F.col("score") >= LEAST_LEAK)
+    leaked = written(passages.select("key").distinct(), "leaked")
     return docs.join(leaked, F.md5(docs["text"]) == leaked["key"], "left_anti")

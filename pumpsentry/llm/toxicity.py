@@ -114,13 +114,15 @@ def fit(toxic: list[str], clean: list[str], counts: np.ndarray, landmarks: int =
     """Fit the machine to example words; ``counts`` says how much each example weighs.
 
     Landmarks are taken from both classes.  The squared hinge loss is minimised in the Nyström feature space by
-    accelerated gradient steps, both classes weighing the same.
+    accelerated gradient steps, both classes weighing the same.  Without toxic words no text is toxic.
     """
+    if not toxic:
+        return ToxicityModel(np.zeros(LETTERS ** ORDER, np.float32), -1.0)
     words, y = [*toxic, *clean], np.r_[np.ones(len(toxic)), -np.ones(len(clean))].astype(np.float32)
     marks = [*toxic[: landmarks * 3 // 4], *clean[: landmarks // 4]]
     values, vectors = np.linalg.eigh(kernel(marks, marks).astype(np.float64))
     good = values > 1e-4 * max(values.max(), 1e-9)
-    if not len(toxic) or not good.any():
+    if not good.any():
         return ToxicityModel(np.zeros(LETTERS ** ORDER, np.float32), -1.0)
     project = (vectors[:, good] / np.sqrt(values[good])).astype(np.float32)
     x = np.c_[kernel(words, marks) @ project, np.ones(len(words), np.float32)]

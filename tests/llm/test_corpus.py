@@ -147,6 +147,27 @@ def test_short_items_are_found_whole(spark):
     assert found == {(0, 0, 3, 1), (2, 1, 1, 1), (3, 2, 10, 1), (4, 0, 3, 0)}
 
 
+def test_items_as_long_as_a_mask_are_found_without_an_end(spark):
+    item = "one two three four five six seven eight nine ten eleven"
+    bench = spark.createDataFrame([(0, item)], "item_id long, text string")
+    texts = [item, item.replace("one", "once"), item.replace("eleven", "twelve"), item.replace("one", "once").replace("eleven", "twelve")]
+    rows = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
+    assert {r.key: r.score for r in decontamination.leaked_passages(rows, bench).collect()} == {0: 11, 1: 10, 2: 10}
+
+
+def test_stages_keep_clean_documents_whatever_the_tables_hold(spark, docs, tmp_path):
+    """A benchmark item of one common word, and neither documents nor labels to learn toxicity from."""
+    item = WORDS[0] + "1"
+    tables = {"benchmark": spark.createDataFrame([(0, item), (1, "so many words make a leak")], "item_id long, text string"),
+              "documents": docs.limit(0), "labels": spark.createDataFrame([], "doc_id long, quality int, toxic int")}
+    for name, df in tables.items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = spark.createDataFrame([(1, f"a clean {item}"), (2, "Here so many words make a leak."), (3, None)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in decontamination.drop_contaminated(spark, rows, str(tmp_path)).collect()) == [1, 3]
+    assert toxicity.drop_toxic(spark, rows, str(tmp_path)).count() == 3
+    assert toxicity.toxicity_scores(spark, str(tmp_path)).count() == 0
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")  # the smaller tables label too few toxic documents to learn from
     labels = spark.read.parquet(f"{folder}/labels.parquet")
