@@ -14,7 +14,7 @@ import datetime as _dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,14 +24,20 @@ from pumpsentry.sources.schemas import FEATURE_COLUMNS, FEATURE_MEASURES, SERIES
 HOUR = 3600
 
 
-def time_statistics(candles: DataFrame) -> DataFrame:
-    """For each series, candle time and ``since``: counts, volumes, and mean, spread and extremes of each kind of return."""
-    aggs = [F.count(F.lit(1)).alias("n_rows"), F.sum("raw_volume").alias("volume"), F.sum("nz_volume").alias("nz_volume"),
-            F.count("nz_volume").alias("nz_rows"), F.count("is_vC").alias("n_vC")]
+def return_statistics() -> list[Column]:
+    """Number, mean, spread (sum of squares about the mean) and extremes of each kind of return in ``row_parts``."""
+    aggs = [F.count("is_vC").alias("n_vC")]
     for p in PARTS:
         v = F.col(f"v_{p}")
         aggs += [F.count(v).alias(f"n_{p}"), F.avg(v).alias(f"mean_{p}"), (F.var_pop(v) * F.count(v)).alias(f"spread_{p}"),
                  F.min(v).alias(f"min_{p}"), F.max(v).alias(f"max_{p}")]
+    return aggs
+
+
+def time_statistics(candles: DataFrame) -> DataFrame:
+    """For each series, candle time and ``since``: counts, volumes, and the statistics of the returns."""
+    aggs = [F.count(F.lit(1)).alias("n_rows"), F.sum("raw_volume").alias("volume"), F.sum("nz_volume").alias("nz_volume"),
+            F.count("nz_volume").alias("nz_rows"), *return_statistics()]
     return row_parts(candles, sources=True).groupBy(*SERIES_KEY, "ts", "since").agg(*aggs)
 
 

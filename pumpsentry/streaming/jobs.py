@@ -20,11 +20,11 @@ from pumpsentry.operators import ingest as I
 from pumpsentry.operators import screen as S
 from pumpsentry.operators.normalize import normalize_candles
 from pumpsentry.operators.scoring import TreeModel, flagged, score
-from pumpsentry.plans import detect as D
 from pumpsentry.plans import ingest as PI
 from pumpsentry.plans import store as ST
+from pumpsentry.plans import summaries as U
 from pumpsentry.plans import windows as W
-from pumpsentry.plans.snapshots import SnapshotTable, read_text, replace_text
+from pumpsentry.plans.snapshots import SnapshotTable, bucket, read_text, replace_text
 from pumpsentry.sources import schemas
 from pumpsentry.sources.schemas import MEASURES, SERIES_KEY
 from pumpsentry.streaming.runner import BatchTable, KeyedState, run_until_caught_up
@@ -188,39 +188,53 @@ def stream_pump_candidates(spark: SparkSession, source: DataFrame, root: str,
     return S.pump_candidates(S.peak_metrics(peaks.current(), cfg.ratio), cfg.min_notional)
 
 
-def _series_refresh(spark: SparkSession, source: DataFrame, root: str, state: KeyedState, compute,
-                    cfg: DetectorConfig) -> None:
-    """Shared loop: keep the normalized history; recompute the series touched by each batch."""
+def _series_summaries(spark: SparkSession, source: DataFrame, root: str, cfg: DetectorConfig) -> DataFrame:
+    """One summary for each series, kept current as candles stream in (see ``plans.summaries``).
+
+    New candles are added to the summaries of their series without reading older candles.  Only a series with a candle
+    that belongs before its latest one is summarised anew from its history.  Summaries lie in buckets, and a batch
+    rewrites those that it touches.
+    """
     history = BatchTable(spark, os.path.join(root, "history"), schemas.CANDLES)
+    table = SnapshotTable(spark, os.path.join(root, "summaries"), U.SUMMARY, ["bucket"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        candles = normalize_candles(batch, cfg.exchanges, cfg.quote_suffix)
-        history.write(batch_id, candles)
-        touched = candles.select(*SERIES_KEY).distinct()
-        whole = history.read(upto=batch_id).join(touched, list(SERIES_KEY), "left_semi") \
-            .select(*schemas.CANDLES.names)
-        state.upsert(batch_id, compute(whole), touched)
+        new = normalize_candles(batch, cfg.exchanges, cfg.quote_suffix)
+        history.write(batch_id, new)
+        new = history.read(upto=batch_id).where(F.col("batch_id") == batch_id).select(*schemas.CANDLES.names)
+        touched = table.touched(new.select(bucket(SUMMARY_BUCKETS, *SERIES_KEY).alias("bucket")))
+        known = table.read(touched)
+        if not touched or not known.where(F.col("batch") >= batch_id).isEmpty():
+            return  # the batch was added before a failure
+        keys = list(SERIES_KEY)
+        first = new.groupBy(*keys).agg(F.min(F.struct("ts", "doc_id")).alias("first"))
+        first = first.join(known.select(*keys, "last"), keys, "left")
+        first = ST.materialize(spark, first.select(*keys, F.coalesce(F.col("first") <= F.struct("last.ts", "last.doc_id"), F.lit(False)).alias("late")),
+                               os.path.join(root, "touched"))
+        late, on_time = first.where("late").select(*keys), first.where("NOT late").select(*keys)
+        more = U.extended(known.join(on_time, keys, "left_semi"), new.join(on_time, keys, "left_semi"))
+        if not late.isEmpty():
+            whole = history.read(upto=batch_id).select(*schemas.CANDLES.names).join(late, keys, "left_semi")
+            more = more.unionByName(U.extended(known.limit(0), whole))
+        more = more.withColumn("batch", F.lit(batch_id).cast("long")).withColumn("bucket", bucket(SUMMARY_BUCKETS, *keys))
+        table.replace(known.join(first, keys, "left_anti").select(*U.SUMMARY.names).unionByName(more.select(*U.SUMMARY.names)))
 
     run_until_caught_up(source, handle, os.path.join(root, "checkpoint"))
+    return table.read()
+
+
+SUMMARY_BUCKETS = 16
 
 
 def stream_features(spark: SparkSession, source: DataFrame, root: str, cfg: DetectorConfig = FULL) -> DataFrame:
-    """Unscreened-profile features, recomputed from whole history for every series a batch touches."""
-    state = KeyedState(spark, os.path.join(root, "features"), SERIES_KEY, schemas.FEATURES)
-    _series_refresh(spark, source, root, state, lambda c: D.detection_stages(c, cfg).features, cfg)
-    return state.current()
+    """Unscreened-profile features of every series, from its whole history."""
+    return U.features(_series_summaries(spark, source, root, cfg), cfg.min_candles)
 
 
 def stream_detect(spark: SparkSession, source: DataFrame, root: str, model: TreeModel,
                   cfg: DetectorConfig = FULL) -> DataFrame:
-    """Positives (exchange, symbol, margin), rescored with whole history when a series changes."""
-    flagged_schema = T.StructType([T.StructField("exchange", T.StringType()),
-                                   T.StructField("symbol", T.StringType()),
-                                   T.StructField("margin", T.DoubleType())])
-    state = KeyedState(spark, os.path.join(root, "flagged"), SERIES_KEY, flagged_schema)
-    _series_refresh(spark, source, root, state,
-                    lambda c: flagged(score(D.detection_stages(c, cfg).features, model)), cfg)
-    return state.current()
+    """Positives (exchange, symbol, margin) over each series' whole history."""
+    return flagged(score(stream_features(spark, source, root, cfg), model))
 
 
 def stream_watchlist(spark: SparkSession, source: DataFrame, root: str, model: TreeModel, start: _dt.datetime | None = None,

@@ -63,6 +63,24 @@ def test_stream_features_survive_restart(spark, landing, tmp_path):
     assert_same_rows(got.toPandas(), want.toPandas())
 
 
+def test_summaries_grow_and_take_late_candles(spark, tmp_path):
+    """Pieces in time order extend a summary; a late piece renews it.  Made-up candles with nulls and zeros."""
+    from tests.test_windows import candles
+    rows = candles(3)
+    late, rest = rows[5::11], [r for i, r in enumerate(rows) if i % 11 != 5]
+    rest.sort(key=lambda r: (r[1], r[0]))
+    cfg, landing, root = FULL.with_(min_candles=6), str(tmp_path / "in"), str(tmp_path / "job")
+    seen = []
+    for piece in (rest[:25], rest[25:60], rest[60:], late):
+        spark.createDataFrame(piece, schemas.STORED_CANDLES).coalesce(1).write.mode("append").parquet(landing)
+        seen += piece
+        got = SJ.stream_features(spark, stream_source(spark, landing, schemas.STORED_CANDLES, max_files_per_trigger=1), root, cfg)
+        if len(seen) in (60, len(rest), len(rows)):
+            want = D.detection_stages(spark.createDataFrame(seen, schemas.CANDLES), cfg).features
+            assert want.count() > 0
+            assert_same_rows(got.toPandas(), want.toPandas())
+
+
 def test_stream_dedup_emits_each_key_once(spark, landing, tmp_path):
     stored, slices = landing
     root = str(tmp_path / "job")
