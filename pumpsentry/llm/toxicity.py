@@ -83,13 +83,17 @@ def _places(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     """Kernel values of ``words`` against ``landmarks``."""
     row, u, w = _places(landmarks)
-    dense = np.zeros((LETTERS ** ORDER, len(landmarks)), np.float32)
-    np.add.at(dense, (u, row), w)
+    found, at = np.unique(u, return_inverse=True)
+    dense = np.zeros((len(found), len(landmarks)), np.float32)  # only the letters that landmarks have
+    np.add.at(dense, (at, row), w)
+    place = np.full(LETTERS ** ORDER, -1, np.int32)
+    place[found] = np.arange(len(found))
     out = np.zeros((len(words), len(landmarks)), np.float32)
-    for i in range(0, len(words), 2000):
-        row, u, w = _places(words[i: i + 2000])
-        hit = np.flatnonzero(dense.any(1)[u])
-        np.add.at(out[i: i + 2000], row[hit], dense[u[hit]] * w[hit, None])
+    for i in range(0, len(words), 500):
+        row, u, w = _places(words[i: i + 500])
+        at = place[u]
+        hit = np.flatnonzero(at >= 0)
+        np.add.at(out[i: i + 500], row[hit], dense[at[hit]] * w[hit, None])
     return out
 
 
