@@ -9,7 +9,6 @@ instead of adding copies.  An empty batch writes nothing.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession

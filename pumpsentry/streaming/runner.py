@@ -13,7 +13,6 @@ Progress (which source files were consumed) lives in the query checkpoint.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from pumpsentry import jobs
 from pumpsentry.operators.alerts import live_feed
