@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from pumpsentry.llm.common import packed, read_table, written
 
-# A line is boilerplate if more than this share of its host's pages hold it, and at least so many pages do.
+# A line is boilerplate if more than this share of its host's pages repeat it.
 MAX_RATIO = 0.05
-MIN_PAGES = 3
 
 # Elements whose content is never shown, and comments.
 _HIDDEN = r"(?is)<(script|style|template|noscript)\b.*?</\1\s*>|<!--.*?-->"
@@ -34,13 +33,12 @@ def host(url: Column) -> Column:
     return F.lower(F.regexp_extract(url, r"^[^:/?#]+://(?:[^/?#@]*@)?([^/?#:]+)", 1))
 
 
-def drop_site_boilerplate(df: DataFrame, site: Column, text: Column, max_ratio: float = MAX_RATIO,
-                          min_pages: int = MIN_PAGES) -> DataFrame:
+def drop_site_boilerplate(df: DataFrame, site: Column, text: Column, max_ratio: float = MAX_RATIO) -> DataFrame:
     """Remove the lines that more than ``max_ratio`` of a site's pages contain.
 
     Returns ``record`` (struct of the columns of ``df``), ``text`` without those lines and ``n_dropped``, the number of
     lines removed.  Lines are compared without white space at their ends; how often a page repeats a line makes no
-    difference, and all its repeats go.  A null text stays null.  Pages with a null site are one site.
+    difference, and all its repeats go.  A line that only one page holds is repeated by none and stays.  A null text stays null.  Pages with a null site are one site.
 
     A page only counts lines by a 64-bit hash, and counts are added up before the shuffle.  A site has few boilerplate
     lines, at most its lines per page divided by ``max_ratio``, so they fit in one array beside each page.
@@ -50,7 +48,7 @@ def drop_site_boilerplate(df: DataFrame, site: Column, text: Column, max_ratio:
     pages = rows.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
     hashes = F.array_distinct(F.transform(lines, lambda x: F.xxhash64(F.trim(x))))
     counts = (rows.select("site", F.explode(hashes).alias("line")).groupBy("site", "line").agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") >= min_pages))
+              .where(F.col("n") > 1))
     common = (written(counts, "line-counts").join(written(pages, "site-pages"), "site").where(F.col("n") > F.col("pages") * max_ratio)
               .groupBy("site").agg(F.collect_list("line").alias("common")))
     out = rows.join(written(common, "boilerplate"), "site", "left")

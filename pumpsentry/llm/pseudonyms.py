@@ -16,10 +16,12 @@ FIRST_DAY, DAYS = "1900-01-01", (17, 4297)
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 DATE = r"(?<![\d.:/-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\d/-]|\.\d)"
 IPV4 = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)|(?<![\w+-])\d{3}-\d{3}-\d{4}(?![\w-])"
+PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)|(?<![\w+-])(?<!\d[ .])\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}(?![\w-]|[ .]\d)"
 NATIONAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 CARD = r"(?<![\w-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-])"
-PATTERN = "|".join((EMAIL, DATE, IPV4, PHONE, NATIONAL, CARD))
+# International account numbers, in one piece or in groups of four.
+ACCOUNT = (r"(?<![\w-])[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z0-9]{4}){1,6}(?: ?(?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?(?![\w-])")
+PATTERN = "|".join((ACCOUNT, EMAIL, DATE, IPV4, PHONE, NATIONAL, CARD))
 
 
 def feistel(value: Column, left: Column, right: Column, key: str, tweak: Column) -> Column:
@@ -35,7 +37,7 @@ def feistel(value: Column, left: Column, right: Column, key: str, tweak: Column)
         return F.struct(F.when(even, F.pmod(s["l"] + turn(s["r"], i), left)).otherwise(s["l"]).alias("l"),
                         F.when(even, s["r"]).otherwise(F.pmod(s["r"] + turn(s["l"], i), right)).alias("r"))
 
-    start = F.struct(F.floor(value / right).cast("long").alias("l"), F.pmod(value, right).alias("r"))
+    start = F.struct(F.call_function("div", value, right).alias("l"), F.pmod(value, right).alias("r"))
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, step, lambda s: s["l"] * right + s["r"])
 
 
@@ -43,11 +45,12 @@ def _power(n: Column) -> Column:
     return F.pow(F.lit(10), n).cast("long")
 
 
-def permute_digits(digits: Column, key: str, kind: str) -> Column:
+def permute_digits(digits: Column, key: str, kind: str | Column) -> Column:
     """Another string of as many digits; up to 18 digits."""
+    kind = F.lit(kind) if isinstance(kind, str) else kind
     n = F.length(digits)
     half = F.floor(n / 2).cast("int")
-    return F.lpad(feistel(digits.cast("long"), _power(half), _power(n - half), key, F.concat(F.lit(kind), n)).cast("string"), n, "0")
+    return F.lpad(feistel(F.coalesce(digits.try_cast("long"), F.lit(0).cast("long")), _power(half), _power(n - half), key, F.concat(kind, n)).cast("string"), n, "0")
 
 
 def put_digits(form: Column, digits: Column) -> Column:
@@ -118,6 +121,28 @@ def _number(text: Column, key: str) -> Column:
     return F.when(luhn_sum(digits) % 10 == 0, put_digits(text, F.concat(body, check))).otherwise(text)
 
 
+def account_remainder(text: Column) -> Column:
+    """Remainder by 97 of an account number, its letters read as 10 to 35 and its first four characters put last."""
+    moved = F.concat(F.substring(text, F.lit(5), F.length(text)), F.substring(text, 1, 4))
+
+    def add(total, c):
+        value = F.conv(c, 36, 10).cast("int")
+        return (total * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+    return F.aggregate(F.regexp_extract_all(moved, F.lit("."), F.lit(0)), F.lit(0), add)
+
+
+def _account(text: Column, key: str) -> Column:
+    """Another account number of the same country and bank letters; the text itself if its check digits are wrong."""
+    rest = F.substring(text, F.lit(5), F.length(text))
+    digits = F.regexp_replace(rest, r"\D", "")
+    first, second = F.substring(digits, 1, 18), F.substring(digits, F.lit(19), F.length(digits))
+    new = put_digits(rest, F.concat(permute_digits(first, key, "account"), permute_digits(second, key, F.concat(F.lit("account"), first, F.lit("|")))))
+    open_check = F.concat(F.substring(text, 1, 2), F.lit("00"), F.replace(new, F.lit(" "), F.lit("")))
+    check = F.lpad((98 - account_remainder(open_check)).cast("string"), 2, "0")
+    return F.when(account_remainder(F.replace(text, F.lit(" "), F.lit(""))) == 1, F.concat(F.substring(text, 1, 2), check, new)).otherwise(text)
+
+
 def _telephone(text: Column, key: str) -> Column:
     """Another number with the same country code and separators."""
     code = F.regexp_extract(text, r"^(?:\+\d{1,3}(?=[ .(-]))?", 0)
@@ -129,6 +154,7 @@ def _telephone(text: Column, key: str) -> Column:
 def pseudonym(text: Column, key: str) -> Column:
     """The pseudonym of one value that matches PATTERN, in the value's own format."""
     return (F.when(text.contains("@"), _email(text, key))
+            .when(text.rlike("^[A-Z]"), _account(text, key))
             .when(text.rlike(f"^(?:{DATE})$"), _date(text, key))
             .when(text.rlike(f"^(?:{IPV4})$"), _address(text, key))
             .when(text.rlike(f"^(?:{PHONE})$"), _telephone(text, key))
@@ -139,7 +165,7 @@ def pseudonym(text: Column, key: str) -> Column:
 def with_pseudonyms(df: DataFrame, text: str, key: str) -> DataFrame:
     """Replace the personal values in the column ``text``; equal values get equal pseudonyms in all rows.
 
-    A value keeps its format and passes the same checks as before: card numbers their check digit, dates the calendar,
+    A value keeps its format and passes the same checks as before: card and account numbers their check digits, dates the calendar,
     network addresses their range.  What fails its check is no personal value and stays.  A permutation is undone only
     with ``key``.  Null and empty texts stay as they are.
     """
@@ -148,10 +174,6 @@ def with_pseudonyms(df: DataFrame, text: str, key: str) -> DataFrame:
     return df.withColumn(text, F.when(F.col(text).rlike(PATTERN), F.array_join(new, "")).otherwise(F.col(text)))
 
 
-def pseudonymized_documents(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
-    """Every document with pseudonyms in place of personal values.
-
-    The key comes from the setting ``pumpsentry.pseudonym.key`` unless given; without one, a fixed key serves for trials.
-    """
-    key = key or spark.conf.get("pumpsentry.pseudonym.key", "trial")
+def pseudonymized_documents(spark: SparkSession, tables_dir: str, key: str) -> DataFrame:
+    """Every document with pseudonyms in place of personal values; who has ``key`` can undo them."""
     return with_pseudonyms(read_table(spark, tables_dir, "documents").select("doc_id", "text"), "text", key)

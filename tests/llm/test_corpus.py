@@ -259,16 +259,39 @@ def test_pseudonyms_keep_format_checks_and_links(spark):
     assert sum(d if i % 2 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
 
 
+def test_plain_telephone_and_account_numbers(spark):
+    # All values are made up for the test.
+    phones = ["262 555 3752", "262.555.3752", "262-555-3752"]
+    accounts = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "FR14 2004 1010 0505 0001 3M02 606", "BE68 5390 0754 7034 THIS"]
+    kept = ["DE88 3704 0044 0532 0130 00", "1 262 555 3752 9", "AB12 CARS"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(phones + accounts + kept)], "i int, text string")
+    out = [r.text for r in pseudonyms.with_pseudonyms(df, "text", "k").orderBy("i").collect()]
+    assert out[7:] == kept and len({"".join(filter(str.isdigit, p)) for p in out[:3]}) == 1
+    for old, new in zip(phones + accounts, out):
+        assert new != old and len(new) == len(old) and all(a.isdigit() if b.isdigit() else a == b for a, b in zip(new, old))
+    for new in out[3:7]:
+        compact = new.removesuffix(" THIS").replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
+
+
+def test_long_numbers_stay_apart(spark):
+    numbers = [f"{i * 10**9 + j:018d}" for i in (0, 1, 10**9 - 2, 10**9 - 1) for j in (0, 1, 10**9 - 2, 10**9 - 1)]
+    df = spark.createDataFrame([(n,) for n in numbers], "n string")
+    out = {r[0] for r in df.select(pseudonyms.permute_digits(F.col("n"), "k", "t")).collect()}
+    assert len(out) == len(numbers) and all(len(n) == 18 for n in out)
+
+
 def test_feistel_is_a_permutation(spark):
     one = spark.range(0, 221).select(pseudonyms.feistel(F.col("id"), F.lit(17).cast("long"), F.lit(13).cast("long"), "k", F.lit("t")).alias("v"))
     assert sorted(r.v for r in one.collect()) == list(range(221))
 
 
 def test_site_boilerplate_goes(spark):
-    rows = [("s", f"Menu\nline {i}\n Menu \nShare") for i in range(20)] + [("t", "Menu\nShare"), ("t", None), (None, ""), (None, "x")]
+    rows = [("s", f"Menu\nline {i}\n Menu \nShare") for i in range(20)] + [("t", "Menu\nShare"), ("t", None), (None, ""), (None, "x"), ("u", "Menu\na"), ("u", "Menu\nb")]
     df = spark.createDataFrame(rows, "site string, text string")
     out = boilerplate.drop_site_boilerplate(df, F.col("site"), F.col("text")).select("record.site", "text", "n_dropped").collect()
-    assert {(r.site, r.text, r.n_dropped) for r in out} == {*(("s", f"line {i}", 3) for i in range(20)), ("t", "Menu\nShare", 0), ("t", None, 0), (None, "", 0), (None, "x", 0)}
+    assert {(r.site, r.text, r.n_dropped) for r in out} == {*(("s", f"line {i}", 3) for i in range(20)), ("t", "Menu\nShare", 0), ("t", None, 0), (None, "", 0), (None, "x", 0),
+                                                              ("u", "a", 1), ("u", "b", 1)}
 
 
 @pytest.mark.parametrize("head", [
