@@ -10,6 +10,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +28,27 @@ MIN_COUNT = 24
 # --- tokens ----------------------------------------------------------------------------------------------------------
 
 _CUT = regex.compile(r"(?<=\S) (?=\S)")
-# A space beside other white space; its text can't be cut at every space.
-_WIDE_GAP = re.compile(r" (?:\s|(?<=\s ))")
+# White space beside a space; such a text can't be cut at every space.
+_SPACE = r"[\s\pZ\x0b\x1c-\x1f\x85]"
+_WIDE_GAP = f" {_SPACE}|{_SPACE} |^ | $"
+_MARKS = ".,;:!?"
+# Pieces are remembered up to this number and length.
 _CACHED_PIECES, _LONG_PIECE = 1_000_000, 40
+# Texts are encoded together up to so many bytes, and new pieces up to so many in one string.
+_TEXT_BYTES, _JOINED = 16 << 20, 500
+
+
+_TOUCHING = re.compile(r"\s \S|\S \s|\s\Z")
+
+
+def _word(piece: str) -> str:
+    """The piece without punctuation after a Latin letter or a digit; the tokenizer never merges across that place."""
+    word = piece.rstrip(_MARKS)
+    return word if word and word[-1] < "\u02b0" and word[-1].isalnum() else piece
 
 
 class Encoder:
-    """Ids of whole texts, as little-endian 32-bit integers.
+    """Ids of whole texts, as 32-bit integers.
 
     The tokenizer never merges across a single space between two other characters, so a text's ids are those of the
     pieces between such spaces, one after the other.  Each piece is encoded once, with the space before it, and then
@@ -46,26 +61,77 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.after_space[[i for t, i in vocabulary.items() if t.startswith("\u0120")]] = True  # how the vocabulary writes a space
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word with a space before it.  Many words make one string; a token with a space starts each."""
+        out = []
+        for i in range(0, len(words), _JOINED):
+            part = words[i: i + _JOINED]
+            text = " " + " ".join(part)
+            if "" in part or _TOUCHING.search(text):
+                out += self._encode([" " + w for w in part])
+                continue
+            ids = np.frombuffer(self._encode([text])[0], np.uint32)
+            starts, data = (np.flatnonzero(self.after_space[ids]) * 4).tolist(), ids.tobytes()
+            out += [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)], strict=True)]
+        return out
+
+    def _learn(self, pieces: list[str]) -> None:
+        words = list(map(_word, pieces))
+        new = list(set(words) - self.known.keys())
+        self.known.update(zip(new, self._encode_words(new), strict=True))
+        cut = [(p, w) for p, w in zip(pieces, words, strict=True) if len(p) > len(w)]
+        marks = list({p[len(w):] for p, w in cut})
+        ends = dict(zip(marks, self._encode(marks), strict=True))
+        self.known.update((p, self.known[w] + ends[p[len(w):]]) for p, w in cut)
+
+    def _join(self, pieces: pa.ListArray) -> list[np.ndarray]:
+        """Ids of texts given as their pieces, at least one each."""
+        offsets = pieces.offsets.to_numpy()
+        firsts = offsets[:-1] - offsets[0]
+        flat = pieces.flatten()
+        # The first piece has no space before it.
+        first_ids = self._encode(flat.take(pa.array(firsts)).to_pylist())
+        later = np.ones(len(flat), bool)
+        later[firsts] = False
+        coded = flat.filter(pa.array(later)).dictionary_encode()
+        kinds = coded.dictionary.to_pylist()
         if len(self.known) > _CACHED_PIECES:
             self.known.clear()
-        cut = [None if any(s in t for s in self.special) else _CUT.split(t) if _WIDE_GAP.search(t) else t.split(" ") for t in texts]
-        # The first piece has no space before it.
-        firsts = self._encode([t if p is None else p[0] for t, p in zip(texts, cut, strict=True)])
-        later = [p[1:] if p else [] for p in cut]
-        new = list(set().union(*later) - self.known.keys())
-        self.known.update(zip(new, self._encode([" " + p for p in new]), strict=True))
-        get = self.known.__getitem__
-        out = [first + b"".join(map(get, p)) for first, p in zip(firsts, later, strict=True)]
-        for p in new:
-            if len(p) > _LONG_PIECE:
-                del self.known[p]
-        return out
+        self._learn([k for k in kinds if k not in self.known])
+        ids = [*map(self.known.__getitem__, kinds), *first_ids]
+        for k in coded.dictionary.filter(pc.greater(pc.utf8_length(coded.dictionary), _LONG_PIECE)).to_pylist():
+            del self.known[k]
+        kind = np.empty(len(flat), np.int64)
+        kind[later], kind[firsts] = coded.indices.to_numpy(), np.arange(len(kinds), len(ids))
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        start, sizes = np.cumsum(size) - size, size[kind]
+        ends = np.cumsum(sizes)
+        at = np.repeat(start[kind] - ends + sizes, sizes)
+        at += np.arange(len(at))
+        return np.split(np.frombuffer(b"".join(ids), np.uint32)[at], (ends - sizes)[firsts[1:]])
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text; null is empty."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        special = pc.match_substring_regex(texts, "|".join(map(re.escape, self.special)) or r"[^\s\S]").to_numpy(False)
+        wide = pc.match_substring_regex(texts, _WIDE_GAP).to_numpy(False) & ~special
+        out = np.empty(len(texts), object)
+        for chosen, cut in ((special, lambda t: [[x] for x in t.to_pylist()]), (wide, lambda t: [_CUT.split(x) for x in t.to_pylist()]),
+                            (~special & ~wide, lambda t: pc.split_pattern(t, " "))):
+            if chosen.any():
+                pieces = cut(texts.filter(pa.array(chosen)))
+                pieces = pa.array(pieces, pa.large_list(pa.large_string())) if isinstance(pieces, list) else pieces
+                for i, ids in zip(np.flatnonzero(chosen), self._join(pieces), strict=True):
+                    out[i] = ids
+        return list(out)
 
 
 @lru_cache(1)
@@ -75,37 +141,41 @@ def encoder(path: str) -> Encoder:
 
 # --- grammar ---------------------------------------------------------------------------------------------------------
 
-_SLOTS = 1 << 21
-
-
-def _slot(pair: np.ndarray) -> np.ndarray:
-    return ((pair * np.int64(-7046029254386353131)).view(np.uint64) >> np.uint64(43)).view(np.int64)
+def _slot(pair: np.ndarray, bits: int) -> np.ndarray:
+    return ((pair * np.int64(-7046029254386353131)).view(np.uint64) >> np.uint64(64 - bits)).view(np.int64)
 
 
 def compress(ids: np.ndarray, min_count: int = MIN_COUNT) -> tuple[np.ndarray, np.ndarray, int]:
     """(sequence, rules, base): symbol ``base + i`` stands for the two symbols ``rules[i]``.
 
-    Each round counts all neighbouring pairs and replaces the frequent ones; where two of them overlap, the more
-    frequent one wins.  Of frequent pairs that share a hash, the others wait for the next round.  Rules may use the
-    symbols of earlier rounds.  The rounds end when no pair is frequent; each works on a shorter sequence.
+    Each round counts neighbouring pairs and replaces the frequent ones; where two of them overlap, the more frequent
+    one wins.  Of frequent pairs that share a hash, the others wait for the next round.  Rules may use the symbols of
+    earlier rounds.  The rounds end when no pair is frequent.  A pair that is not frequent never becomes so, as new
+    neighbours always include a new symbol; later rounds therefore count only what was frequent or is new.
     """
     seq = ids.astype(np.int64)
     base = int(seq.max(initial=0)) + 1
     rules, top = [], base
-    while len(seq) > min_count:
-        pair = (seq[:-1] << 32) | seq[1:]
+    live = np.ones(len(seq), bool)  # places whose pair may be frequent
+    while True:
+        live[-1:] = False
+        maybe = np.flatnonzero(live)
+        if len(maybe) < min_count:
+            break
+        bits = min(21, len(maybe).bit_length() + 1)
+        pair = (seq[maybe] << 32) | seq[maybe + 1]
         # Counts of hashed pairs are upper bounds, which spare most pairs the exact count.
-        slot = _slot(pair)
-        maybe = np.flatnonzero((np.bincount(slot, minlength=_SLOTS) >= min_count)[slot])
-        pair, slot = pair[maybe], slot[maybe]
+        slot = _slot(pair, bits)
+        often = (np.bincount(slot, minlength=1 << bits) >= min_count)[slot]
+        maybe, pair, slot = maybe[often], pair[often], slot[often]
         kinds, count = np.unique(pair, return_counts=True)
         kinds, count = kinds[count >= min_count], count[count >= min_count]
         if not len(kinds):
             break
         order = np.argsort(count, kind="stable")
-        kinds, count = kinds[order], count[order]
-        of_slot = np.zeros(_SLOTS, np.int32)
-        of_slot[_slot(kinds)] = np.arange(len(kinds))  # the most frequent one comes last and stays
+        kinds = kinds[order]
+        of_slot = np.zeros(1 << bits, np.int32)
+        of_slot[_slot(kinds, bits)] = np.arange(len(kinds))  # the most frequent one comes last and stays
         kind = of_slot[slot]
         hit = kinds[kind] == pair
         at, kind = maybe[hit], kind[hit]
@@ -121,9 +191,11 @@ def compress(ids: np.ndarray, min_count: int = MIN_COUNT) -> tuple[np.ndarray, n
         rules.append(np.stack([kinds[used] >> 32, kinds[used] & 0xFFFFFFFF], 1))
         top += len(rules[-1])
         seq[at] = symbol[kind]
+        live[:] = False
+        live[maybe] = live[at] = live[np.maximum(at - 1, 0)] = True
         kept = np.ones(len(seq), bool)
         kept[at + 1] = False
-        seq = seq[kept]
+        seq, live = seq[kept], live[kept]
     return seq, np.concatenate(rules) if rules else np.empty((0, 2), np.int64), base
 
 
@@ -178,10 +250,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
 
     A null text is empty; every document ends with END_ID.  Documents with null ids come first.
     """
-    def pack(index: int, before: int, doc_ids: list, parts: list[bytes]) -> pa.RecordBatch:
-        seq, rules, base = compress(np.frombuffer(b"".join(parts), "<u4"))
+    def pack(index: int, before: int, doc_ids: list, parts: list[np.ndarray]) -> pa.RecordBatch:
+        seq, rules, base = compress(np.concatenate(parts))
         width = 2 if base + len(rules) <= 1 << 16 else 4
-        row = {"range": index, "before": before, "doc_ids": doc_ids, "n_tokens": [len(p) // 4 for p in parts], "base": base,
+        row = {"range": index, "before": before, "doc_ids": doc_ids, "n_tokens": [len(p) for p in parts], "base": base,
                "width": width, "symbols": seq.astype(f"<u{width}").tobytes(), "rules": rules.astype(f"<u{width}").tobytes(),
                "lengths": expansion_lengths(rules, base).astype("<u4").tobytes()}
         return pa.RecordBatch.from_pylist([row], schema=_SCHEMA)
@@ -189,22 +261,32 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
     def run(batches):
         from pyspark import TaskContext
 
-        index, encode, end = TaskContext.get().partitionId(), encoder(tokenizer), np.array([END_ID], "<u4").tobytes()
+        index, encode = TaskContext.get().partitionId(), encoder(tokenizer)
         before, held, doc_ids, parts = 0, 0, [], []
-        for b in batches:
-            for i in range(0, b.num_rows, 256):
-                part = b.slice(i, 256)
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                for d, ids in zip(part.column("doc_id").to_pylist(), encode(texts), strict=True):
-                    doc_ids.append(d)
-                    parts.append(ids + end)
-                    held += len(parts[-1]) // 4
-                    if held >= SHARD_IDS:
-                        yield pack(index, before, doc_ids, parts)
-                        before, held, doc_ids, parts = before + held, 0, [], []
+        for b in in_groups(batches):
+            for d, ids in zip(b.column("doc_id").to_pylist(), encode(b.column("text")), strict=True):
+                doc_ids.append(d)
+                parts.append(np.append(ids, np.uint32(END_ID)))
+                held += len(parts[-1])
+                if held >= SHARD_IDS:
+                    yield pack(index, before, doc_ids, parts)
+                    before, held, doc_ids, parts = before + held, 0, [], []
         if parts:
             yield pack(index, before, doc_ids, parts)
 
+    def in_groups(batches):
+        """The rows in tables of at least _TEXT_BYTES, as far as there are so many; a batch beyond that is cut."""
+        group, size = [], 0
+        for b in batches:
+            for i in range(0, b.num_rows, 256):
+                group.append(b.slice(i, 256))
+                size += group[-1].column("text").nbytes
+                if size >= _TEXT_BYTES:
+                    yield pa.Table.from_batches(group).combine_chunks().to_batches()[0]
+                    group, size = [], 0
+        if group:
+            yield pa.Table.from_batches(group).combine_chunks().to_batches()[0]
+
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(run, _FILE).write.parquet(path)
 

@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -205,9 +206,10 @@ def test_token_files_round_trip(spark, docs, tmp_path):
 
 def test_encoder_equals_the_tokenizer():
     encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER))
-    texts = ["", " ", "a b", " a  b ", "a \n b\n c", "it 's\u00a0 x \u2003y", "\x1c a \x1d", "end <|endoftext|> of", "12 345 , .. a'll \t", "x" * 99 + " y"]
+    texts = ["", " ", "a b", " a  b ", "a \n b\n c", "it 's\u00a0 x \u2003y", "\x1c a \x1d", "end <|endoftext|> of", "12 345 , .. a'll \t", "x" * 99 + " y",
+             "one, two; (three). it's! \u00e9t\u00e9, 5\u00bd. \u03b1. a\u0301, x?!", "a.\nB c\n", "\n", "a\u3000b c", "a  ", "  a", None]
     for _ in range(2):  # the second time from memory
-        assert [np.frombuffer(b, "<u4").tolist() for b in encoder(texts)] == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        assert [ids.tolist() for ids in encoder(pa.array(texts))] == [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
 def test_grammar_gives_random_access():
