@@ -320,9 +320,19 @@ def with_main_text(df: DataFrame, net: Labeller) -> DataFrame:
     return df.select("page_id", "url", "html").mapInArrow(run, f"page_id {kinds['page_id']}, url string, text string")
 
 
+def training_pages(pages: DataFrame, limit: int = TRAINING_PAGES) -> list[str]:
+    """At most ``limit`` different pages, chosen by a hash of their id; overlong ones are left out.
+
+    Only hashes are sorted; whole pages are read for the chosen ones alone.
+    """
+    hashed = (pages.where(F.length("html") <= LONGEST_TRAINING_PAGE)
+              .select("html", F.xxhash64("page_id").alias("place"), F.xxhash64("html").alias("content")))
+    chosen = hashed.select("place", "content").orderBy("place", "content").limit(limit)
+    rows = hashed.join(F.broadcast(chosen), ["place", "content"], "left_semi").dropDuplicates(["place", "content"]).collect()
+    return [r["html"] for r in sorted(rows, key=lambda r: (r["place"], r["content"]))]
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page, by a network trained on a sample of at most TRAINING_PAGES of them."""
     pages = read_table(spark, tables_dir, "pages")
-    sample = (pages.where(F.length("html") <= LONGEST_TRAINING_PAGE).select("html", F.xxhash64("page_id").alias("place"))
-              .orderBy("place", "html").limit(TRAINING_PAGES).collect())
-    return with_main_text(pages, train([r["html"] for r in sample])).withColumn("n_chars", F.length("text").cast("long"))
+    return with_main_text(pages, train(training_pages(pages))).withColumn("n_chars", F.length("text").cast("long"))

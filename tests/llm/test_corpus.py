@@ -314,6 +314,15 @@ def test_inline_tags_and_wrapped_source_keep_a_line_whole(spark):
         "T\nHome\nNews\nDo not open the door.\nUntil noon!\nA\nB\none\ntwo\nC D", None, ""]
 
 
+def test_training_pages_are_few_and_different(spark):
+    rows = [(i, f"<p>{i}") for i in range(50)] + [(7, "<p>7")] * 30 + [(8, "other"), (None, None), (99, "x" * (extraction.LONGEST_TRAINING_PAGE + 1))]
+    pages = spark.createDataFrame(rows, "page_id long, html string")
+    assert sorted(extraction.training_pages(pages, 200)) == sorted({h for _, h in rows[:-2]})
+    some = extraction.training_pages(pages.where("page_id != 7"), 10)
+    assert len(some) == 10 and some == extraction.training_pages(pages.where("page_id != 7").repartition(5), 10)
+    assert extraction.training_pages(pages.limit(0)) == []
+
+
 def test_main_text_of_pages():
     page = ("<html><body><nav><a href=x>Home</a></nav><article><h1>A title</h1><p>One &amp; two,\n three sentences of a story.<p>More of it "
             "follows here, and it goes on.</article><footer>(c) 2020 all rights</footer>")
