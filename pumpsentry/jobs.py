@@ -407,8 +407,10 @@ def evaluate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_pump_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train boosted trees on labelled series; save the tree table and held-out AUC; return predictions."""
     labels = TR.series_labels(TB.read_series_labels(spark, tables_dir))
-    result = TR.train_classifier(features_full(spark, tables_dir), labels)
     root = _namespace(spark, "train_pump_classifier", tables_dir)
+    # Training, evaluation and prediction all read the features, so they are computed once.
+    features = ST.materialize(spark, features_full(spark, tables_dir), os.path.join(root, "features"))
+    result = TR.train_classifier(features, labels)
     result.trees.write.mode("overwrite").parquet(os.path.join(root, "trees.parquet"))
     result.metrics.write.mode("overwrite").parquet(os.path.join(root, "metrics.parquet"))
     return ST.materialize(spark, result.predictions, os.path.join(root, "predictions"))

@@ -16,8 +16,8 @@ def series_quality_report(stored: DataFrame) -> DataFrame:
 
     ``n_gaps`` counts hour starts between the first and last timestamp with
     no candle in that hour: the hour starts in range minus the distinct
-    candle hours that fall in range.  All counts come from one grouped
-    aggregate.
+    candle hours that fall in range.  Rows are first counted per series and
+    timestamp, which takes repeats out before the distinct hours are counted.
     """
     ts = F.col("timestamp")
     hour = F.date_trunc("hour", ts)
@@ -29,16 +29,16 @@ def series_quality_report(stored: DataFrame) -> DataFrame:
         any_null = n if any_null is None else any_null | n
         any_nan = a if any_nan is None else any_nan | a
     bad_range = (F.col("high") < F.col("low")) & ~F.isnan("high") & ~F.isnan("low")
-    agg = (stored.groupBy("exchange", "coinName")
-           .agg(F.count(F.lit(1)).alias("n_rows"),
-                F.count_distinct(ts).alias("n_hours"),
+    counts = {"n_rows": F.lit(True), "n_null": any_null, "n_nan": any_nan, "n_zero_volume": F.col("volume") == 0,
+              "n_bad_range": bad_range}
+    agg = (stored.groupBy("exchange", "coinName", "timestamp")
+           .agg(*[F.count_if(found).alias(c) for c, found in counts.items()])
+           .groupBy("exchange", "coinName")
+           .agg(F.count(ts).alias("n_hours"),
                 F.min(ts).alias("first_ts"),
                 F.max(ts).alias("last_ts"),
                 F.count_distinct(hour).alias("_hours_present"),
-                F.sum(F.when(any_null, 1).otherwise(0)).alias("n_null"),
-                F.sum(F.when(F.coalesce(any_nan, F.lit(False)), 1).otherwise(0)).alias("n_nan"),
-                F.sum(F.when(F.col("volume") == 0, 1).otherwise(0)).alias("n_zero_volume"),
-                F.sum(F.when(F.coalesce(bad_range, F.lit(False)), 1).otherwise(0)).alias("n_bad_range")))
+                *[F.sum(c).alias(c) for c in counts]))
     first_floor = F.date_trunc("hour", F.col("first_ts"))
     first_ceil = F.when(first_floor == F.col("first_ts"), first_floor) \
         .otherwise(first_floor + F.expr("INTERVAL 1 HOUR"))
