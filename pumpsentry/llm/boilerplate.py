@@ -60,7 +60,7 @@ def drop_site_boilerplate(df: DataFrame, site: Column, text: Column, max_ratio:
 
 def pages_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visible text of every page without the lines that its host repeats."""
-    pages = read_table(spark, tables_dir, "pages")
-    out = drop_site_boilerplate(pages.select("page_id", "url", visible_lines(F.col("html")).alias("lines")),
-                                host(F.col("url")), F.col("lines"))
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", visible_lines(F.col("html")).alias("lines"))
+    # Both passes over the lines read them from this table, so that the markup is taken apart once.
+    out = drop_site_boilerplate(written(pages, "visible-lines"), host(F.col("url")), F.col("lines"))
     return out.select("record.page_id", "record.url", "text", "n_dropped")
