@@ -38,7 +38,7 @@ from pumpsentry.functions.columns import finite_change
 from pumpsentry.operators.clean import mask_zero_volume
 from pumpsentry.operators.scoring import TreeModel, score
 from pumpsentry.operators.screen import is_pump
-from pumpsentry.operators.series import previous_values
+from pumpsentry.operators.series import place, previous_values
 from pumpsentry.sources.schemas import FEATURE_COLUMNS, MEASURES, SERIES_KEY
 
 _FIXED = ("close", "open", "high", "low")
@@ -67,12 +67,12 @@ def row_parts(candles: DataFrame, sources: bool = False) -> DataFrame:
     as columns, then only referenced, so the generated code stays small.
     """
     at = {m: F.when(F.col(m).isNotNull(), F.col("ts")).alias(f"at_{m}") for m in MEASURES} if sources else {}
-    base = candles.select("doc_id", "ts", *SERIES_KEY, *MEASURES, F.col("volume").alias("raw_volume"), *at.values())
+    base = candles.select("doc_id", "ts", *SERIES_KEY, *MEASURES, *at.values())
     scanned = previous_values(base, [*MEASURES, *(f"at_{m}" for m in at)], fill=True)
     since = [F.least(*[F.col(f"_p_at_{m}") for m in at]).alias("since")] if sources else []
     fv, pv = F.col("volume"), F.col("_p_volume")
     step = scanned.select(
-        *SERIES_KEY, "ts", "raw_volume", fv.alias("fv"), pv.alias("pv"),
+        *place(), *SERIES_KEY, "ts", F.col("_raw_volume").alias("raw_volume"), fv.alias("fv"), pv.alias("pv"),
         *[finite_change(F.col(m), F.col(f"_p_{m}")).alias(f"r_{m}") for m in _FIXED],
         finite_change(fv, pv).alias("r_volume"), *since)
     fv, pv = F.col("fv"), F.col("pv")
@@ -84,7 +84,7 @@ def row_parts(candles: DataFrame, sources: bool = False) -> DataFrame:
     step = step.withColumn("complete", complete).withColumn("real_v", real_v)
     c, raw = F.col("complete"), F.col("raw_volume")
     return step.select(
-        *SERIES_KEY, "ts", "raw_volume",
+        *place(), *SERIES_KEY, "ts", "raw_volume",
         F.when(raw != 0, raw).alias("nz_volume"),
         F.when(c, F.lit(1)).alias("is_complete"),
         *[F.when(c, F.col(f"r_{m}")).alias(f"v_{m}") for m in _FIXED],

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pumpsentry.operators.series import place
 from pumpsentry.plans.backtest import PARTS, row_parts
 from pumpsentry.sources.schemas import FEATURE_COLUMNS, FEATURE_MEASURES, SERIES_KEY
 
@@ -38,7 +39,7 @@ def time_statistics(candles: DataFrame) -> DataFrame:
     """For each series, candle time and ``since``: counts, volumes, and the statistics of the returns."""
     aggs = [F.count(F.lit(1)).alias("n_rows"), F.sum("raw_volume").alias("volume"), F.sum("nz_volume").alias("nz_volume"),
             F.count("nz_volume").alias("nz_rows"), *return_statistics()]
-    return row_parts(candles, sources=True).groupBy(*SERIES_KEY, "ts", "since").agg(*aggs)
+    return row_parts(candles, sources=True).groupBy(*place(), *SERIES_KEY, "ts", "since").agg(*aggs).drop(*place())
 
 
 class _Slices:
@@ -61,6 +62,30 @@ def _pooled(groups: list[tuple]) -> tuple:
     return n, mean, spread, np.minimum.reduce([g[3] for g in groups]), np.maximum.reduce([g[4] for g in groups])
 
 
+def combined_features(total: dict, parts: dict, same: np.ndarray, min_candles: int) -> tuple[dict, np.ndarray]:
+    """The twenty features from totals and the (n, mean, spread, min, max) of each part, and where a series has them.
+
+    ``same`` counts the returns between two imputed volumes.  All are arrays with one entry for each series or hour.
+    """
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+        m = total["nz_volume"] / total["nz_rows"]
+
+        def scaled(p: str, by: np.ndarray) -> tuple:
+            n, mean, spread, low, high = parts[p]
+            low, high = np.where(n > 0, low * by - 1, np.inf), np.where(n > 0, high * by - 1, -np.inf)
+            swap = (by < 0) & (n > 0)
+            return n, mean * by - 1, spread * by ** 2, np.where(swap, high, low), np.where(swap, low, high)
+
+        zero = np.zeros(len(same))
+        flat = same, zero, zero, np.where(same > 0, 0, np.inf), np.where(same > 0, 0, -np.inf)
+        parts = parts | {"volume": _pooled([parts["vF"], scaled("vA", m), scaled("vB", 1 / m), flat])}
+        out = {}
+        for f in FEATURE_MEASURES:
+            n, mean, spread, low, high = parts[f]
+            out |= {f"mean_{f}": mean, f"std_{f}": np.sqrt(spread / (n - 1)), f"min_{f}": low, f"max_{f}": high}
+    return out, (total["n_rows"] >= min_candles) & (total["volume"] != 0) & (parts["close"][0] >= 2)
+
+
 def _week_features(s: pd.DataFrame, hours: np.ndarray, span: int, min_candles: int) -> pd.DataFrame:
     """Features at each of ``hours`` (epoch seconds) of one series, from its statistics in order of time."""
     ts = s["ts"].to_numpy()
@@ -74,31 +99,16 @@ def _week_features(s: pd.DataFrame, hours: np.ndarray, span: int, min_candles: i
         known = n > 0
         centre = np.median(mean[known]) if known.any() else 0.0  # keeps the squares small
         off = np.where(known, mean - centre, 0)
+        low, high = (np.where(n == 1, mean, rows[f"{c}_{p}"]) for c in ("min", "max"))
         count, shift = whole(np.add, n, 0), whole(np.add, n * off, 0)
         spread = whole(np.add, np.where(known, rows[f"spread_{p}"], 0) + n * off ** 2, 0) - shift ** 2 / count
-        return (count, centre + shift / count, np.maximum(spread, 0), whole(np.minimum, np.where(known, rows[f"min_{p}"], np.inf), np.inf),
-                whole(np.maximum, np.where(known, rows[f"max_{p}"], -np.inf), -np.inf))
+        return (count, centre + shift / count, np.maximum(spread, 0), whole(np.minimum, np.where(known, low, np.inf), np.inf),
+                whole(np.maximum, np.where(known, high, -np.inf), -np.inf))
 
     with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
         parts = {p: part(p) for p in PARTS}
-        m = total["nz_volume"] / total["nz_rows"]
-
-        def scaled(p: str, by: np.ndarray) -> tuple:
-            n, mean, spread, low, high = parts[p]
-            low, high = np.where(n > 0, low * by - 1, np.inf), np.where(n > 0, high * by - 1, -np.inf)
-            swap = (by < 0) & (n > 0)
-            return n, mean * by - 1, spread * by ** 2, np.where(swap, high, low), np.where(swap, low, high)
-
-        same = whole(np.add, rows["n_vC"].to_numpy(float), 0)
-        zero = np.zeros(len(hours))
-        flat = same, zero, zero, np.where(same > 0, 0, np.inf), np.where(same > 0, 0, -np.inf)
-        parts["volume"] = _pooled([parts["vF"], scaled("vA", m), scaled("vB", 1 / m), flat])
-        out = {"hour": hours}
-        for f in FEATURE_MEASURES:
-            n, mean, spread, low, high = parts[f]
-            out |= {f"mean_{f}": mean, f"std_{f}": np.sqrt(spread / (n - 1)), f"min_{f}": low, f"max_{f}": high}
-    alive = (total["n_rows"] >= min_candles) & (total["volume"] != 0) & (parts["close"][0] >= 2)
-    return pd.DataFrame(out)[alive]
+    out, alive = combined_features(total, parts, whole(np.add, rows["n_vC"].to_numpy(float), 0), min_candles)
+    return pd.DataFrame({"hour": hours} | out)[alive]
 
 
 def features_by_hour(statistics: DataFrame, hours: int, min_candles: int) -> DataFrame:
@@ -108,7 +118,11 @@ def features_by_hour(statistics: DataFrame, hours: int, min_candles: int) -> Dat
     all rows of a series.  A series has one row for each candle time and ``since``, however many candles it has.
     """
     keys = list(SERIES_KEY)
-    seconds = statistics.select("*", *[F.unix_seconds(c).alias(f"_{c}") for c in ("ts", "since", "from_hour", "to_hour")])
+    # A single return is its own mean and extremes.  Without the latter, and with like columns side by side, rows move small.
+    extremes = [F.when(F.col(f"n_{p}") > 1, F.col(f"{c}_{p}")).alias(f"{c}_{p}") for p in PARTS for c in ("min", "max")]
+    alike = [f"{c}_{p}" for c in ("mean", "n", "spread") for p in PARTS]
+    rest = [c for c in statistics.columns if c not in alike and not c.startswith(("min_", "max_"))]
+    seconds = statistics.select(*rest, *alike, *extremes, *[F.unix_seconds(c).alias(f"_{c}") for c in ("ts", "since", "from_hour", "to_hour")])
     seconds = seconds.drop("ts", "since", "from_hour", "to_hour").withColumnsRenamed({"_ts": "ts", "_since": "since"})
     schema = T.StructType([T.StructField(k, T.StringType()) for k in keys] + [T.StructField("hour", T.LongType())]
                           + [T.StructField(c, T.DoubleType()) for c in FEATURE_COLUMNS])

@@ -262,7 +262,8 @@ def stream_watchlist(spark: SparkSession, source: DataFrame, root: str, model: T
         near = days.read([p for p in days.held() if oldest <= p[0] <= last_day and int(p[1]) <= batch_id])
         near = near.join(spans, list(SERIES_KEY)).where((F.col("ts") >= F.col("from_hour") - week) & (F.col("ts") <= F.col("to_hour")))
         near = ST.materialize(spark, near.select(*schemas.CANDLES.names), os.path.join(root, "near"))
-        features = W.features_by_hour(W.time_statistics(near).join(spans, list(SERIES_KEY)), hours, cfg.min_candles)
+        # Every series here has its span.  An inner join would filter the candles for one of their two uses, and so shuffle them twice.
+        features = W.features_by_hour(W.time_statistics(near).join(spans, list(SERIES_KEY), "left"), hours, cfg.min_candles)
         found = score(features, model, keep=("hour",)).where("pumped = 1").select(*SERIES_KEY, "hour", "margin", F.to_date("hour").alias("day"))
         stale = [d for d in listed.held() if first_day <= d[0] <= last_day]
         old = listed.read(stale).join(spans, list(SERIES_KEY), "left").where("from_hour IS NULL OR hour < from_hour OR hour > to_hour")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pumpsentry import jobs
 from pumpsentry.operators.clean import eligible_with_health
 from pumpsentry.operators.features import series_stats_rows
+from pumpsentry.plans import windows as W
 
 
 def _final_plan(df) -> str:
@@ -59,3 +60,19 @@ def test_a_hot_market_is_split_over_tasks(spark, low_skew_limits):
         *[F.rand(i).alias(f"r_{m}") for i, m in enumerate(("open", "high", "low", "close", "volume"))])
     assert "skew=true" in _final_plan(eligible_with_health(rows.select("doc_id", "exchange", "symbol", "volume")))
     assert "skew=true" in _final_plan(series_stats_rows(rows))
+
+
+def _shuffles(df) -> int:
+    """Shuffles in the plan, each counted once however often it is reused."""
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return len(set(re.findall(r"(?<!Reused)Exchange (?:hash|range|RoundRobin)[^\n]*?(?=, \[plan_id|\n)", re.sub(r"#\d+L?", "", text))))
+
+
+@pytest.fixture
+def candle_rows(spark, small):
+    return jobs.candle_normalize(spark, small)
+
+
+def test_statistics_of_each_time_stay_where_the_returns_were_taken(candle_rows):
+    # One shuffle of the candles by day, one of the day summaries by series, and one back.
+    assert _shuffles(W.time_statistics(candle_rows)) <= 3
