@@ -23,18 +23,21 @@ from pumpsentry.operators import screen as S
 from pumpsentry.operators.scoring import TreeModel
 from pumpsentry.plans import detect as D
 from pumpsentry.plans import store as ST
-from pumpsentry.plans.snapshots import SnapshotTable
+from pumpsentry.plans.snapshots import SnapshotTable, bucket
 from pumpsentry.sources import schemas
 from pumpsentry.sources.documents import parse_dump
 from pumpsentry.sources.schemas import MEASURES, SERIES_KEY
 
 CANDLE_KEY = (*SERIES_KEY, "ts")
+PIECES = 4  # tasks, and so files, over which one exchange and day is dealt
 MAX_REQUEST = 480  # candles of one fetch request
 
 
 def newest_versions(candles: DataFrame) -> DataFrame:
+    """One version of each candle, dealt out and sorted as the history's files hold them, so rows move and are sorted once."""
     best = F.max_by(F.struct(*MEASURES, "source", "version"), "version").alias("_b")
-    return candles.groupBy(*CANDLE_KEY, "day").agg(best).select(*CANDLE_KEY, "_b.*", "day")
+    dealt = candles.withColumn("_piece", bucket(PIECES, "symbol")).repartition("exchange", "day", "_piece")
+    return dealt.groupBy("exchange", "day", "symbol", "ts", "_piece").agg(best).select(*CANDLE_KEY, "_b.*", "day")
 
 
 def daily_summary(candles: DataFrame) -> DataFrame:
@@ -61,7 +64,7 @@ class CandleHistory:
         self.daily = SnapshotTable(spark, os.path.join(root, "daily"), schemas.DAILY_CANDLES, ["exchange", "day"], ["symbol"])
 
     def _add(self, rows: DataFrame) -> None:
-        touched = self.candles.merge(rows.withColumn("day", F.to_date("ts")), newest_versions)
+        touched = self.candles.merge(rows.withColumn("day", F.to_date("ts")), newest_versions, dealt=True)
         if touched:
             self.daily.replace(daily_summary(self.candles.read(touched)), touched)
 

@@ -101,11 +101,15 @@ class SnapshotTable:
         wanted = [(self.partitions.index(c), set(map(str, v))) for c, v in values.items()]
         return [v for v in map(self._values, self._live()) if all(v[i] in among for i, among in wanted)]
 
-    def replace(self, rows: DataFrame, touched: Iterable[tuple] = ()) -> None:
-        """Make ``rows`` the whole content of the partitions they fall into; those in ``touched`` without rows are emptied."""
+    def replace(self, rows: DataFrame, touched: Iterable[tuple] = (), dealt: bool = False) -> None:
+        """Make ``rows`` the whole content of the partitions they fall into; those in ``touched`` without rows are emptied.
+
+        With ``dealt``, each partition's rows already lie in few tasks, and are written from there.
+        """
         commit = uuid.uuid4().hex[:12]
         root = os.path.join(self.path, "data", f"{_COMMIT}={commit}")
-        writer = (rows.select(*self.schema.names).hint("rebalance", *self.partitions)
+        rows = rows.select(*self.schema.names)
+        writer = ((rows if dealt else rows.hint("rebalance", *self.partitions))
                   .sortWithinPartitions(*self.partitions, *self.order).write.partitionBy(*self.partitions))
         if self.lookup:
             writer = writer.option(f"parquet.bloom.filter.enabled#{self.lookup}", "true")
@@ -130,11 +134,14 @@ class SnapshotTable:
                      for s in fs.listStatus(at) if s.isDirectory() and "=" in s.getPath().getName()]
         return {name for name, _ in found}
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[tuple]:
-        """Add ``rows``: each partition they fall into becomes ``combine`` of its old and new rows.  Returns these partitions."""
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], dealt: bool = False) -> list[tuple]:
+        """Add ``rows``: each partition they fall into becomes ``combine`` of its old and new rows.  Returns these partitions.
+
+        ``dealt`` says that ``combine`` leaves each partition's rows in few tasks (see ``replace``).
+        """
         touched = self.touched(rows)
         if touched:
-            self.replace(combine(self.read(touched).unionByName(rows.select(*self.schema.names))), touched)
+            self.replace(combine(self.read(touched).unionByName(rows.select(*self.schema.names))), touched, dealt)
         return touched
 
 

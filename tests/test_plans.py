@@ -12,6 +12,8 @@ from pumpsentry import jobs
 from pumpsentry.operators.clean import eligible_with_health
 from pumpsentry.operators.features import series_stats_rows
 from pumpsentry.plans import windows as W
+from pumpsentry.plans.history import newest_versions
+from pumpsentry.sources import schemas
 
 
 def _final_plan(df) -> str:
@@ -76,3 +78,9 @@ def candle_rows(spark, small):
 def test_statistics_of_each_time_stay_where_the_returns_were_taken(candle_rows):
     # One shuffle of the candles by day, one of the day summaries by series, and one back.
     assert _shuffles(W.time_statistics(candle_rows)) <= 3
+
+
+def test_a_merge_of_candles_moves_and_sorts_them_once(spark):
+    merged = newest_versions(spark.createDataFrame([], schemas.HISTORY)).sortWithinPartitions("exchange", "day", "symbol", "ts")
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert _shuffles(merged) == 1 and len(re.findall(r"\bSort \[", plan)) == 1
