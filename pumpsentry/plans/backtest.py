@@ -21,7 +21,8 @@ with the prefix.  Such returns are kept as the parts that do not depend on
 
 The work is a grouped aggregate per ``(series, ts)`` followed by a running
 window over those per-hour rows, so no task ever sorts raw candles of a whole
-series, and a series costs one row per candle hour in the window step.
+series, and a series costs one row per candle hour in the window step.  The
+aggregate runs where the returns were taken, by day; only its rows move on.
 The state after each candle hour is scored once; the hours at which it is
 visible come from the next candle hour of the same series.
 """
@@ -105,8 +106,12 @@ def _hour_aggregates(parts: DataFrame) -> DataFrame:
     """One row per series and candle time: the increments of every prefix statistic.
 
     The row step has already reduced every value to a plain column, so the
-    aggregate is a list of simple sums, counts and extremes.
+    aggregate is a list of simple sums, counts and extremes.  Most candle
+    times have one row, whose squares and extremes follow from its value; they
+    stay null until the rows have moved to their series, which keeps them small.
     """
+    several = F.count(F.lit(1)) > 1
+    sums, derived = [], {}
     aggs = [F.count(F.lit(1)).alias("n_rows"), F.sum("raw_volume").alias("vol_sum"),
             F.sum("nz_volume").alias("nz_sum"), F.count("nz_volume").alias("nz_n"),
             F.count("is_complete").alias("n_c"), F.count("is_vC").alias("n_vC")]
@@ -114,9 +119,12 @@ def _hour_aggregates(parts: DataFrame) -> DataFrame:
         v = F.col(f"v_{p}")
         if p in _COUNTED:
             aggs.append(F.count(v).alias(f"n_{p}"))
-        aggs += [F.sum(v).alias(f"s_{p}"), F.sum(v * v).alias(f"q_{p}"),
-                 F.min(v).alias(f"lo_{p}"), F.max(v).alias(f"hi_{p}")]
-    return parts.groupBy(*SERIES_KEY, "ts").agg(*aggs)
+        sums.append(F.sum(v).alias(f"s_{p}"))
+        aggs += [F.when(several, how).alias(f"{name}_{p}") for name, how in (("q", F.sum(v * v)), ("lo", F.min(v)), ("hi", F.max(v)))]
+        s = F.col(f"s_{p}")
+        derived |= {f"q_{p}": F.coalesce(f"q_{p}", s * s), f"lo_{p}": F.coalesce(f"lo_{p}", s), f"hi_{p}": F.coalesce(f"hi_{p}", s)}
+    hours = parts.groupBy(*place(), *SERIES_KEY, "ts").agg(*sums, *aggs).drop(*place())
+    return hours.repartition(*SERIES_KEY).withColumns(derived)
 
 
 def _running(hours: DataFrame) -> DataFrame:
@@ -257,7 +265,7 @@ def _strict_states(candles: DataFrame, start: _dt.datetime, end: _dt.datetime, m
     Nothing is imputed or carried forward there, so a return never changes and all statistics are plain running sums.
     """
     rows = previous_values(mask_zero_volume(candles), list(MEASURES), fill=False)
-    rows = rows.select(*SERIES_KEY, "ts", "volume", *[finite_change(F.col(m), F.col(f"_p_{m}")).alias(f"r_{m}") for m in MEASURES])
+    rows = rows.select(*place(), *SERIES_KEY, "ts", "volume", *[finite_change(F.col(m), F.col(f"_p_{m}")).alias(f"r_{m}") for m in MEASURES])
     whole = F.forall(F.array(*[F.col(f"r_{m}") for m in MEASURES]), lambda r: r.isNotNull())
     rows = rows.withColumn("whole", whole)
     sums = {"n_rows": F.lit(1), "vol_sum": F.col("volume"), "n": F.when(F.col("whole"), 1)}
@@ -266,7 +274,7 @@ def _strict_states(candles: DataFrame, start: _dt.datetime, end: _dt.datetime, m
         r = F.when(F.col("whole"), F.col(f"r_{m}"))
         sums |= {f"s_{m}": r, f"q_{m}": r * r}
         extremes |= {f"lo_{m}": (F.min, r), f"hi_{m}": (F.max, r)}
-    hours = rows.groupBy(*SERIES_KEY, "ts").agg(*[F.sum(v).alias(k) for k, v in sums.items()],
+    hours = rows.groupBy(*place(), *SERIES_KEY, "ts").agg(*[F.sum(v).alias(k) for k, v in sums.items()],
                                                 *[f(v).alias(k) for k, (f, v) in extremes.items()])
     order = Window.partitionBy(*SERIES_KEY).orderBy("ts")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pumpsentry import jobs
 from pumpsentry.operators.clean import eligible_with_health
 from pumpsentry.operators.features import series_stats_rows
+from pumpsentry.plans import backtest as BT
 from pumpsentry.plans import windows as W
 from pumpsentry.plans.history import newest_versions
 from pumpsentry.sources import schemas
@@ -80,6 +81,11 @@ def test_statistics_of_each_time_stay_where_the_returns_were_taken(candle_rows):
     assert _shuffles(W.time_statistics(candle_rows)) <= 3
 
 
+def test_the_replay_moves_its_hours_once(candle_rows):
+    # As above, and one of the hours to their series.
+    assert _shuffles(BT._running(BT._hour_aggregates(BT.row_parts(candle_rows)))) <= 4
+
+
 def test_a_merge_of_candles_moves_and_sorts_them_once(spark):
     merged = newest_versions(spark.createDataFrame([], schemas.HISTORY)).sortWithinPartitions("exchange", "day", "symbol", "ts")
     plan = merged._jdf.queryExecution().executedPlan().toString()
