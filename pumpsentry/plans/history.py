@@ -79,7 +79,8 @@ class CandleHistory:
         """Add the documents of a dump that ``stored`` lacks; lines that hold none are kept as ``rejected_lines``."""
         documents, rejects = parse_dump(lines)
         ST.materialize(self.spark, rejects, os.path.join(self.root, "rejected_lines"))
-        self.add_documents(documents.join(stored.select("_id"), "_id", "left_anti"), "restored")
+        lacking = documents.join(stored.select("_id"), "_id", "left_anti")
+        self.add_documents(ST.materialize(self.spark, lacking, os.path.join(self.root, "restored")), "restored")
 
     def ingest(self, responses: DataFrame, feed: int = 0) -> None:
         """Add the candles of accepted responses.  Of equal runs the higher ``feed`` counts.
