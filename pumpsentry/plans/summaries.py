@@ -6,13 +6,17 @@ two summaries of one series add up.  It also holds the series' last known measur
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pumpsentry.plans.backtest import PARTS, row_parts
-from pumpsentry.plans.windows import features_by_hour, return_statistics
-from pumpsentry.sources.schemas import CANDLES, MEASURES, SERIES_KEY
+from pumpsentry.plans.windows import combined_features, return_statistics
+from pumpsentry.sources.schemas import CANDLES, FEATURES, MEASURES, SERIES_KEY
 
 TOTALS = {"n_rows": T.LongType(), "volume": T.DoubleType(), "nz_volume": T.DoubleType(), "nz_rows": T.LongType()}
 _LAST = T.StructType([f for f in CANDLES.fields if f.name not in SERIES_KEY])
@@ -62,7 +66,15 @@ def extended(known: DataFrame, candles: DataFrame) -> DataFrame:
 
 
 def features(summaries: DataFrame, min_candles: int) -> DataFrame:
-    """The twenty features of each series that has them."""
-    once = F.timestamp_seconds(F.lit(0))
-    rows = summaries.drop("last", "batch", "bucket").withColumns({c: once for c in ("ts", "since", "from_hour", "to_hour")})
-    return features_by_hour(rows, 1, min_candles).drop("hour")
+    """The twenty features of each series that has them, many series at a time."""
+    def part(s: pd.DataFrame, p: str) -> tuple:
+        n = s[f"n_{p}"].to_numpy(float)
+        return (n, *[np.where(n > 0, s[f"{c}_{p}"], none) for c, none in (("mean", np.nan), ("spread", np.nan), ("min", np.inf), ("max", -np.inf))])
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for s in batches:
+            total = {c: s[c].fillna(0).to_numpy(float) for c in TOTALS}
+            out, alive = combined_features(total, {p: part(s, p) for p in PARTS}, s["n_vC"].to_numpy(float), min_candles)
+            yield pd.DataFrame({k: s[k].to_numpy() for k in SERIES_KEY} | out)[alive][FEATURES.names]
+
+    return summaries.drop("last", "batch", "bucket").mapInPandas(run, FEATURES)

@@ -12,6 +12,7 @@ from pumpsentry import jobs
 from pumpsentry.operators.clean import eligible_with_health
 from pumpsentry.operators.features import series_stats_rows
 from pumpsentry.plans import backtest as BT
+from pumpsentry.plans import summaries as U
 from pumpsentry.plans import windows as W
 from pumpsentry.plans.history import newest_versions
 from pumpsentry.sources import schemas
@@ -90,3 +91,8 @@ def test_a_merge_of_candles_moves_and_sorts_them_once(spark):
     merged = newest_versions(spark.createDataFrame([], schemas.HISTORY)).sortWithinPartitions("exchange", "day", "symbol", "ts")
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert _shuffles(merged) == 1 and len(re.findall(r"\bSort \[", plan)) == 1
+
+
+def test_summaries_are_scored_many_series_at_a_time(spark):
+    plan = U.features(spark.createDataFrame([], U.SUMMARY), 1)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan
